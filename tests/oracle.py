@@ -1,0 +1,60 @@
+"""Compare a Spark result with a DuckDB query over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+from starmart.schemas import INPUT_TABLES
+
+
+def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in INPUT_TABLES:
+        path = os.path.join(data_dir, f"{name}.parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    rel = con.execute(sql)
+    cols = [d[0] for d in rel.description]
+    return cols, rel.fetchall()
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "NaN"
+        return round(v, 6)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, int):
+        return v
+    return v
+
+
+def assert_same_rows(spark_df, data_dir: str, sql: str, ordered: bool = False):
+    expected_cols, expected = duckdb_rows(data_dir, sql)
+    got_rows = spark_df.collect()
+    assert spark_df.columns == expected_cols, (spark_df.columns, expected_cols)
+    got = [tuple(_norm(v) for v in r) for r in got_rows]
+    exp = [tuple(_norm(v) for v in r) for r in expected]
+    if ordered:
+        assert got == exp
+    else:
+        cg, ce = Counter(got), Counter(exp)
+        missing = ce - cg
+        extra = cg - ce
+        assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+    return len(got)
