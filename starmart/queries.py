@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import reports
-from starmart.session import use_utc
+from starmart.operators.sinks import write_partitioned
+from starmart.plans import reports, star
+from starmart.session import use_utc, work_dir
 from starmart.sources.inputs import Inputs
+from starmart.sources.staging import stage_events_by_name, stage_events_by_position, stage_songs
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> Inputs:
@@ -82,3 +84,118 @@ def plays_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays by release year of the matched catalog song."""
     i = _inputs(spark, data_dir)
     return reports.plays_by_release_year(i.log_events, i.song_catalog)
+
+
+# Dimensions --------------------------------------------------------------------------------------
+
+def _read_back(spark: SparkSession, path: str, columns: list[str], schema) -> DataFrame:
+    return spark.read.schema(schema).parquet(path).select(*columns)
+
+
+def dim_songs_lake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Songs with no deduplication, written partitioned by (year, artist_id); returns what was written."""
+    songs = star.songs_raw(_inputs(spark, data_dir).song_catalog)
+    path = output_dir or work_dir(spark, "dim_songs_lake")
+    write_partitioned(songs, path, ["year", "artist_id"])
+    return _read_back(spark, path, songs.columns, songs.schema)
+
+
+def dim_songs_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct songs after staging types."""
+    return star.songs_distinct(_inputs(spark, data_dir).song_catalog)
+
+
+def dim_songs_first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Constrained songs: one per song_id, first record wins (see ``dim_songs_rejected``)."""
+    return star.songs_first_per_key(_inputs(spark, data_dir).song_catalog)
+
+
+def dim_songs_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog records the constrained song table rejects, with the broken constraint."""
+    return star.song_rejections(_inputs(spark, data_dir).song_catalog)
+
+
+def dim_artists_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct artists with the catalog's column names."""
+    return star.artists_raw_distinct(_inputs(spark, data_dir).song_catalog)
+
+
+def dim_artists_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct artists after staging types."""
+    return star.artists_distinct(_inputs(spark, data_dir).song_catalog)
+
+
+def dim_artists_first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Constrained artists: one per artist_id from its first song record."""
+    return star.artists_first_per_key(_inputs(spark, data_dir).song_catalog)
+
+
+def dim_users_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct listener rows seen on plays."""
+    return star.users_distinct(_inputs(spark, data_dir).log_events)
+
+
+def dim_users_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per listener: first names, last level."""
+    return star.users_current(_inputs(spark, data_dir).log_events)
+
+
+def dim_time_relational(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct play timestamps with calendar parts, weekday Monday=0."""
+    return star.time_from_plays(_inputs(spark, data_dir).log_events, "monday0")
+
+
+def dim_time_lake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Distinct play timestamps, weekday Sunday=1, written partitioned by (year, month)."""
+    time = star.time_from_plays(_inputs(spark, data_dir).log_events, "sunday1")
+    path = output_dir or work_dir(spark, "dim_time_lake")
+    write_partitioned(time, path, ["year", "month"])
+    return _read_back(spark, path, time.columns, time.schema)
+
+
+def dim_time_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per UTC day with any event."""
+    return star.time_daily(_inputs(spark, data_dir).log_events)
+
+
+def dim_time_from_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time rows of every row of the hashed second-grain fact."""
+    i = _inputs(spark, data_dir)
+    fact = star.fact_gated(stage_events_by_position(i.log_events), stage_songs(i.song_catalog))
+    return star.time_from_fact(fact)
+
+
+def distinct_song_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (artist_id, song_id) pairs of the relational fact, incl. the all-NULL pair."""
+    i = _inputs(spark, data_dir)
+    return star.distinct_song_pairs(i.log_events, i.song_catalog)
+
+
+def play_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relational fact rows with song, artist, listener and calendar attributes."""
+    i = _inputs(spark, data_dir)
+    return star.play_details(i.log_events, i.song_catalog)
+
+
+def fact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake songplays fact (not written)."""
+    i = _inputs(spark, data_dir)
+    return star.fact_lake(i.log_events, i.song_catalog)
+
+
+def fact_relational(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The relational songplays fact (not written)."""
+    i = _inputs(spark, data_dir)
+    return star.fact_relational(i.log_events, i.song_catalog)
+
+
+def fact_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse day-grain songplays fact (not written)."""
+    i = _inputs(spark, data_dir)
+    return star.fact_warehouse(stage_events_by_name(i.log_events), stage_songs(i.song_catalog))
+
+
+def fact_gated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hashed second-grain songplays fact (not written)."""
+    i = _inputs(spark, data_dir)
+    return star.fact_gated(stage_events_by_position(i.log_events), stage_songs(i.song_catalog))
