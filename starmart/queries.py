@@ -7,13 +7,18 @@ folder is given.  Each function returns a DataFrame; none collects data rows to
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.operators import quality as quality_ops
 from starmart.operators.sinks import write_partitioned
-from starmart.plans import reports, star
+from starmart.operators.tables import ensure_namespace
+from starmart.plans import audits, checks, reports, star
 from starmart.session import use_utc, work_dir
 from starmart.sources.inputs import Inputs
-from starmart.sources.staging import stage_events_by_name, stage_events_by_position, stage_songs
+from starmart.sources.staging import parse_csv_log as parse_csv_rows
+from starmart.sources.staging import stage_events_by_name, stage_events_by_position, stage_songs, stage_table
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> Inputs:
@@ -199,3 +204,136 @@ def fact_gated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hashed second-grain songplays fact (not written)."""
     i = _inputs(spark, data_dir)
     return star.fact_gated(stage_events_by_position(i.log_events), stage_songs(i.song_catalog))
+
+
+# Audits ------------------------------------------------------------------------------------------
+
+def file_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat deliveries, arrival delay and rows per listed log file."""
+    i = _inputs(spark, data_dir)
+    return audits.file_arrival_audit(i.log_files, i.log_events, i.csv_log_rows)
+
+
+def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log file: events whose UTC day differs from the file's day."""
+    return audits.late_event_report(_inputs(spark, data_dir).log_events)
+
+
+def repeated_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log lines that occur more than once."""
+    return audits.repeated_event_report(_inputs(spark, data_dir).log_events)
+
+
+def count_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per JSON log file (listed empty files included) and the total."""
+    i = _inputs(spark, data_dir)
+    return audits.count_by_file(i.log_events, i.log_files)
+
+
+def count_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and exact repeats per raw input."""
+    i = _inputs(spark, data_dir)
+    return audits.count_duplicates({"log_events": i.log_events, "csv_log_rows": i.csv_log_rows,
+                                    "song_catalog": i.song_catalog})
+
+
+def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """A small sample of n log rows."""
+    return audits.preview_rows(_inputs(spark, data_dir).log_events, n)
+
+
+# Data quality ------------------------------------------------------------------------------------
+
+CHECKED_TABLES = ["log_events", "csv_log_rows", "song_catalog", "log_files", "prior_users", "prior_artists",
+                  "prior_songplays"]
+
+
+def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    i = _inputs(spark, data_dir)
+    return {name: i.table(name) for name in CHECKED_TABLES}
+
+
+def check_nonempty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count per input table with a pass flag."""
+    return checks.check_nonempty(_tables(spark, data_dir))
+
+
+def check_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL count of every column of every input table."""
+    return checks.check_null_counts(_tables(spark, data_dir))
+
+
+def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uniqueness and NOT NULL of declared keys."""
+    return checks.check_primary_keys(_tables(spark, data_dir))
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphan child keys of the stored fact."""
+    return checks.check_foreign_keys(_tables(spark, data_dir))
+
+
+def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values of coded columns outside their allowed sets."""
+    return checks.check_domains(_tables(spark, data_dir))
+
+
+def check_max_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text longer than the relational column limits (characters)."""
+    i = _inputs(spark, data_dir)
+    return checks.check_max_lengths(i.log_events, i.song_catalog)
+
+
+def enforce_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays with NULL in each required fact column."""
+    return checks.enforce_not_null(_inputs(spark, data_dir).log_events)
+
+
+def quality_gate_suite(spark: SparkSession, data_dir: str, raise_on_failure: bool = False) -> DataFrame:
+    """The ordered gate report over the staged star tables; optionally raise on the first failure."""
+    i = _inputs(spark, data_dir)
+    events, songs = stage_events_by_position(i.log_events), stage_songs(i.song_catalog)
+    fact = star.fact_gated(events, songs)
+    report = checks.gate_report(checks.gated_dimensions(events, songs, fact))
+    if raise_on_failure:
+        quality_ops.raise_on_failure(report, "check_order")
+    return report
+
+
+# Staging -----------------------------------------------------------------------------------------
+
+def _staging_database(spark: SparkSession, name: str) -> str:
+    location = work_dir(spark, name)
+    database = f"starmart_{name}_{uuid.uuid4().hex[:8]}"
+    ensure_namespace(spark, database, location)
+    return database
+
+
+def stage_log_events(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Stage the JSON log by field name into a typed table (created if absent, appended)."""
+    table = table or f"{_staging_database(spark, 'staging')}.staging_events"
+    return stage_table(spark, _inputs(spark, data_dir).log_events, table, "by_name")
+
+
+def stage_events_lowercase(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Stage the JSON log by position into lower-case columns (created if absent, appended)."""
+    table = table or f"{_staging_database(spark, 'staging')}.staging_events_lower"
+    return stage_table(spark, _inputs(spark, data_dir).log_events, table, "by_position")
+
+
+def stage_song_catalog(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Stage the song catalog into a typed table (created if absent, appended)."""
+    table = table or f"{_staging_database(spark, 'staging')}.staging_songs"
+    return stage_table(spark, _inputs(spark, data_dir).song_catalog, table, "songs")
+
+
+def parse_csv_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed events from the CSV log text (see ``parse_csv_log_rejects``)."""
+    typed, _ = parse_csv_rows(_inputs(spark, data_dir).csv_log_rows)
+    return typed
+
+
+def parse_csv_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV log rows rejected by the parser, with file_path and reason."""
+    _, rejected = parse_csv_rows(_inputs(spark, data_dir).csv_log_rows)
+    return rejected

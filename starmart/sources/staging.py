@@ -76,3 +76,88 @@ def stage_table(spark: SparkSession, raw: DataFrame, table: str, rule: str) -> D
     conform_to: StructType = spark.table(table).schema
     staged.select(*[F.col(f.name).cast(f.dataType) for f in conform_to.fields]).write.insertInto(table)
     return spark.table(table)
+
+
+STAGE_LOG_EVENTS_SQL = """
+SELECT artist, auth, firstName AS first_name, gender, CAST(itemInSession AS INTEGER) AS item_in_session,
+       lastName AS last_name, CAST(round(length) AS DECIMAL(18,0)) AS length, level, location, method, page,
+       CAST(round(registration) AS DECIMAL(18,0)) AS registration, CAST(sessionId AS INTEGER) AS session_id, song,
+       CAST(status AS INTEGER) AS status, make_timestamp(ts * 1000) AS ts, userAgent AS user_agent,
+       TRY_CAST(NULLIF(userId, '') AS INTEGER) AS user_id
+FROM log_events
+"""
+
+STAGE_EVENTS_LOWERCASE_SQL = """
+SELECT artist, auth, firstName AS firstname, gender, CAST(itemInSession AS INTEGER) AS iteminsession,
+       lastName AS lastname, CAST(round(length) AS DECIMAL(18,0)) AS length, level, location, method, page,
+       CAST(round(registration) AS DECIMAL(18,0)) AS registration, CAST(sessionId AS INTEGER) AS sessionid, song,
+       CAST(status AS INTEGER) AS status, ts, userAgent AS useragent, TRY_CAST(NULLIF(userId, '') AS INTEGER) AS userid
+FROM log_events
+"""
+
+STAGE_SONG_CATALOG_SQL = """
+SELECT CAST(num_songs AS INTEGER) AS num_songs, artist_id, artist_name,
+       CAST(round(artist_latitude) AS DECIMAL(18,0)) AS artist_latitude,
+       CAST(round(artist_longitude) AS DECIMAL(18,0)) AS artist_longitude, artist_location, song_id, title,
+       CAST(round(duration) AS DECIMAL(18,0)) AS duration, CAST(year AS INTEGER) AS year
+FROM song_catalog
+"""
+
+# Fields of the daily CSV log parsed as integers and as decimal numbers.
+CSV_INTEGER_FIELDS = ["itemInSession", "sessionId", "status", "userId"]
+CSV_NUMBER_FIELDS = ["length", "registration", "ts"]
+
+
+def is_header_row(columns: list[str]):
+    """A repeated header line: every field equals its own column name."""
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & F.coalesce(F.col(c) == F.lit(c), F.lit(False))
+    return cond
+
+
+def parse_csv_log(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed events from the CSV log text, and the rejected rows with file_path and reason.
+
+    Repeated header lines are rejected, as are rows whose non-NULL numbers do not parse.  ``ts`` and
+    ``registration`` are parsed as exact decimals (scientific notation allowed) and truncated.
+    """
+    from starmart.functions.casts import text_to_bigint
+    from starmart.schemas import CSV_LOG_COLUMNS
+
+    reason = F.when(is_header_row(CSV_LOG_COLUMNS), F.lit("header"))
+    for c in CSV_INTEGER_FIELDS:
+        reason = reason.when(F.col(c).isNotNull() & F.col(c).try_cast("int").isNull(), F.lit(f"not_integer:{c}"))
+    for c in CSV_NUMBER_FIELDS:
+        reason = reason.when(F.col(c).isNotNull() & F.col(c).try_cast("double").isNull(), F.lit(f"not_number:{c}"))
+    tagged = rows.withColumn("reason", reason)
+    good = tagged.where(F.col("reason").isNull())
+    typed = good.select(*[
+        F.col(c).try_cast("int").alias(c) if c in CSV_INTEGER_FIELDS
+        else F.col(c).try_cast("double").alias(c) if c == "length"
+        else text_to_bigint(c).alias(c) if c in ("registration", "ts")
+        else F.col(c) for c in CSV_LOG_COLUMNS])
+    return typed, tagged.where(F.col("reason").isNotNull()).select("file_path", "reason", *CSV_LOG_COLUMNS)
+
+
+def _csv_header_sql(columns: list[str]) -> str:
+    return " AND ".join(f"coalesce({c} = '{c}', false)" for c in columns)
+
+
+def parse_csv_log_sql() -> str:
+    from starmart.schemas import CSV_LOG_COLUMNS
+
+    ok = " AND ".join([f"({c} IS NULL OR TRY_CAST({c} AS INTEGER) IS NOT NULL)" for c in CSV_INTEGER_FIELDS]
+                      + [f"({c} IS NULL OR TRY_CAST({c} AS DOUBLE) IS NOT NULL)" for c in CSV_NUMBER_FIELDS])
+    cols = []
+    for c in CSV_LOG_COLUMNS:
+        if c in CSV_INTEGER_FIELDS:
+            cols.append(f"TRY_CAST({c} AS INTEGER) AS {c}")
+        elif c == "length":
+            cols.append(f"TRY_CAST({c} AS DOUBLE) AS {c}")
+        elif c in ("registration", "ts"):
+            cols.append(f"CAST(trunc(TRY_CAST({c} AS DOUBLE)) AS BIGINT) AS {c}")
+        else:
+            cols.append(c)
+    return (f"SELECT {', '.join(cols)} FROM csv_log_rows "
+            f"WHERE NOT ({_csv_header_sql(CSV_LOG_COLUMNS)}) AND {ok}")
