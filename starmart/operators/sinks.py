@@ -19,7 +19,8 @@ def write_partitioned(df: DataFrame, path: str, columns: list[str], mode: str =
     adaptive execution split a partition value that holds a large share of rows instead of sending it to
     one task.
     """
-    df.hint("rebalance", *columns).write.mode(mode).partitionBy(*columns).parquet(path)
+    df.hint("rebalance", *columns).write.mode(mode).option("partitionOverwriteMode", "static") \
+        .partitionBy(*columns).parquet(path)
     return path
 
 

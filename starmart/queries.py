@@ -10,11 +10,14 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmart.jobs import gated, lake, relational, warehouse
+from starmart.jobs import serving as serving_job
 from starmart.operators import quality as quality_ops
-from starmart.operators.sinks import write_partitioned
-from starmart.operators.tables import ensure_namespace
-from starmart.plans import audits, checks, reports, star
+from starmart.operators.sinks import write_colocated, write_partitioned
+from starmart.operators.tables import ensure_namespace, load_table, publish_version
+from starmart.plans import audits, checks, merges, reports, serving, star
 from starmart.session import use_utc, work_dir
 from starmart.sources.inputs import Inputs
 from starmart.sources.staging import parse_csv_log as parse_csv_rows
@@ -337,3 +340,165 @@ def parse_csv_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV log rows rejected by the parser, with file_path and reason."""
     _, rejected = parse_csv_rows(_inputs(spark, data_dir).csv_log_rows)
     return rejected
+
+
+# End-to-end loads --------------------------------------------------------------------------------
+
+def _database(spark: SparkSession, name: str) -> tuple[str, str]:
+    """A fresh database name and folder for one run of a job."""
+    return f"starmart_{name}_{uuid.uuid4().hex[:8]}", work_dir(spark, name)
+
+
+def lake_star_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the five lake star tables as Parquet (replacing earlier output); returns the fact as written."""
+    i = _inputs(spark, data_dir)
+    paths = lake.run(i.log_events, i.song_catalog, output_dir or work_dir(spark, "lake"))
+    return lake.read_fact(spark, paths["songplays"])
+
+
+def read_fact_partition(spark: SparkSession, data_dir: str, year: int = 2025, month: int = 12,
+                        output_dir: str | None = None) -> DataFrame:
+    """Load the lake star, then read back only the (year, month) partition of its fact."""
+    i = _inputs(spark, data_dir)
+    paths = lake.run(i.log_events, i.song_catalog, output_dir or work_dir(spark, "lake"))
+    return lake.read_fact(spark, paths["songplays"], year, month).select(
+        "start_time", "user_id", "level", "song_id", "artist_id", "session_id")
+
+
+def relational_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reset and load the constrained relational star; returns the fact table."""
+    i = _inputs(spark, data_dir)
+    database, location = _database(spark, "relational")
+    return relational.run(spark, i.log_events, i.song_catalog, database, location)
+
+
+def warehouse_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage and append the warehouse star; returns the day-grain fact table."""
+    i = _inputs(spark, data_dir)
+    database, location = _database(spark, "warehouse")
+    return warehouse.run(spark, i.log_events, i.song_catalog, database, location)
+
+
+def colocated_plays_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-grain fact joined to artists, both stored bucketed alike on artist_id."""
+    i = _inputs(spark, data_dir)
+    database, location = _database(spark, "warehouse")
+    fact = star.fact_warehouse(stage_events_by_name(i.log_events), stage_songs(i.song_catalog))
+    artists = i.song_catalog.select("artist_id", F.col("artist_name").alias("name"),
+                                    F.col("artist_location").alias("location")).distinct()
+    ensure_namespace(spark, database, location)
+    write_colocated(fact, f"{database}.songplays", "artist_id", warehouse.DEFAULT_BUCKETS, sort_by=["start_time"])
+    write_colocated(artists, f"{database}.artists", "artist_id", warehouse.DEFAULT_BUCKETS)
+    return warehouse.colocated_join(spark, database)
+
+
+def staged_star_load_gated(spark: SparkSession, data_dir: str, replace: bool = False) -> DataFrame:
+    """Stage, load the hashed fact and dimensions, then gate on quality; returns the fact table."""
+    i = _inputs(spark, data_dir)
+    database, location = _database(spark, "gated")
+    return gated.run(spark, i.log_events, i.song_catalog, database, location, replace=replace)
+
+
+def serving_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the quoted play extract and the three keyed tables; returns the extract as written."""
+    database, location = _database(spark, "serving")
+    return serving_job.run(spark, _inputs(spark, data_dir).csv_log_rows, database, location)
+
+
+def _keyed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    database, location = _database(spark, "serving")
+    ensure_namespace(spark, database, location)
+    extract = serving.play_extract(_inputs(spark, data_dir).csv_log_rows)
+    return serving_job.write_keyed_table(spark, extract, name, database)
+
+
+def session_item_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed table: the song at each (sessionId, itemInSession)."""
+    return _keyed(spark, data_dir, "session_item")
+
+
+def user_session_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed table: each listener session's plays in order."""
+    return _keyed(spark, data_dir, "user_session")
+
+
+def song_listener_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed table: who played each title, one row per play position."""
+    return _keyed(spark, data_dir, "song_listener")
+
+
+def keyed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract rows rejected by the keyed tables because a number does not parse."""
+    _, rejected = serving.typed_extract(serving.play_extract(_inputs(spark, data_dir).csv_log_rows))
+    return rejected
+
+
+def song_by_session_item(spark: SparkSession, data_dir: str, session: int | None = None,
+                         item: int | None = None) -> DataFrame:
+    """artist, song, length at one session position (default: the table's first key)."""
+    table = _keyed(spark, data_dir, "session_item")
+    if session is None or item is None:
+        session, item = serving.default_session_item(table)
+    return serving.song_by_session_item(table, session, item)
+
+
+def songs_by_user_session(spark: SparkSession, data_dir: str, user: int | None = None,
+                          session: int | None = None) -> DataFrame:
+    """One listener session in play order (default: the listener session with the most plays)."""
+    table = _keyed(spark, data_dir, "user_session")
+    if user is None or session is None:
+        user, session = serving.default_user_session(table)
+    return serving.songs_by_user_session(table, user, session)
+
+
+def listeners_by_song(spark: SparkSession, data_dir: str, title: str | None = None) -> DataFrame:
+    """Every listener of a title, one row per play (default: the most played title)."""
+    table = _keyed(spark, data_dir, "song_listener")
+    if title is None:
+        title = serving.default_title(table)
+    return serving.listeners_by_song(table, title)
+
+
+def song_lookup(spark: SparkSession, data_dir: str, title: str | None = None, artist: str | None = None,
+                duration=None) -> DataFrame:
+    """song and artist ids for one (title, artist name, duration) in the constrained tables.
+
+    Without arguments, looks up the first constrained song (smallest song_id) by its own key.
+    """
+    catalog = _inputs(spark, data_dir).song_catalog
+    songs = star.songs_first_per_key(catalog)
+    artists = star.artists_first_per_key(catalog)
+    if title is None or artist is None or duration is None:
+        row = songs.join(artists, "artist_id").orderBy("song_id").select("title", "name", "duration").first()
+        title, artist, duration = row["title"], row["name"], row["duration"]
+    match = songs.where((F.col("title") == F.lit(title)) & (F.col("duration") == F.lit(duration).cast("decimal(18,5)")))
+    return match.join(artists.where(F.col("name") == F.lit(artist)), "artist_id").select("song_id", "artist_id")
+
+
+def merge_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge listeners of the log into the stored users; publish the merged table as a new version."""
+    i = _inputs(spark, data_dir)
+    database, location = _database(spark, "users")
+    ensure_namespace(spark, database, location)
+    merged = merges.merge_users(i.prior_users, merges.user_batch(i.log_events))
+    publish_version(spark, merged, f"{database}.users", location)
+    return spark.table(f"{database}.users").select(*merges.USER_COLUMNS)
+
+
+def merge_artists_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add catalog artists missing from the stored artists; publish the merged table as a new version."""
+    i = _inputs(spark, data_dir)
+    database, location = _database(spark, "artists")
+    ensure_namespace(spark, database, location)
+    publish_version(spark, merges.merge_artists(i.prior_artists, i.song_catalog), f"{database}.artists", location)
+    return spark.table(f"{database}.artists")
+
+
+def dimension_reload(spark: SparkSession, data_dir: str, replace: bool = True) -> DataFrame:
+    """Load the distinct users dimension twice, emptying it first when ``replace``."""
+    database, location = _database(spark, "reload")
+    ensure_namespace(spark, database, location)
+    users = star.users_distinct(_inputs(spark, data_dir).log_events)
+    for _ in range(2):
+        load_table(spark, users, f"{database}.users", users.schema, replace=replace)
+    return spark.table(f"{database}.users")
