@@ -55,6 +55,17 @@ def run(spark: SparkSession, events: DataFrame, catalog: DataFrame, database: st
 
 def colocated_join(spark: SparkSession, database: str) -> DataFrame:
     """Fact rows joined to artist rows on artist_id; both tables bucketed alike, so no exchange."""
-    fact = spark.table(f"{database}.songplays")
-    artists = spark.table(f"{database}.artists")
+    fact = spark.table(f"{database}.songplays").select("start_time", "song_id", "artist_id")
+    artists = spark.table(f"{database}.artists").select("artist_id", "name", "location")
     return fact.join(artists, "artist_id", "inner").select("start_time", "song_id", "artist_id", "name", "location")
+
+
+COLOCATED_PLAYS_ARTISTS_SQL = """
+WITH s AS (SELECT * FROM song_catalog WHERE title IS NOT NULL AND artist_name IS NOT NULL AND duration IS NOT NULL),
+f AS (SELECT make_timestamp(CAST(floor(e.ts / 86400000) AS BIGINT) * 86400000000) AS start_time, s.song_id,
+             s.artist_id
+      FROM log_events e JOIN s ON s.title = e.song AND s.artist_name = e.artist
+       AND CAST(round(s.duration) AS DECIMAL(18,0)) = CAST(round(e.length) AS DECIMAL(18,0))),
+a AS (SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location FROM song_catalog)
+SELECT f.start_time, f.song_id, f.artist_id, a.name, a.location FROM f JOIN a ON a.artist_id = f.artist_id
+"""

@@ -465,3 +465,12 @@ def play_details(events: DataFrame, catalog: DataFrame) -> DataFrame:
                     "year", "duration", "artist_id", "artist_name", F.hour(t).alias("hour"),
                     F.weekday(t).alias("weekday")))
 
+
+
+SONG_LOOKUP_SQL = f"""
+WITH {_RELATIONAL_TABLES_SQL},
+k AS (SELECT s.title, a.name, s.duration FROM songs s JOIN artists a ON a.artist_id = s.artist_id
+      ORDER BY s.song_id LIMIT 1)
+SELECT s.song_id, s.artist_id FROM songs s JOIN artists a ON a.artist_id = s.artist_id
+JOIN k ON s.title = k.title AND a.name = k.name AND s.duration = k.duration
+"""

@@ -35,3 +35,31 @@ def test_load_matches_sql(spark, small_dir, odd_dir, query, sql, which):
 @pytest.mark.parametrize("query,sql", ORDERED, ids=[q.__name__ for q, _ in ORDERED])
 def test_lookup_in_order(spark, odd_dir, query, sql):
     assert assert_same_rows(query(spark, odd_dir), odd_dir, sql, ordered=True) > 0
+
+
+def test_more_loads(spark, odd_dir, small_dir):
+    from starmart.jobs import lake, warehouse
+
+    for d in (small_dir, odd_dir):
+        assert_same_rows(queries.song_lookup(spark, d), d, star.SONG_LOOKUP_SQL)
+        assert_same_rows(queries.colocated_plays_artists(spark, d), d, warehouse.COLOCATED_PLAYS_ARTISTS_SQL)
+        assert_same_rows(queries.read_fact_partition(spark, d), d, lake.READ_FACT_PARTITION_SQL)
+
+
+def test_colocated_join_has_no_shuffle(spark, small_dir):
+    # Small tables would be broadcast; with broadcasts off the bucketed layout must avoid any shuffle.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = queries.colocated_plays_artists(spark, small_dir)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        df.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and "ShuffleExchange" not in plan and "hashpartitioning" not in plan
+
+
+def test_partition_read_prunes(spark, small_dir):
+    df = queries.read_fact_partition(spark, small_dir, 2026, 1)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "year" in plan
+    assert all(r.start_time.year == 2026 and r.start_time.month == 1 for r in df.collect())
