@@ -149,3 +149,69 @@ def run(spark: SparkSession, events: DataFrame, catalog: DataFrame, database: st
 
 def table_name(database: str, name: str) -> str:
     return quote(f"{database}.{name}")
+
+
+APPEND_FACT_COLUMNS = star.RELATIONAL_FACT_COLUMNS
+
+
+def append_rows(events: DataFrame, catalog: DataFrame, start_id) -> DataFrame:
+    """One fact row per play (no rows dropped), catalog first match, serial ids from ``start_id``."""
+    from starmart.functions.casts import digits_to_int
+    from starmart.functions.time import epoch_ms_to_timestamp
+    from starmart.operators.filters import plays
+    from starmart.operators.joins import catalog_keys, first_match
+
+    valid = catalog.where(F.col("title").isNotNull() & F.col("duration").isNotNull()
+                          & (F.char_length("title") <= star.SONG_TITLE_MAX))
+    keyed = catalog_keys(valid, rounded=False, columns={"song_id": F.col("song_id"), "artist_id": F.col("artist_id")})
+    matched = first_match(plays(events), keyed)
+    rows = matched.select(epoch_ms_to_timestamp("ts").alias("start_time"),
+                          digits_to_int("userId", "bigint").alias("user_id"), "level", "song_id", "artist_id",
+                          F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"),
+                          "itemInSession")
+    return number_rows(rows, star.RELATIONAL_ORDER, "songplay_id", start=start_id).select(*APPEND_FACT_COLUMNS)
+
+
+def append_load(spark: SparkSession, events: DataFrame, catalog: DataFrame, stored: dict[str, DataFrame],
+                database: str, location: str) -> DataFrame:
+    """Merge a new log load into a stored relational star and publish new table versions.
+
+    Plays are appended with ids continuing after the largest stored id; users are upserted (stored names
+    kept, newest level by event time); artists are insert-ignore; time gains the new distinct timestamps.
+    Each table is written to a new folder and the catalog switched to it.  Returns the new fact table.
+    """
+    from starmart.functions.time import calendar_parts
+    from starmart.operators.tables import ensure_namespace
+    from starmart.plans import merges
+
+    ensure_namespace(spark, database, location)
+    top = stored["songplays"].agg(F.max("songplay_id")).first()[0]
+    new_plays = append_rows(events, catalog, (top or 0) + 1)
+    fact = stored["songplays"].select(*APPEND_FACT_COLUMNS).unionByName(new_plays)
+    users = merges.merge_users(stored["users"], merges.user_batch(events)).select(*merges.USER_COLUMNS)
+    artists = merges.merge_artists(stored["artists"], catalog)
+    starts = fact.select("start_time").distinct()
+    time = starts.select("start_time", *calendar_parts(F.col("start_time"), "monday0"))
+    for name, df in (("songplays", fact), ("users", users), ("artists", artists), ("time", time)):
+        publish_version(spark, df, f"{database}.{name}", location)
+    return spark.table(f"{database}.songplays")
+
+
+RELATIONAL_APPEND_LOAD_SQL = """
+WITH c AS (SELECT * FROM song_catalog WHERE title IS NOT NULL AND duration IS NOT NULL AND length(title) <= 100),
+lk AS (SELECT title, artist_name, duration, min(song_id) AS song_id, arg_min(artist_id, song_id) AS artist_id
+       FROM c GROUP BY title, artist_name, duration),
+f AS (SELECT make_timestamp(p.ts * 1000) AS start_time, TRY_CAST(NULLIF(p.userId, '') AS BIGINT) AS user_id,
+             p.level, lk.song_id, lk.artist_id, p.sessionId AS session_id, p.location, p.userAgent AS user_agent,
+             p.itemInSession
+      FROM log_events p LEFT JOIN lk ON lk.title = p.song AND lk.artist_name = p.artist AND lk.duration = p.length
+      WHERE p.page = 'NextSong')
+SELECT songplay_id, CAST(start_time AT TIME ZONE 'UTC' AS TIMESTAMP) AS start_time, user_id, level, song_id,
+       artist_id, session_id, location, user_agent FROM prior_songplays
+UNION ALL
+SELECT CAST((SELECT coalesce(max(songplay_id), 0) FROM prior_songplays) + row_number() OVER (ORDER BY start_time,
+         session_id, itemInSession, user_id NULLS FIRST, level NULLS FIRST, song_id NULLS FIRST, artist_id NULLS FIRST,
+         location NULLS FIRST, user_agent NULLS FIRST) AS BIGINT),
+       start_time, user_id, level, song_id, artist_id, session_id, location, user_agent
+FROM f
+"""

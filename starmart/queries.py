@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from starmart.jobs import gated, lake, relational, warehouse
 from starmart.jobs import serving as serving_job
 from starmart.operators import quality as quality_ops
-from starmart.operators.sinks import write_colocated, write_partitioned
+from starmart.operators.sinks import write_colocated, write_jdbc, write_partitioned
 from starmart.operators.tables import ensure_namespace, load_table, publish_version
 from starmart.plans import audits, checks, merges, reports, serving, star
 from starmart.session import use_utc, work_dir
+from starmart.schemas import CSV_LOG_ROW, LOG_EVENT, SONG_RECORD
+from starmart.sources import files, views
 from starmart.sources.inputs import Inputs
 from starmart.sources.staging import parse_csv_log as parse_csv_rows
 from starmart.sources.staging import stage_events_by_name, stage_events_by_position, stage_songs, stage_table
@@ -502,3 +504,54 @@ def dimension_reload(spark: SparkSession, data_dir: str, replace: bool = True) -
     for _ in range(2):
         load_table(spark, users, f"{database}.users", users.schema, replace=replace)
     return spark.table(f"{database}.users")
+
+
+def relational_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the log into the stored relational star (prior tables); returns the fact after the load."""
+    i = _inputs(spark, data_dir)
+    database, location = _database(spark, "relational_append")
+    stored = {"songplays": i.prior_songplays, "users": i.prior_users, "artists": i.prior_artists}
+    return relational.append_load(spark, i.log_events, i.song_catalog, stored, database, location)
+
+
+def export_users_jdbc(spark: SparkSession, data_dir: str, url: str | None = None,
+                      table: str = "USERS_CURRENT") -> DataFrame:
+    """Append the current users dimension to a database table through the JDBC sink and read it back.
+
+    Without a URL an embedded in-memory Derby database inside the Spark JVM is used (local sessions only).
+    """
+    users = star.users_current(_inputs(spark, data_dir).log_events)
+    url = url or f"jdbc:derby:memory:starmart_{uuid.uuid4().hex[:8]};create=true"
+    write_jdbc(users, url, table, mode="append", batch_size=1000)
+    back = spark.read.format("jdbc").option("url", url).option("dbtable", table).load()
+    return back.select(*[back[c.upper()].cast(users.schema[c].dataType).alias(c) if c.upper() in back.columns
+                         else back[c].alias(c) for c in users.columns])
+
+
+def sql_over_views(spark: SparkSession, data_dir: str, text: str | None = None, args: dict | None = None
+                   ) -> DataFrame:
+    """Register log_events and song_catalog as views and run SQL text with bound parameters."""
+    i = _inputs(spark, data_dir)
+    return views.sql_over_views(spark, {"log_events": i.log_events, "song_catalog": i.song_catalog},
+                                text or views.PLAYS_PER_ARTIST_SQL, args if args is not None else {"page": "NextSong"})
+
+
+def json_log_round_trip(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write the log as JSON-lines files at their paths and read the whole tree back with the raw schema."""
+    root = root or work_dir(spark, "json_log")
+    files.write_log_json_files(_inputs(spark, data_dir).log_events, root)
+    return files.scan_json_lines(spark, root, LOG_EVENT)
+
+
+def csv_log_round_trip(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write the CSV log as quoted daily files with headers and read the tree back as text."""
+    root = root or work_dir(spark, "csv_log")
+    files.write_log_csv_files(_inputs(spark, data_dir).csv_log_rows, root)
+    return files.scan_csv_tree(spark, root, CSV_LOG_ROW)
+
+
+def catalog_file_scan(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write each catalog record as its own JSON file and read the nested tree back."""
+    root = root or work_dir(spark, "catalog")
+    files.write_catalog_files(_inputs(spark, data_dir).song_catalog, root)
+    return files.scan_json_tree(spark, root, SONG_RECORD)
