@@ -17,8 +17,8 @@ from starmart.jobs import serving as serving_job
 from starmart.operators import quality as quality_ops
 from starmart.operators.sinks import write_colocated, write_jdbc, write_partitioned
 from starmart.operators.tables import ensure_namespace, load_table, publish_version
-from starmart.plans import audits, checks, merges, reports, serving, star
-from starmart.session import use_utc, work_dir
+from starmart.plans import approx, audits, checks, clusters, merges, model, reports, serving, star
+from starmart.session import checkpoint_dir, use_utc, work_dir
 from starmart.schemas import CSV_LOG_ROW, LOG_EVENT, SONG_RECORD
 from starmart.sources import files, views
 from starmart.sources.inputs import Inputs
@@ -555,3 +555,32 @@ def catalog_file_scan(spark: SparkSession, data_dir: str, root: str | None = Non
     root = root or work_dir(spark, "catalog")
     files.write_catalog_files(_inputs(spark, data_dir).song_catalog, root)
     return files.scan_json_tree(spark, root, SONG_RECORD)
+
+
+# Approximate reports, catalog clusters, upgrade model ----------------------------------------------
+
+def approx_distinct_listeners_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct listeners with plays per UTC day (HyperLogLog++)."""
+    return approx.approx_distinct_listeners_daily(_inputs(spark, data_dir).log_events)
+
+
+def approx_session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of listening seconds per session, by the session's first level."""
+    return approx.approx_session_length_quantiles(_inputs(spark, data_dir).log_events)
+
+
+def approx_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most played (title, artist) pairs with their play counts."""
+    return approx.approx_top_songs(_inputs(spark, data_dir).log_events)
+
+
+def catalog_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Song ids grouped into clusters of records that denote the same recording."""
+    checkpoint_dir(spark)
+    return clusters.duplicate_clusters(_inputs(spark, data_dir).song_catalog)
+
+
+def upgrade_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the upgrade model on a hash split of free listeners; returns every listener's score."""
+    scored, _ = model.upgrade_scores(_inputs(spark, data_dir).log_events)
+    return scored
