@@ -474,3 +474,10 @@ k AS (SELECT s.title, a.name, s.duration FROM songs s JOIN artists a ON a.artist
 SELECT s.song_id, s.artist_id FROM songs s JOIN artists a ON a.artist_id = s.artist_id
 JOIN k ON s.title = k.title AND a.name = k.name AND s.duration = k.duration
 """
+
+
+SONG_REJECTIONS_SQL = """
+SELECT *, CASE WHEN title IS NULL THEN 'not_null:title' WHEN duration IS NULL THEN 'not_null:duration'
+               ELSE 'max_length:title:100' END AS reason
+FROM song_catalog WHERE title IS NULL OR duration IS NULL OR length(title) > 100
+"""

@@ -161,3 +161,16 @@ def parse_csv_log_sql() -> str:
             cols.append(c)
     return (f"SELECT {', '.join(cols)} FROM csv_log_rows "
             f"WHERE NOT ({_csv_header_sql(CSV_LOG_COLUMNS)}) AND {ok}")
+
+
+def csv_rejections_sql() -> str:
+    from starmart.schemas import CSV_LOG_COLUMNS
+
+    cases = [f"WHEN {_csv_header_sql(CSV_LOG_COLUMNS)} THEN 'header'"]
+    cases += [f"WHEN {c} IS NOT NULL AND TRY_CAST({c} AS INTEGER) IS NULL THEN 'not_integer:{c}'"
+              for c in CSV_INTEGER_FIELDS]
+    cases += [f"WHEN {c} IS NOT NULL AND TRY_CAST({c} AS DOUBLE) IS NULL THEN 'not_number:{c}'"
+              for c in CSV_NUMBER_FIELDS]
+    reason = "CASE " + " ".join(cases) + " END"
+    return (f"SELECT file_path, reason, {', '.join(CSV_LOG_COLUMNS)} FROM "
+            f"(SELECT *, {reason} AS reason FROM csv_log_rows) WHERE reason IS NOT NULL")

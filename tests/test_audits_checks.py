@@ -43,3 +43,12 @@ def test_preview_is_sub_multiset(spark, odd_dir):
     whole = Counter(tuple(r) for r in spark.read.parquet(f"{odd_dir}/log_events.parquet").collect())
     for row, n in Counter(tuple(r) for r in preview).items():
         assert whole[row] >= n
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_rejection_reports(spark, small_dir, odd_dir, which):
+    from starmart.plans import star
+
+    data_dir = small_dir if which == "small" else odd_dir
+    assert_same_rows(queries.dim_songs_rejected(spark, data_dir), data_dir, star.SONG_REJECTIONS_SQL)
+    assert_same_rows(queries.parse_csv_log_rejects(spark, data_dir), data_dir, staging.csv_rejections_sql())
