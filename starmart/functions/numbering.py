@@ -3,9 +3,10 @@
 ``row_number() OVER (ORDER BY ...)`` without a partition moves every row into one task.  Here rows are
 range-partitioned on the sort key (the sampler splits even a hot leading value across tasks when the
 rest of the key varies), sorted within each partition and tagged with (partition, position).  The tagged
-rows are checkpointed to the shared checkpoint folder so that a lost executor cannot re-derive a
-different range split; then one count per partition (a table with one row per partition, so its size is
-bounded by the partition count) gives each partition its offset, and a broadcast join adds it.
+rows are written once as Parquet below the shared checkpoint folder, which cuts the lineage: a lost
+executor cannot re-derive a different range split, and later steps read the written rows.  One count
+per partition (a table with one row per partition, so its size is bounded by the partition count) gives
+each partition its offset, and a broadcast join adds it.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.session import checkpoint_dir
+from starmart.session import work_dir
 
 _PART = "__part"
 _MONO = "__mono"
@@ -26,12 +27,13 @@ def number_rows(df: DataFrame, order_by: list[Column | str] | None, name: str, s
     Give a total order (break ties on every column) when reruns must give the same numbers.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     if order_by:
         n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         df = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
     tagged = df.withColumns({_PART: F.spark_partition_id(), _MONO: F.monotonically_increasing_id()})
-    tagged = tagged.checkpoint(eager=True)
+    path = work_dir(spark, "numbering")
+    tagged.write.parquet(path)
+    tagged = spark.read.schema(tagged.schema).parquet(path)
     per_part = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select(_PART, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))

@@ -128,6 +128,10 @@ def run(spark: SparkSession, events: DataFrame, catalog: DataFrame, database: st
     next_id = stored["songplays"].agg(F.coalesce(F.max("songplay_id") + 1, F.lit(1))).first()[0]
     built, rejected = build_batch(events, catalog, next_id)
     batch, violations = split_valid(built)
+    # The dimensions are read by the checks and by the writes: keep them (they are small next to the fact,
+    # which is already materialised by the numbering's checkpoint).
+    for name in ("users", "songs", "artists", "time"):
+        batch[name] = batch[name].persist()
     for name, rows in list(rejected.items()) + [(f"{n}_rows", r) for n, r in violations.items()]:
         rows.write.mode("append").saveAsTable(f"{database}.quarantine_{name}")
     report = key_report(batch)
@@ -144,6 +148,8 @@ def run(spark: SparkSession, events: DataFrame, catalog: DataFrame, database: st
         F.coalesce("b.level", "s.level").alias("level"))
     publish_version(spark, users, f"{database}.users", location)
     batch["songplays"].write.insertInto(f"{database}.songplays")
+    for name in ("users", "songs", "artists", "time"):
+        batch[name].unpersist()
     return spark.table(f"{database}.songplays")
 
 

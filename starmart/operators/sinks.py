@@ -12,15 +12,28 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
-def write_partitioned(df: DataFrame, path: str, columns: list[str], mode: str = "overwrite") -> str:
+def write_partitioned(df: DataFrame, path: str, columns: list[str], mode: str = "overwrite",
+                      min_task_bytes: str = "8KB") -> str:
     """Write a directory-partitioned Parquet table, replacing earlier output.
 
     The ``rebalance`` hint clusters rows by the partition columns so each directory gets few files, and lets
     adaptive execution split a partition value that holds a large share of rows instead of sending it to
-    one task.
+    one task.  A small table with many partition values is bound by file creation, not bytes, so the
+    smallest task adaptive execution may coalesce to is lowered for this write: the directories are then
+    written by many tasks in parallel instead of one task in turn.  Large tables are unaffected.
     """
-    df.hint("rebalance", *columns).write.mode(mode).option("partitionOverwriteMode", "static") \
-        .partitionBy(*columns).parquet(path)
+    conf = df.sparkSession.conf
+    key = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    previous = conf.get(key, None)
+    conf.set(key, min_task_bytes)
+    try:
+        df.hint("rebalance", *columns).write.mode(mode).option("partitionOverwriteMode", "static") \
+            .partitionBy(*columns).parquet(path)
+    finally:
+        if previous is None:
+            conf.unset(key)
+        else:
+            conf.set(key, previous)
     return path
 
 
@@ -53,17 +66,25 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", batch_
     writer.save()
 
 
+def _clustered_for_buckets(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Rows hash-partitioned on the bucket column with as many partitions as buckets, so a task holds
+    whole buckets and writes one file per bucket; adaptive execution may still split a bucket that
+    holds a hot key across tasks (a few more files) instead of sending it to one task."""
+    return df.hint("rebalance", buckets, key)
+
+
 def write_keyed(df: DataFrame, table: str, partition_key: list[str], clustering: list[str], buckets: int,
                 mode: str = "overwrite", path: str | None = None) -> str:
     """Lay a table out for lookups by its partition key: bucketed on the leading key column and sorted by
     the whole key within each bucket file.
 
-    A filter on the leading column then reads one bucket.  Bucketing needs no shuffle before the write
-    (each task writes its rows to the files of their buckets), so a hot key cannot overload one writer.
+    A filter on the leading column then reads one bucket.
     """
-    writer = df.write.mode(mode).format("parquet").bucketBy(buckets, partition_key[0]) \
-        .sortBy(*partition_key[1:], *clustering) if len(partition_key) > 1 else \
-        df.write.mode(mode).format("parquet").bucketBy(buckets, partition_key[0]).sortBy(*clustering)
+    writer = (_clustered_for_buckets(df, partition_key[0], buckets).write.mode(mode).format("parquet")
+              .bucketBy(buckets, partition_key[0]).sortBy(*partition_key[1:], *clustering)
+              if len(partition_key) > 1 else
+              _clustered_for_buckets(df, partition_key[0], buckets).write.mode(mode).format("parquet")
+              .bucketBy(buckets, partition_key[0]).sortBy(*clustering))
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(table)
@@ -73,7 +94,7 @@ def write_keyed(df: DataFrame, table: str, partition_key: list[str], clustering:
 def write_colocated(df: DataFrame, table: str, key: str, buckets: int, sort_by: list[str] | None = None,
                     mode: str = "overwrite", path: str | None = None) -> str:
     """Bucket a table on ``key`` so that joins with another table bucketed alike need no shuffle."""
-    writer = df.write.mode(mode).format("parquet").bucketBy(buckets, key)
+    writer = _clustered_for_buckets(df, key, buckets).write.mode(mode).format("parquet").bucketBy(buckets, key)
     if sort_by:
         writer = writer.sortBy(*sort_by)
     if path:

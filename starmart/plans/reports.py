@@ -97,8 +97,12 @@ FROM d GROUP BY sessionId
 
 
 def user_level_history(log_events: DataFrame) -> DataFrame:
-    """Each change of a listener's level: the event whose level differs from the listener's previous event."""
-    events = log_events.where(has_user()).select("userId", "ts", "sessionId", "itemInSession", "level").distinct()
+    """Each change of a listener's level: the event whose level differs from the listener's previous event.
+
+    Exact repeated lines need no removal: a repeat follows its original in the order and has its level,
+    so it is never a change.  That saves a shuffle of the whole log.
+    """
+    events = log_events.where(has_user()).select("userId", "ts", "sessionId", "itemInSession", "level")
     compared = with_previous(events, ["userId"], ["ts", "sessionId", "itemInSession", "level"], ["level"], "ts")
     changes = compared.where(F.col("prev_level").isNotNull() & (F.col("prev_level") != F.col("level")))
     return changes.select(F.col("userId").alias("user_id"), epoch_ms_to_timestamp("ts").alias("change_ts"),
