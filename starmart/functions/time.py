@@ -59,3 +59,16 @@ def calendar_parts(ts: Column, weekday_numbering: str, hour: Column | None = Non
         F.year(ts).alias("year"),
         weekday(ts, weekday_numbering).cast("int").alias("weekday"),
     ]
+
+
+def parse_time(value: Column | str, time_format: str = "auto") -> Column:
+    """A timestamp from a loaded field: ``epochmillisecs`` reads epoch milliseconds, ``auto`` reads
+    epoch milliseconds from numbers and ISO-like text otherwise; any other value is a datetime pattern."""
+    col = F.col(value) if isinstance(value, str) else value
+    if time_format == "epochmillisecs":
+        return F.timestamp_millis(col.try_cast("bigint"))
+    if time_format == "auto":
+        as_number = col.try_cast("bigint")
+        return F.when(as_number.isNotNull(), F.timestamp_millis(as_number)).otherwise(
+            F.try_to_timestamp(col.cast("string")))
+    return F.try_to_timestamp(col.cast("string"), F.lit(time_format))

@@ -174,3 +174,33 @@ def csv_rejections_sql() -> str:
     reason = "CASE " + " ".join(cases) + " END"
     return (f"SELECT file_path, reason, {', '.join(CSV_LOG_COLUMNS)} FROM "
             f"(SELECT *, {reason} AS reason FROM csv_log_rows) WHERE reason IS NOT NULL")
+
+
+def stage_json_text_by_paths(lines: DataFrame, paths: list[str], schema: StructType,
+                             time_columns: dict[str, str] | None = None) -> DataFrame:
+    """Load raw JSON text (one object per row in column ``value``) through a list of JSON paths:
+    path i fills column i of ``schema``.
+
+    Each line is parsed once into a variant; every path is read as text and cast to its column's type
+    (``try_cast``, so ``""`` becomes NULL instead of failing the load); ``time_columns`` maps timestamp
+    columns to a time format for :func:`starmart.functions.time.parse_time`.
+    """
+    from starmart.functions.time import parse_time
+
+    if len(paths) != len(schema.fields):
+        raise ValueError(f"{len(paths)} paths for {len(schema.fields)} columns")
+    parsed = lines.select(F.try_parse_json("value").alias("__v"))
+    cols = []
+    for path, field in zip(paths, schema.fields):
+        text = F.variant_get("__v", path, "string")
+        if time_columns and field.name in time_columns:
+            cols.append(parse_time(text, time_columns[field.name]).alias(field.name))
+        elif field.dataType.simpleString() == "string":
+            cols.append(text.alias(field.name))
+        else:
+            cols.append(F.nullif(text, F.lit("")).try_cast(field.dataType).alias(field.name))
+    return parsed.select(*cols)
+
+
+# JSON paths of the log's fields in file order (the load-by-position rule).
+LOG_JSON_PATHS = [f"$.{name}" for name, _ in LOG_EVENT_FIELDS]
