@@ -46,7 +46,7 @@ REQUIRED = {
 }
 KEYS = {"songplays": "songplay_id", "users": "user_id", "songs": "song_id", "artists": "artist_id",
         "time": "start_time"}
-REFERENCES = [("songplays", "start_time", "time"), ("songplays", "user_id", "users"),
+FOREIGN_KEYS = [("songplays", "start_time", "time"), ("songplays", "user_id", "users"),
               ("songplays", "song_id", "songs"), ("songplays", "artist_id", "artists"), ("songs", "artist_id", "artists")]
 LIMITS = {
     "songplays": {"song_id": 30, "artist_id": 30, "location": 200, "user_agent": 200},
@@ -95,7 +95,7 @@ def key_report(batch: dict[str, DataFrame]) -> DataFrame:
         pk = quality.primary_key(batch[name], name, [key])
         parts.append(pk.select("table_name", F.lit(f"primary_key:{key}").alias("check_name"),
                                (F.col("duplicate_keys") + F.col("null_keys")).alias("observed"), "passed"))
-    for child, col, parent in REFERENCES:
+    for child, col, parent in FOREIGN_KEYS:
         fk = quality.foreign_key(batch[child], child, col, batch[parent], parent, KEYS[parent])
         parts.append(fk.select(F.lit(child).alias("table_name"), F.lit(f"foreign_key:{col}").alias("check_name"),
                                F.col("orphans").alias("observed"), "passed"))

@@ -13,15 +13,29 @@ def quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+# Databases this process created; a reset drops only these, never a namespace it did not make.
+_CREATED: set[str] = set()
+
+
 def reset_namespace(spark: SparkSession, database: str, location: str) -> None:
-    """Drop the database with its tables, create it again at ``location`` and make it current."""
-    spark.sql(f"DROP DATABASE IF EXISTS {quote(database)} CASCADE")
+    """Drop the database with its tables, create it again at ``location`` and make it current.
+
+    Only a database created by this library in this process is dropped; resetting any other existing
+    database is refused, so a reset never deletes data it did not write.
+    """
+    if spark.catalog.databaseExists(database):
+        if database not in _CREATED:
+            raise ValueError(f"refusing to drop database {database!r}: it was not created by this run")
+        spark.sql(f"DROP DATABASE {quote(database)} CASCADE")
     spark.sql(f"CREATE DATABASE {quote(database)} LOCATION '{location}'")
+    _CREATED.add(database)
     spark.catalog.setCurrentDatabase(database)
 
 
 def ensure_namespace(spark: SparkSession, database: str, location: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)} LOCATION '{location}'")
+    if not spark.catalog.databaseExists(database):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)} LOCATION '{location}'")
+        _CREATED.add(database)
 
 
 def create_table(spark: SparkSession, table: str, schema: StructType, partition_by: list[str] | None = None,
@@ -34,8 +48,14 @@ def create_table(spark: SparkSession, table: str, schema: StructType, partition_
 
 
 def reset_tables(spark: SparkSession, tables: dict[str, StructType]) -> None:
-    """Drop and recreate a set of empty typed tables; safe to repeat."""
+    """Drop and recreate a set of empty typed tables; safe to repeat.
+
+    Tables are dropped only inside databases this library created in this process.
+    """
     for table in tables:
+        database = table.split(".")[0] if "." in table else spark.catalog.currentDatabase()
+        if spark.catalog.tableExists(table) and database not in _CREATED:
+            raise ValueError(f"refusing to drop table {table!r}: its database was not created by this run")
         spark.sql(f"DROP TABLE IF EXISTS {quote(table)}")
     for table, schema in tables.items():
         create_table(spark, table, schema)

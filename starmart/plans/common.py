@@ -1,4 +1,4 @@
-"""Small shared pieces of SQL used by the reference queries (DuckDB dialect)."""
+"""Small shared pieces of the SQL statements that state query results (DuckDB dialect)."""
 
 # UTC calendar day and timestamp (milliseconds kept) of an epoch-millisecond column ``ts``.
 SQL_UTC_DATE = "(DATE '1970-01-01' + CAST(floor(ts / 86400000) AS INTEGER))"

@@ -71,12 +71,12 @@ def with_split(df: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
 
 def train(data: DataFrame) -> PipelineModel:
     cols = feature_columns(data)
-    pipeline = Pipeline(stages=[
+    stages = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="raw", handleInvalid="keep"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
-    return pipeline.fit(data.where(F.col("split") == "train"))
+    return stages.fit(data.where(F.col("split") == "train"))
 
 
 def upgrade_scores(log_events: DataFrame) -> tuple[DataFrame, PipelineModel]:

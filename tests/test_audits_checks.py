@@ -4,7 +4,7 @@ from starmart import queries
 from starmart.plans import audits, checks
 from starmart.schemas import LOG_EVENTS_TABLE
 from starmart.sources import staging
-from tests.oracle import assert_same_rows
+from tests.sql_compare import assert_same_rows
 
 NAMES = queries.CHECKED_TABLES
 CASES = [

@@ -2,7 +2,7 @@ import pytest
 
 from starmart import queries
 from starmart.plans import merges, serving, star
-from tests.oracle import assert_same_rows
+from tests.sql_compare import assert_same_rows
 
 DIM_USERS = star.DIM_USERS_DISTINCT_SQL
 CASES = [

@@ -39,3 +39,24 @@ def test_gate_raises_on_first_failure_in_order(spark):
 def test_characters_not_bytes(spark):
     df = spark.createDataFrame([("é" * 50,)], "name string")
     assert quality.max_lengths(df, "t", {"name": 50}).first().passed
+
+
+def test_resets_refuse_namespaces_they_did_not_create(spark, tmp_path):
+    from starmart.operators.tables import reset_namespace
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS someone_elses LOCATION '{tmp_path}/db'")
+    with pytest.raises(ValueError):
+        reset_namespace(spark, "someone_elses", str(tmp_path / "again"))
+    reset_namespace(spark, "made_here", str(tmp_path / "mine"))
+    reset_namespace(spark, "made_here", str(tmp_path / "mine2"))
+    spark.catalog.setCurrentDatabase("default")
+
+
+def test_file_writer_needs_a_fresh_folder(spark, tmp_path):
+    from starmart.sources.files import write_catalog_files
+
+    (tmp_path / "old.txt").write_text("keep me")
+    rows = spark.createDataFrame([("a/b.json", 1)], "file_path string, n long")
+    with pytest.raises(FileExistsError):
+        write_catalog_files(rows, str(tmp_path))
+    assert (tmp_path / "old.txt").read_text() == "keep me"

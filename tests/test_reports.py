@@ -2,7 +2,7 @@ import pytest
 
 from starmart import queries
 from starmart.plans import reports
-from tests.oracle import assert_same_rows
+from tests.sql_compare import assert_same_rows
 
 CASES = [
     (queries.top_songs_daily, reports.TOP_SONGS_DAILY_SQL),

@@ -1,7 +1,7 @@
 from starmart import queries
 from starmart.jobs import relational
 from starmart.schemas import CSV_LOG_COLUMNS
-from tests.oracle import assert_same_rows
+from tests.sql_compare import assert_same_rows
 
 CSV_SQL = "SELECT file_path, " + ", ".join(f"NULLIF({c}, '') AS {c}" for c in CSV_LOG_COLUMNS) + " FROM csv_log_rows"
 
