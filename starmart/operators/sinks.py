@@ -6,15 +6,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """Replace (or append to) a Parquet table at ``path``."""
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """Write a Parquet table at ``path`` (``mode`` as in Spark; replacing a published table is done by
+    :func:`starmart.operators.tables.publish_version`, which deletes nothing)."""
     df.write.mode(mode).parquet(path)
     return path
 
 
-def write_partitioned(df: DataFrame, path: str, columns: list[str], mode: str = "overwrite",
+def write_partitioned(df: DataFrame, path: str, columns: list[str], mode: str = "errorifexists",
                       min_task_bytes: str = "8KB") -> str:
-    """Write a directory-partitioned Parquet table, replacing earlier output.
+    """Write a directory-partitioned Parquet table.
 
     The ``rebalance`` hint clusters rows by the partition columns so each directory gets few files, and lets
     adaptive execution split a partition value that holds a large share of rows instead of sending it to
@@ -48,7 +49,7 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def write_csv_quoted(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def write_csv_quoted(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """CSV with a header, every field quoted, quotes doubled, and no trimming of blanks."""
     df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
     return path

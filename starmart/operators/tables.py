@@ -75,16 +75,31 @@ def load_table(spark: SparkSession, df: DataFrame, table: str, schema: StructTyp
     conform(df, spark.table(table).schema).write.insertInto(table, overwrite=replace)
 
 
-def publish_version(spark: SparkSession, df: DataFrame, table: str, root: str) -> str:
+def publish_version(spark: SparkSession, df: DataFrame, table: str, root: str,
+                    partition_by: list[str] | None = None) -> str:
     """Write ``df`` to a new folder below ``root`` and switch ``table`` to it.
 
-    Overwriting a Parquet folder while reading it fails and empties it, so merges that read a table and
-    write it back first write the new version next to the old one; readers move over in one catalog
-    update.  Earlier versions stay in place for readers still holding them.
+    Overwriting a Parquet folder while reading it fails and empties it, so merges and reloads write the
+    new version next to the old one and move readers over in one catalog update; nothing is deleted, and
+    earlier versions stay in place for readers still holding them.  ``partition_by`` lays the version out
+    in directories (see :func:`starmart.operators.sinks.write_partitioned`).
     """
+    from starmart.operators.sinks import write_partitioned
+
     path = f"{root.rstrip('/')}/{table.replace('.', '_')}/version={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    if spark.catalog.tableExists(table):
+    if partition_by:
+        write_partitioned(df, path, partition_by, mode="errorifexists")
+    else:
+        df.write.mode("errorifexists").parquet(path)
+    if partition_by:
+        # Partitions carry their own locations in the catalog, so a partitioned table is re-declared over
+        # the new version (dropping an external table removes only its catalog entry) and its
+        # partitions are registered from the folders.
+        if spark.catalog.tableExists(table):
+            spark.sql(f"DROP TABLE {quote(table)}")
+        spark.sql(f"CREATE TABLE {quote(table)} USING parquet LOCATION '{path}'")
+        spark.sql(f"ALTER TABLE {quote(table)} RECOVER PARTITIONS")
+    elif spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {quote(table)} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {quote(table)}")
     else:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.jobs import gated, lake, relational, warehouse
 from starmart.jobs import serving as serving_job
 from starmart.operators import quality as quality_ops
-from starmart.operators.sinks import write_colocated, write_jdbc, write_partitioned
+from starmart.operators.sinks import write_colocated, write_jdbc
 from starmart.operators.tables import ensure_namespace, load_table, publish_version
 from starmart.plans import approx, audits, checks, clusters, merges, model, reports, serving, star
 from starmart.session import checkpoint_dir, use_utc, work_dir
@@ -98,16 +98,18 @@ def plays_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Dimensions --------------------------------------------------------------------------------------
 
-def _read_back(spark: SparkSession, path: str, columns: list[str], schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).select(*columns)
+def _publish_partitioned(spark: SparkSession, df: DataFrame, name: str, columns: list[str],
+                         output_dir: str | None) -> DataFrame:
+    database, location = _database(spark, name)
+    ensure_namespace(spark, database, output_dir or location)
+    publish_version(spark, df, f"{database}.{name}", output_dir or location, columns)
+    return lake.read_table(spark, f"{database}.{name}", df)
 
 
 def dim_songs_lake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Songs with no deduplication, written partitioned by (year, artist_id); returns what was written."""
     songs = star.songs_raw(_inputs(spark, data_dir).song_catalog)
-    path = output_dir or work_dir(spark, "dim_songs_lake")
-    write_partitioned(songs, path, ["year", "artist_id"])
-    return _read_back(spark, path, songs.columns, songs.schema)
+    return _publish_partitioned(spark, songs, "songs", ["year", "artist_id"], output_dir)
 
 
 def dim_songs_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,9 +160,7 @@ def dim_time_relational(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_time_lake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Distinct play timestamps, weekday Sunday=1, written partitioned by (year, month)."""
     time = star.time_from_plays(_inputs(spark, data_dir).log_events, "sunday1")
-    path = output_dir or work_dir(spark, "dim_time_lake")
-    write_partitioned(time, path, ["year", "month"])
-    return _read_back(spark, path, time.columns, time.schema)
+    return _publish_partitioned(spark, time, "time", ["year", "month"], output_dir)
 
 
 def dim_time_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,16 +354,18 @@ def _database(spark: SparkSession, name: str) -> tuple[str, str]:
 def lake_star_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the five lake star tables as Parquet (replacing earlier output); returns the fact as written."""
     i = _inputs(spark, data_dir)
-    paths = lake.run(i.log_events, i.song_catalog, output_dir or work_dir(spark, "lake"))
-    return lake.read_fact(spark, paths["songplays"])
+    database, location = _database(spark, "lake")
+    tables = lake.run(i.log_events, i.song_catalog, output_dir or location, database)
+    return lake.read_fact(spark, tables["songplays"])
 
 
 def read_fact_partition(spark: SparkSession, data_dir: str, year: int = 2025, month: int = 12,
                         output_dir: str | None = None) -> DataFrame:
     """Load the lake star, then read back only the (year, month) partition of its fact."""
     i = _inputs(spark, data_dir)
-    paths = lake.run(i.log_events, i.song_catalog, output_dir or work_dir(spark, "lake"))
-    return lake.read_fact(spark, paths["songplays"], year, month).select(
+    database, location = _database(spark, "lake")
+    tables = lake.run(i.log_events, i.song_catalog, output_dir or location, database)
+    return lake.read_fact(spark, tables["songplays"], year, month).select(
         "start_time", "user_id", "level", "song_id", "artist_id", "session_id")
 
 

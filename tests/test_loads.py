@@ -63,3 +63,15 @@ def test_partition_read_prunes(spark, small_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "year" in plan
     assert all(r.start_time.year == 2026 and r.start_time.month == 1 for r in df.collect())
+
+
+def test_lake_rerun_replaces_what_readers_see(spark, small_dir, tmp_path):
+    from starmart.jobs import lake
+    from starmart.sources.inputs import Inputs
+
+    i = Inputs(spark, small_dir)
+    first = lake.run(i.log_events, i.song_catalog, str(tmp_path), "lake_rerun")
+    n = {name: spark.table(t).count() for name, t in first.items()}
+    lake.run(i.log_events, i.song_catalog, str(tmp_path), "lake_rerun")
+    assert {name: spark.table(t).count() for name, t in first.items()} == n
+    assert len(list((tmp_path / "lake_rerun_songplays").iterdir())) == 2  # both versions kept on disk
