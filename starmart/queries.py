@@ -361,11 +361,14 @@ def lake_star_load(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def read_fact_partition(spark: SparkSession, data_dir: str, year: int = 2025, month: int = 12,
                         output_dir: str | None = None) -> DataFrame:
-    """Load the lake star, then read back only the (year, month) partition of its fact."""
+    """Publish the lake fact partitioned by (year, month), then read back only one partition's files."""
     i = _inputs(spark, data_dir)
     database, location = _database(spark, "lake")
-    tables = lake.run(i.log_events, i.song_catalog, output_dir or location, database)
-    return lake.read_fact(spark, tables["songplays"], year, month).select(
+    ensure_namespace(spark, database, output_dir or location)
+    table = f"{database}.songplays"
+    publish_version(spark, star.fact_lake(i.log_events, i.song_catalog), table, output_dir or location,
+                    lake.PARTITIONS["songplays"])
+    return lake.read_fact(spark, table, year, month).select(
         "start_time", "user_id", "level", "song_id", "artist_id", "session_id")
 
 
