@@ -192,3 +192,11 @@ def test_keyed_lookup_reads_one_bucket(spark, small_dir):
     finally:
         spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
     assert "SelectedBucketsCount: 1 out of" in plan
+
+
+def test_numbering_of_copies_of_one_row(spark):
+    copies = spark.range(0, 4000).select(F.lit(1).alias("k"), F.lit("same").alias("v"))
+    numbered = number_rows(copies, ["k", "v"], "n", partitions=4)
+    assert sorted(r.n for r in numbered.select("n").collect()) == list(range(1, 4001))
+    # the copies were spread over all four range partitions, one written file each
+    assert len(numbered.inputFiles()) == 4
