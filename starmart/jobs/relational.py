@@ -15,10 +15,14 @@ from pyspark.sql.types import (
     DecimalType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
+from starmart.functions.casts import digits_to_int
 from starmart.functions.numbering import number_rows
+from starmart.functions.time import calendar_parts, epoch_ms_to_timestamp
 from starmart.operators import quality
-from starmart.operators.tables import create_table, publish_version, quote, reset_namespace
-from starmart.plans import star
+from starmart.operators.filters import plays
+from starmart.operators.joins import catalog_keys, first_match
+from starmart.operators.tables import create_table, ensure_namespace, publish_version, reset_namespace
+from starmart.plans import merges, star
 
 SONGPLAYS = StructType([StructField(n, t) for n, t in [
     ("songplay_id", LongType()), ("start_time", TimestampType()), ("user_id", IntegerType()),
@@ -153,20 +157,12 @@ def run(spark: SparkSession, events: DataFrame, catalog: DataFrame, database: st
     return spark.table(f"{database}.songplays")
 
 
-def table_name(database: str, name: str) -> str:
-    return quote(f"{database}.{name}")
-
 
 APPEND_FACT_COLUMNS = star.RELATIONAL_FACT_COLUMNS
 
 
 def append_rows(events: DataFrame, catalog: DataFrame, start_id) -> DataFrame:
     """One fact row per play (no rows dropped), catalog first match, serial ids from ``start_id``."""
-    from starmart.functions.casts import digits_to_int
-    from starmart.functions.time import epoch_ms_to_timestamp
-    from starmart.operators.filters import plays
-    from starmart.operators.joins import catalog_keys, first_match
-
     valid = catalog.where(F.col("title").isNotNull() & F.col("duration").isNotNull()
                           & (F.char_length("title") <= star.SONG_TITLE_MAX))
     keyed = catalog_keys(valid, rounded=False, columns={"song_id": F.col("song_id"), "artist_id": F.col("artist_id")})
@@ -186,10 +182,6 @@ def append_load(spark: SparkSession, events: DataFrame, catalog: DataFrame, stor
     kept, newest level by event time); artists are insert-ignore; time gains the new distinct timestamps.
     Each table is written to a new folder and the catalog switched to it.  Returns the new fact table.
     """
-    from starmart.functions.time import calendar_parts
-    from starmart.operators.tables import ensure_namespace
-    from starmart.plans import merges
-
     ensure_namespace(spark, database, location)
     top = stored["songplays"].agg(F.max("songplay_id")).first()[0]
     new_plays = append_rows(events, catalog, (top or 0) + 1)

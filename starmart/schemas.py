@@ -5,8 +5,8 @@ values of the wrong JSON type into NULL.
 """
 
 from pyspark.sql.types import (
-    BooleanType, DecimalType, DoubleType, FloatType, IntegerType, LongType, StringType, StructField,
-    StructType, TimestampType,
+    BooleanType, DecimalType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
+    TimestampType,
 )
 
 
@@ -86,5 +86,3 @@ STAGED_SONGS = _schema(
 
 CHECK_RESULT = _schema(("table_name", StringType()), ("check_name", StringType()), ("observed", LongType()),
                        ("passed", BooleanType()))
-
-__all__ = [name for name in dir() if name.isupper()] + ["FloatType", "IntegerType", "LongType", "StringType"]

@@ -200,3 +200,30 @@ def test_numbering_of_copies_of_one_row(spark):
     assert sorted(r.n for r in numbered.select("n").collect()) == list(range(1, 4001))
     # the copies were spread over all four range partitions, one written file each
     assert len(numbered.inputFiles()) == 4
+
+
+@pytest.mark.parametrize("partitions", ["1", "7"])
+def test_reports_do_not_depend_on_partitioning(spark, small_dir, partitions):
+    from starmart import queries
+
+    names = ("top_songs_daily", "session_summary", "user_level_history", "dim_users_current", "fact_relational")
+    baseline = {n: sorted(map(tuple, getattr(queries, n)(spark, small_dir).collect())) for n in names}
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        for n in names:
+            assert sorted(map(tuple, getattr(queries, n)(spark, small_dir).collect())) == baseline[n], n
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+
+
+def test_keyed_merges_give_one_table_for_one_or_two_batches(spark):
+    from starmart.operators.dedup import upsert_rows
+
+    stored = spark.createDataFrame([("a", 0, "s")], "k string, o int, v string")
+    b1 = spark.createDataFrame([("a", 1, "x"), ("b", 1, "y")], "k string, o int, v string")
+    b2 = spark.createDataFrame([("a", 2, "z"), ("c", 1, "w")], "k string, o int, v string")
+    both = b1.unionByName(b2)
+    for merge, order in ((insert_ignore, ["o"]), (upsert_rows, ["o"])):
+        once = sorted(map(tuple, merge(stored, both, ["k"], order).collect()))
+        twice = sorted(map(tuple, merge(merge(stored, b1, ["k"], order), b2, ["k"], order).collect()))
+        assert once == twice, merge.__name__
