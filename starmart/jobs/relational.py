@@ -125,9 +125,12 @@ def build_batch(events: DataFrame, catalog: DataFrame, start_id) -> tuple[dict[s
 
 def run(spark: SparkSession, events: DataFrame, catalog: DataFrame, database: str, location: str,
         reset_first: bool = True) -> DataFrame:
-    """Run the load into ``database`` and return the songplays table."""
+    """Run the load into ``database`` and return the songplays table (the session's current database is
+    left as it was)."""
     if reset_first:
+        previous = spark.catalog.currentDatabase()
         reset(spark, database, location)
+        spark.catalog.setCurrentDatabase(previous)
     stored = {name: spark.table(f"{database}.{name}") for name in TABLES}
     next_id = stored["songplays"].agg(F.coalesce(F.max("songplay_id") + 1, F.lit(1))).first()[0]
     built, rejected = build_batch(events, catalog, next_id)
