@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.casts import whole
+from starmart.session import checkpoint_dir
 
 MAX_ROUNDS = 100
 
@@ -26,6 +27,7 @@ def memberships(catalog: DataFrame) -> DataFrame:
 
 def duplicate_clusters(catalog: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """One row per distinct song_id: cluster_id (smallest song_id of its component) and cluster_size."""
+    checkpoint_dir(catalog.sparkSession)
     member = memberships(catalog).checkpoint()
     labels = catalog.select("song_id").distinct().withColumn("label", F.col("song_id")).checkpoint()
     for _ in range(max_rounds):

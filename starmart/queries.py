@@ -18,7 +18,7 @@ from starmart.operators import quality as quality_ops
 from starmart.operators.sinks import write_colocated, write_jdbc
 from starmart.operators.tables import ensure_namespace, load_table, publish_version
 from starmart.plans import approx, audits, checks, clusters, merges, model, reports, serving, star
-from starmart.session import checkpoint_dir, use_utc, work_dir
+from starmart.session import use_utc, work_dir
 from starmart.schemas import CSV_LOG_ROW, LOG_EVENT, SONG_RECORD
 from starmart.sources import files, views
 from starmart.sources.inputs import Inputs
@@ -526,7 +526,10 @@ def export_users_jdbc(spark: SparkSession, data_dir: str, url: str | None = None
     Without a URL an embedded in-memory Derby database inside the Spark JVM is used (local sessions only).
     """
     users = star.users_current(_inputs(spark, data_dir).log_events)
-    url = url or f"jdbc:derby:memory:starmart_{uuid.uuid4().hex[:8]};create=true"
+    if url is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("pass the JDBC URL of a database the executors can reach")
+        url = f"jdbc:derby:memory:starmart_{uuid.uuid4().hex[:8]};create=true"
     write_jdbc(users, url, table, mode="append", batch_size=1000)
     back = spark.read.format("jdbc").option("url", url).option("dbtable", table).load()
     return back.select(*[back[c.upper()].cast(users.schema[c].dataType).alias(c) if c.upper() in back.columns
@@ -581,7 +584,6 @@ def approx_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Song ids grouped into clusters of records that denote the same recording."""
-    checkpoint_dir(spark)
     return clusters.duplicate_clusters(_inputs(spark, data_dir).song_catalog)
 
 
