@@ -76,3 +76,34 @@ def local_path(path: str) -> str:
 def ensure_local_dir(path: str) -> str:
     os.makedirs(local_path(path), exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make ``starmart`` importable in the executors' Python workers (once per Spark application).
+
+    Steps that run Python on executors (``mapInPandas``, ``applyInPandasWithState``) import their helper
+    functions from this package.  The package is zipped into the shared work folder and registered with
+    ``addPyFile``, which is what ``--py-files`` does at submit time.
+    """
+    import zipfile
+
+    import starmart
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(starmart.__file__))
+    target = local_path(work_dir(spark, "library"))
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "starmart.zip")
+    with zipfile.ZipFile(archive, "w") as bundle:
+        for folder, _, names in os.walk(package):
+            for name in names:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    bundle.write(full, os.path.relpath(full, os.path.dirname(package)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
