@@ -22,7 +22,7 @@ def run(spark: SparkSession, events: DataFrame, catalog: DataFrame, database: st
     fact = star.fact_gated(staged_events, staged_songs)
     load_table(spark, fact, f"{database}.songplays", fact.schema, replace=replace)
     stored_fact = spark.table(f"{database}.songplays")
-    tables = checks.gated_dimensions(staged_events, staged_songs, stored_fact)
+    tables = checks.gated_dimensions(staged_events, staged_songs, fact)
     for name in ("users", "songs", "artists", "time"):
         load_table(spark, tables[name], f"{database}.{name}", tables[name].schema, replace=replace)
     stored = {name: spark.table(f"{database}.{name}") for name in checks.GATE_TABLES}

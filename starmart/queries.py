@@ -317,19 +317,22 @@ def _staging_database(spark: SparkSession, name: str) -> str:
 def stage_log_events(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Stage the JSON log by field name into a typed table (created if absent, appended)."""
     table = table or f"{_staging_database(spark, 'staging')}.staging_events"
-    return stage_table(spark, _inputs(spark, data_dir).log_events, table, "by_name")
+    stage_table(spark, _inputs(spark, data_dir).log_events, table, "by_name")
+    return spark.table(table)
 
 
 def stage_events_lowercase(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Stage the JSON log by position into lower-case columns (created if absent, appended)."""
     table = table or f"{_staging_database(spark, 'staging')}.staging_events_lower"
-    return stage_table(spark, _inputs(spark, data_dir).log_events, table, "by_position")
+    stage_table(spark, _inputs(spark, data_dir).log_events, table, "by_position")
+    return spark.table(table)
 
 
 def stage_song_catalog(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Stage the song catalog into a typed table (created if absent, appended)."""
     table = table or f"{_staging_database(spark, 'staging')}.staging_songs"
-    return stage_table(spark, _inputs(spark, data_dir).song_catalog, table, "songs")
+    stage_table(spark, _inputs(spark, data_dir).song_catalog, table, "songs")
+    return spark.table(table)
 
 
 def parse_csv_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,14 +68,15 @@ STAGERS = {
 def stage_table(spark: SparkSession, raw: DataFrame, table: str, rule: str) -> DataFrame:
     """Create the staging table if absent and append the whole input through one load rule.
 
-    A rerun appends the same rows again, as a bulk copy does.  Returns the table.
+    A rerun appends the same rows again, as a bulk copy does.  Returns this load's staged rows (not the
+    whole table, which also holds earlier loads), so that what a load builds from them is its own.
     """
     transform, schema = STAGERS[rule]
     create_table(spark, table, schema)
-    staged: DataFrame = transform(raw)
     conform_to: StructType = spark.table(table).schema
-    staged.select(*[F.col(f.name).cast(f.dataType) for f in conform_to.fields]).write.insertInto(table)
-    return spark.table(table)
+    staged = transform(raw).select(*[F.col(f.name).cast(f.dataType) for f in conform_to.fields])
+    staged.write.insertInto(table)
+    return staged
 
 
 STAGE_LOG_EVENTS_SQL = """

@@ -75,3 +75,29 @@ def test_lake_rerun_replaces_what_readers_see(spark, small_dir, tmp_path):
     lake.run(i.log_events, i.song_catalog, str(tmp_path), "lake_rerun")
     assert {name: spark.table(t).count() for name, t in first.items()} == n
     assert len(list((tmp_path / "lake_rerun_songplays").iterdir())) == 2  # both versions kept on disk
+
+
+def test_second_runs_follow_each_profile(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from starmart.jobs import gated, relational, warehouse
+    from starmart.sources.inputs import Inputs
+
+    i = Inputs(spark, small_dir)
+    # warehouse: everything appends again and play ids continue after the largest stored id
+    first = warehouse.run(spark, i.log_events, i.song_catalog, "wh_twice", str(tmp_path / "wh")).count()
+    fact = warehouse.run(spark, i.log_events, i.song_catalog, "wh_twice", str(tmp_path / "wh"))
+    assert fact.count() == 2 * first
+    assert fact.agg(F.count_distinct("songplay_id"), F.min("songplay_id"), F.max("songplay_id")).first() == \
+        (2 * first, 0, 2 * first - 1)
+    # relational: dimensions merge (no new rows), the fact doubles with continuing ids
+    rel = relational.run(spark, i.log_events, i.song_catalog, "rel_twice", str(tmp_path / "rel"))
+    n, dims = rel.count(), {t: spark.table(f"rel_twice.{t}").count() for t in ("users", "songs", "artists", "time")}
+    rel = relational.run(spark, i.log_events, i.song_catalog, "rel_twice", str(tmp_path / "rel"), reset_first=False)
+    assert rel.count() == 2 * n and rel.agg(F.max("songplay_id")).first()[0] == 2 * n
+    assert {t: spark.table(f"rel_twice.{t}").count() for t in dims} == dims
+    # gated: append by default, replace on request
+    g = gated.run(spark, i.log_events, i.song_catalog, "gate_twice", str(tmp_path / "g")).count()
+    assert gated.run(spark, i.log_events, i.song_catalog, "gate_twice", str(tmp_path / "g")).count() == 2 * g
+    assert spark.table("gate_twice.time").count() == 2 * g
+    assert gated.run(spark, i.log_events, i.song_catalog, "gate_twice", str(tmp_path / "g"), replace=True).count() == g
