@@ -37,3 +37,43 @@ def test_sql_over_views_binds_parameters(spark, small_dir):
     expected = duckdb.sql(f"SELECT count(*) FROM '{small_dir}/log_events.parquet' WHERE page = 'NextSong'").fetchall()[0][0]
     assert rows[0]["n"] == expected
     assert queries.sql_over_views(spark, small_dir).count() > 0
+
+
+def test_tree_scan_reads_pretty_printed_records(spark, tmp_path):
+    import json
+
+    from starmart.schemas import SONG_RECORD
+    from starmart.sources.files import scan_json_tree
+
+    # one made-up song record spread over several lines, one on a single line
+    record = {"num_songs": 1, "artist_id": "ARX", "artist_latitude": None, "artist_longitude": 1.5,
+              "artist_location": "", "artist_name": "Bänd", "song_id": "SOX", "title": 'Say "hi"',
+              "duration": 201.12345, "year": 0}
+    (tmp_path / "A" / "B").mkdir(parents=True)
+    (tmp_path / "A" / "B" / "TRX.json").write_text(json.dumps(record, indent=2))
+    (tmp_path / "A" / "TRY.json").write_text(json.dumps(dict(record, song_id="SOY")))
+    rows = {r.file_path: r for r in scan_json_tree(spark, str(tmp_path), SONG_RECORD).collect()}
+    assert set(rows) == {"A/B/TRX.json", "A/TRY.json"}
+    r = rows["A/B/TRX.json"]
+    assert (r.title, r.artist_name, r.artist_latitude, r.artist_location, r.duration) == \
+        ('Say "hi"', "Bänd", None, "", 201.12345)
+
+
+def test_csv_files_keep_quotes_commas_blanks_and_accents(spark, tmp_path):
+    from starmart.schemas import CSV_LOG_ROW, CSV_LOG_ROWS_TABLE
+    from starmart.sources.files import scan_csv_tree, write_log_csv_files
+
+    # made-up CSV log rows with awkward text
+    values = {c: None for c in CSV_LOG_ROW.fieldNames()}
+    odd = dict(values, artist=" ", song='He said "yes", twice', location="Ñuñoa, RM ", firstName="a\nb",
+               userId="7", ts="1.76714E+12")
+    plain = dict(values, artist="Band", song="", userId=None)
+    rows = [("event_data/2026-01-01-events-000-00.csv", *[odd[c] for c in CSV_LOG_ROW.fieldNames()]),
+            ("event_data/2026-01-01-events-000-00.csv", *[plain[c] for c in CSV_LOG_ROW.fieldNames()]),
+            ("event_data/2026-01-02-events-000-00.csv", *[odd[c] for c in CSV_LOG_ROW.fieldNames()])]
+    df = spark.createDataFrame(rows, CSV_LOG_ROWS_TABLE)
+    root = str(tmp_path / "csv")
+    assert write_log_csv_files(df, root) == 3
+    back = sorted(tuple(r) for r in scan_csv_tree(spark, root, CSV_LOG_ROW).collect())
+    expected = sorted(tuple(None if v == "" else v for v in r) for r in rows)
+    assert back == expected
