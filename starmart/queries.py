@@ -289,9 +289,13 @@ def check_max_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_max_lengths(i.log_events, i.song_catalog)
 
 
-def enforce_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays with NULL in each required fact column."""
-    return checks.enforce_not_null(_inputs(spark, data_dir).log_events)
+def enforce_not_null(spark: SparkSession, data_dir: str, enforce: bool = False) -> DataFrame:
+    """Plays with NULL in each required fact column; with ``enforce`` a failed check raises, so a load
+    guarded by it writes nothing."""
+    report = checks.enforce_not_null(_inputs(spark, data_dir).log_events)
+    if enforce:
+        quality_ops.raise_on_failure(report)
+    return report
 
 
 def quality_gate_suite(spark: SparkSession, data_dir: str, raise_on_failure: bool = False) -> DataFrame:

@@ -60,3 +60,14 @@ def test_file_writer_needs_a_fresh_folder(spark, tmp_path):
     with pytest.raises(FileExistsError):
         write_catalog_files(rows, str(tmp_path))
     assert (tmp_path / "old.txt").read_text() == "keep me"
+
+
+def test_not_null_gate_raises_when_enforced(spark, small_dir):
+    from starmart import queries
+
+    report = queries.enforce_not_null(spark, small_dir)
+    if all(r.passed for r in report.collect()):
+        queries.enforce_not_null(spark, small_dir, enforce=True)
+    else:
+        with pytest.raises(quality.QualityCheckFailed):
+            queries.enforce_not_null(spark, small_dir, enforce=True)
