@@ -298,8 +298,9 @@ def enforce_not_null(spark: SparkSession, data_dir: str, enforce: bool = False)
     return report
 
 
-def quality_gate_suite(spark: SparkSession, data_dir: str, raise_on_failure: bool = False) -> DataFrame:
-    """The ordered gate report over the staged star tables; optionally raise on the first failure."""
+def quality_gate_suite(spark: SparkSession, data_dir: str, raise_on_failure: bool = True) -> DataFrame:
+    """The ordered gate report over the staged star tables; the first failing check raises (naming the
+    check and table) unless ``raise_on_failure`` is off."""
     i = _inputs(spark, data_dir)
     events, songs = stage_events_by_position(i.log_events), stage_songs(i.song_catalog)
     fact = star.fact_gated(events, songs)
