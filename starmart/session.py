@@ -85,25 +85,34 @@ def ship_library(spark: SparkSession) -> None:
     """Make ``starmart`` importable in the executors' Python workers (once per Spark application).
 
     Steps that run Python on executors (``mapInPandas``, ``applyInPandasWithState``) import their helper
-    functions from this package.  The package is zipped into the shared work folder and registered with
-    ``addPyFile``, which is what ``--py-files`` does at submit time.
+    functions from this package.  The package is zipped into the shared work folder (any filesystem URI)
+    and registered with ``addPyFile``, which is what ``--py-files`` does at submit time.
     """
+    import io
     import zipfile
 
+    import pyarrow.fs as pafs
+
     import starmart
 
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     package = os.path.dirname(os.path.abspath(starmart.__file__))
-    target = local_path(work_dir(spark, "library"))
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "starmart.zip")
-    with zipfile.ZipFile(archive, "w") as bundle:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as bundle:
         for folder, _, names in os.walk(package):
-            for name in names:
+            for name in sorted(names):
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
                     bundle.write(full, os.path.relpath(full, os.path.dirname(package)))
-    spark.sparkContext.addPyFile(archive)
+    target = work_dir(spark, "library") + "/starmart.zip"
+    if "://" in target:
+        fs, path = pafs.FileSystem.from_uri(target)
+    else:
+        fs, path = pafs.LocalFileSystem(), local_path(target)
+    fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(path) as out:
+        out.write(buffer.getvalue())
+    spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
