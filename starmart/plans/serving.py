@@ -8,7 +8,7 @@ lookup reads one bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.dedup import last_per_key
@@ -44,23 +44,21 @@ WHERE artist IS NOT NULL AND artist <> '' AND NOT (""" + " AND ".join(
     f"coalesce({c} = '{c}', false)" for c in CSV_LOG_COLUMNS) + ")"
 
 
-def _typed(extract: DataFrame) -> tuple[DataFrame, Column]:
+def _cast_failed():
+    """True when a non-NULL number field of the extract does not parse as its target type."""
     failed = F.lit(False)
-    cols = []
-    for c in extract.columns:
-        if c in _CASTS:
-            cols.append(F.col(c).try_cast(_CASTS[c]).alias(c))
-            failed = failed | (F.col(c).isNotNull() & F.col(c).try_cast(_CASTS[c]).isNull())
-        else:
-            cols.append(F.col(c))
-    return extract.select(*cols, failed.alias("__failed")), failed
+    for c, dtype in _CASTS.items():
+        failed = failed | (F.col(c).isNotNull() & F.col(c).try_cast(dtype).isNull())
+    return failed
 
 
 def typed_extract(extract: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Numbers cast (ids to int, length to 32-bit float); rows whose casts fail are returned apart."""
-    typed, _ = _typed(extract)
-    failed_rows = extract.where(_typed(extract)[1]).withColumn("reason", F.lit("cast"))
-    return typed.where(~F.col("__failed")).drop("__failed"), failed_rows
+    tagged = extract.withColumn("__failed", _cast_failed())
+    typed = tagged.where(~F.col("__failed")).select(
+        *[F.col(c).try_cast(_CASTS[c]).alias(c) if c in _CASTS else F.col(c) for c in extract.columns])
+    failed_rows = tagged.where(F.col("__failed")).drop("__failed").withColumn("reason", F.lit("cast"))
+    return typed, failed_rows
 
 
 def keyed_table(extract: DataFrame, spec: dict) -> DataFrame:
