@@ -14,6 +14,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    # Broadcast a join side only when its size is measured at runtime (shuffle statistics), never from a
+    # planner estimate: the catalog and dimensions grow with the data.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Streaming state (seen lines, listener levels, session lists) lives in RocksDB, off the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
