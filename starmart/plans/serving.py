@@ -146,3 +146,14 @@ k AS (SELECT song FROM t WHERE song IS NOT NULL GROUP BY song ORDER BY count(*)
 SELECT t.sessionId, t.itemInSession, t.firstName, t.lastName FROM t JOIN k ON t.song = k.song
 ORDER BY t.sessionId, t.itemInSession
 """
+
+
+KEYED_REJECTIONS_SQL = """
+SELECT file_path, artist, firstName, gender, itemInSession, lastName, length, level, location, sessionId, song,
+       userId, 'cast' AS reason
+FROM csv_log_rows
+WHERE artist IS NOT NULL AND artist <> '' AND NOT (""" + " AND ".join(
+    f"coalesce({c} = '{c}', false)" for c in CSV_LOG_COLUMNS) + """)
+  AND (""" + " OR ".join(
+    f"({c} IS NOT NULL AND TRY_CAST({c} AS {'FLOAT' if t == 'float' else 'INTEGER'}) IS NULL)"
+    for c, t in _CASTS.items()) + ")"

@@ -101,3 +101,9 @@ def test_second_runs_follow_each_profile(spark, small_dir, tmp_path):
     assert gated.run(spark, i.log_events, i.song_catalog, "gate_twice", str(tmp_path / "g")).count() == 2 * g
     assert spark.table("gate_twice.time").count() == 2 * g
     assert gated.run(spark, i.log_events, i.song_catalog, "gate_twice", str(tmp_path / "g"), replace=True).count() == g
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_keyed_rejections_match_sql(spark, small_dir, odd_dir, which):
+    data_dir = small_dir if which == "small" else odd_dir
+    assert_same_rows(queries.keyed_rejects(spark, data_dir), data_dir, serving.KEYED_REJECTIONS_SQL)
