@@ -227,3 +227,20 @@ def test_keyed_merges_give_one_table_for_one_or_two_batches(spark):
         once = sorted(map(tuple, merge(stored, both, ["k"], order).collect()))
         twice = sorted(map(tuple, merge(merge(stored, b1, ["k"], order), b2, ["k"], order).collect()))
         assert once == twice, merge.__name__
+
+
+def test_two_stage_top_k_equals_brute_force(spark):
+    import random
+
+    rng = random.Random(7)
+    rows = [(f"g{rng.randrange(3)}", f"item{i}", rng.randrange(6)) for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, s string, n long")
+    got = sorted((r.g, r.s, r.rank) for r in top_k_with_ties(df, ["g"], "n", 5, ["s"], buckets=7).collect())
+    expected = []
+    for g in {r[0] for r in rows}:
+        members = [r for r in rows if r[0] == g]
+        for _, s, n in members:
+            rank = 1 + sum(1 for m in members if m[2] > n)
+            if rank <= 5:
+                expected.append((g, s, rank))
+    assert got == sorted(expected)
