@@ -2,9 +2,7 @@
 
 Two song ids are linked when records of each share title, artist name and whole-second duration.  The
 graph is never expanded into pairs: each natural key links its songs to the key's smallest song id (a
-star), and labels are propagated by alternating minimum aggregations over the (song, key) membership
-until no label changes.  Each round is two aggregations and a join; labels are checkpointed every round
-to cut the lineage.  The number of rounds grows with the diameter of a cluster, not with its size.
+star), and the components of these links are the clusters.
 """
 
 from __future__ import annotations
@@ -13,9 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.casts import whole
-from starmart.session import checkpoint_dir
-
-MAX_ROUNDS = 100
+from starmart.operators.components import connected_components
 
 
 def memberships(catalog: DataFrame) -> DataFrame:
@@ -25,22 +21,13 @@ def memberships(catalog: DataFrame) -> DataFrame:
         "song_id", F.struct("title", "artist_name", whole("duration").alias("duration")).alias("key")).distinct()
 
 
-def duplicate_clusters(catalog: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def duplicate_clusters(catalog: DataFrame) -> DataFrame:
     """One row per distinct song_id: cluster_id (smallest song_id of its component) and cluster_size."""
-    checkpoint_dir(catalog.sparkSession)
-    member = memberships(catalog).checkpoint()
-    labels = catalog.select("song_id").distinct().withColumn("label", F.col("song_id")).checkpoint()
-    for _ in range(max_rounds):
-        key_min = member.join(labels, "song_id").groupBy("key").agg(F.min("label").alias("key_label"))
-        proposed = member.join(key_min, "key").groupBy("song_id").agg(F.min("key_label").alias("proposed"))
-        updated = labels.join(proposed, "song_id", "left").select(
-            "song_id", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-            (F.coalesce("proposed", "label") < F.col("label")).alias("changed")).checkpoint()
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.drop("changed")
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"clusters did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select("song_id", F.col("label").alias("cluster_id"), "cluster_size")
+    member = memberships(catalog)
+    first = member.groupBy("key").agg(F.min("song_id").alias("first_id"))
+    links = member.join(first, "key").select("song_id", "first_id")
+    songs = catalog.select("song_id").distinct()
+    labels = songs.join(connected_components(links).withColumnRenamed("node", "song_id"), "song_id", "left").select(
+        "song_id", F.coalesce("component", "song_id").alias("cluster_id"))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("song_id", "cluster_id", "cluster_size")

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -71,6 +71,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/starmart-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once below the shared checkpoint folder and return the stored rows.
+
+    Cuts the lineage: steps that read the result more than once see the same rows, also after an executor
+    is lost, and nothing before the write runs again.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that a path can be used with Python file APIs."""
     if path.startswith("file://"):
