@@ -60,9 +60,9 @@ def segments(max_bits: int, count: int) -> list[tuple[int, int, int]]:
     """(first bit, width, radius) of each segment.
 
     The radii plus one add up to ``max_bits + 1``: a pair that is further apart than the radius in every
-    segment differs in more than ``max_bits`` bits.
+    segment differs in more than ``max_bits`` bits.  A radius of -1 needs no search.
     """
-    count = min(count, max_bits + 1)
+    count = max(2, min(count, max_bits + 1))
     edges = [64 * i // count for i in range(count + 1)]
     reach = [(max_bits + 1) // count + (i < (max_bits + 1) % count) - 1 for i in range(count)]
     return [(a, b - a, r) for a, b, r in zip(edges, edges[1:], reach, strict=False)]
