@@ -28,9 +28,13 @@ def _same(left: DataFrame, right: DataFrame, columns: list[str]):
 
 
 def _sorted_names(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Distinct values of ``columns`` with a ``name`` that increases in their sort order."""
-    ordered = rows.select(*columns).distinct().repartitionByRange(*columns).sortWithinPartitions(*columns)
-    return materialize(ordered.withColumn("name", F.monotonically_increasing_id()), "names")
+    """Distinct values of ``columns`` with a ``name`` that increases in their sort order.
+
+    They are sorted by hash first, so the values that Spark samples to find the ranges stay short.
+    """
+    ordered = rows.select(*columns).distinct().withColumn("mark", F.xxhash64(*columns)).repartitionByRange("mark").sortWithinPartitions(
+        "mark", *columns)
+    return materialize(ordered.withColumn("name", F.monotonically_increasing_id()).drop("mark"), "names")
 
 
 def _document_names(blocks: DataFrame, most_blocks: int) -> DataFrame:
@@ -55,22 +59,17 @@ def exact_groups(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     rows count each and share their fate; rows without doc_id give way to any row with one.  Only doc_id
     and text are read.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("raw"))
-    text = ascii_lower(F.col("raw"))
-    marked = materialize(rows.select("doc_id", text.alias("t")).select(
-        "doc_id", F.octet_length("t").alias("bytes"), F.xxhash64("t").alias("hash"),
-        F.sha2("t", 256).alias("text_sha256")), "texts")
-    repeated = marked.groupBy("bytes", "hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    suspects = materialize(marked.join(repeated, ["bytes", "hash"]).select(*_KEY).distinct(), "suspects")
-    longest = suspects.agg(F.max("bytes")).first()[0] or 0
-
-    whole = F.encode(text, "UTF-8")
-    cut = F.transform(F.sequence(F.lit(0), F.floor(F.greatest(F.col("bytes") - 1, F.lit(0)) / block_bytes).cast("int")),
-                      lambda i: F.substring(F.col("whole"), i * block_bytes + 1, F.lit(block_bytes)))
-    found = rows.join(suspects.withColumnRenamed("doc_id", "id"),
-                      F.col("doc_id").eqNullSafe(F.col("id")) & (F.octet_length("raw") == F.col("bytes")))
-    blocks = found.withColumn("whole", whole).where(F.xxhash64(F.decode("whole", "UTF-8")) == F.col("hash")).select(
-        *_KEY, F.posexplode(cut).alias("place", "block"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), ascii_lower(F.coalesce("text", F.lit(""))).alias("t")).select(
+        "doc_id", "t", F.octet_length("t").alias("bytes"), F.xxhash64("t").alias("hash"))
+    marked = materialize(texts.select(*_KEY, F.sha2("t", 256).alias("text_sha256")), "texts")
+    repeated = materialize(marked.groupBy("bytes", "hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeated")
+    longest = repeated.agg(F.max("bytes")).first()[0] or 0
+
+    last = F.floor(F.greatest(F.col("bytes") - 1, F.lit(0)) / block_bytes).cast("int")
+    cut = F.transform(F.sequence(F.lit(0), last), lambda i: F.substring(F.col("whole"), i * block_bytes + 1, F.lit(block_bytes)))
+    # The same join at every size, as the list of repeated texts grows with the table.
+    blocks = materialize(texts.join(repeated.hint("merge"), ["bytes", "hash"]).select(*_KEY, F.encode("t", "UTF-8").alias("whole")).select(
+        *_KEY, F.posexplode(cut).alias("place", "block")), "blocks")
     names = _document_names(blocks, -(-longest // block_bytes))
 
     named = marked.join(names, _same(marked, names, _KEY), "left").select(marked.doc_id, "text_sha256", "name")
