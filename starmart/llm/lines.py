@@ -6,7 +6,7 @@ words that come too late in the order to leave enough for an overlap are skipped
 filters); what is left is verified on the whole sets.  A line goes if any earlier line of the table matches.
 
 Equal sets are merged first.  Then each line is compared with the first line of each of its index entries,
-which settles most copies with one comparison per entry; only lines still unmatched meet all earlier ones.
+which settles most near copies with one comparison per entry; only lines still unmatched meet all earlier ones.
 """
 
 from __future__ import annotations
@@ -22,20 +22,28 @@ SIMILARITY = 0.8
 CLASSES = 1 << 16
 
 
+def _words(text: Column) -> Column:
+    """Words of a text in lower case; may hold empty strings.  Splitting at a plain space is much faster than by a class."""
+    other = F.lit(False)
+    for space in "\t\n\x0b\f\r":
+        other = other | F.contains(text, F.lit(space))
+    return F.when(other, F.split(F.lower(text), SPACE)).otherwise(F.split(F.lower(text), " "))
+
+
 def word_set(line: Column) -> Column:
-    """Codes of a line's distinct lower-cased words, sorted."""
-    words = F.array_remove(F.split(F.lower(line), SPACE), "")
-    return F.sort_array(F.array_distinct(F.transform(words, lambda w: F.hash(w))))
+    """Codes of a line's distinct words, sorted."""
+    return F.sort_array(F.array_distinct(F.transform(F.array_remove(_words(line), ""), lambda w: F.hash(w))))
 
 
 def _class(code: Column) -> Column:
     return code.bitwiseAND(F.lit(CLASSES - 1))
 
 
-def rarity(sets: DataFrame) -> np.ndarray:
-    """How many lines have a word of each class; a bounded table that ranks words from rare to common."""
+def rarity(lines: DataFrame) -> np.ndarray:
+    """How often words of each class occur; a bounded table that ranks words from rare to common."""
     counts = np.zeros(CLASSES, np.int64)
-    for row in sets.select(F.explode("words").alias("code")).groupBy(_class(F.col("code")).alias("class")).count().collect():
+    words = lines.select(F.explode(_words(F.col("content"))).alias("word"))
+    for row in words.groupBy(_class(F.hash("word")).alias("class")).count().collect():
         counts[row["class"]] = row["count"]
     return counts
 
@@ -44,54 +52,58 @@ def _at_least(share: float, count: Column) -> Column:
     return F.ceil(count * share - 1e-9)
 
 
-def removed_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Rows (doc_id, line) of the lines that match an earlier one, from rows (doc_id, line, words)."""
-    spot = F.struct("doc_id", "line")
-    keyed = lines.where("doc_id IS NOT NULL AND size(words) > 0").withColumns(
-        {"k1": F.xxhash64("words"), "k2": F.hash("words")})
-    firsts = keyed.groupBy("k1", "k2").agg(F.min(spot).alias("spot"))
-    firsts = materialize(firsts.select("k1", "k2", "spot.*"), "first-lines")
-    copies = keyed.select("k1", "k2", "doc_id", "line").join(
-        firsts.select("k1", "k2", F.struct("doc_id", "line").alias("first")), ["k1", "k2"]).where(spot > F.col("first"))
+def _fits(size: Column, place: Column, other: Column, other_place: Column, similarity: float) -> Column:
+    """Length and positional filter for two sets that share the word at these places."""
+    return (size >= _at_least(similarity, other)) & (other >= _at_least(similarity, size)) & (
+        F.least(size - place, other - other_place) >= _at_least(similarity / (1 + similarity), size + other))
 
+
+def removed_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Rows (doc_id, line) of the lines that match an earlier one, from rows (doc_id, line, content)."""
+    spot, size = F.struct("doc_id", "line"), F.size("words")
     ranks = F.lit(rarity(lines))
-    sets = keyed.join(firsts.select("doc_id", "line"), ["doc_id", "line"], "left_semi")
-    size = F.size("words")
     order = F.sort_array(F.transform("words", lambda w: F.shiftleft(F.get(ranks, _class(w)), 32) + w.cast("long") + (1 << 31)))
-    index = materialize(sets.select("doc_id", "line", size.alias("size"), F.posexplode(
-        F.slice(order, F.lit(1), size - _at_least(similarity, size).cast("int") + 1)).alias("place", "word")), "line-index")
-
-    entries = index.groupBy("word").agg(F.min(spot).alias("first"), F.max(spot).alias("last"), F.min_by(
-        F.struct("size", "place"), spot).alias("of")).where("first < last")
+    prefix = F.slice(order, F.lit(1), size - _at_least(similarity, size).cast("int") + 1)
+    sets = materialize(lines.select("doc_id", "line", word_set(F.col("content")).alias("words")).where(size > 0).select(
+        "doc_id", "line", F.xxhash64("words").alias("set"), size.alias("size"),
+        F.transform(prefix, lambda w: (w.bitwiseAND(F.lit((1 << 32) - 1)) - (1 << 31)).cast("int")).alias("prefix")), "line-sets")
+    firsts = materialize(sets.groupBy("set").agg(F.min(spot).alias("first")), "first-lines")
+    copies = sets.select("doc_id", "line", "set").join(firsts, "set").where(spot > F.col("first")).select("doc_id", "line")
+
+    index = sets.join(firsts, "set").where(spot == F.col("first")).select(
+        "doc_id", "line", "size", F.posexplode("prefix").alias("place", "word")).repartition("word")
+    entries = index.groupBy("word").agg(F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     shared = materialize(index.join(entries, "word"), "shared-words")
 
-    def fits(size: Column, place: Column, other: Column, other_place: Column) -> Column:
-        overlap = _at_least(similarity / (1 + similarity), size + other)
-        return (size >= _at_least(similarity, other)) & (other >= _at_least(similarity, size)) & (
-            F.least(size - place, other - other_place) >= overlap)
-
-    near_first = shared.where((spot > F.col("first")) & fits(
-        F.col("size"), F.col("place"), F.col("of.size"), F.col("of.place"))).select(
-        "doc_id", "line", F.col("first.doc_id").alias("old_doc"), F.col("first.line").alias("old_line"))
-    settled = materialize(_verified(near_first, sets, similarity), "matched-lines")
-
-    old = shared.select("word", F.struct("doc_id", "line").alias("old"), F.col("size").alias("old_size"), F.col("place").alias("old_place"))
-    left = shared.join(settled, ["doc_id", "line"], "left_anti").select("word", "doc_id", "line", "size", "place", "first")
-    rest = left.join(old, (left.word == old.word) & (F.col("old") > F.col("first")) & (F.struct("doc_id", "line") > F.col("old"))
-                     & fits(F.col("size"), F.col("place"), F.col("old_size"), F.col("old_place"))).select(
-        "doc_id", "line", F.col("old.doc_id").alias("old_doc"), F.col("old.line").alias("old_line"))
-    matched = settled.union(_verified(rest, sets, similarity))
+    words = materialize(lines.join(shared.select("doc_id", "line").distinct(), ["doc_id", "line"]).select(
+        "doc_id", "line", word_set(F.col("content")).alias("words")), "compared-lines")
+    old = shared.select("word", F.struct("doc_id", "line").alias("old"), F.col("size").alias("old_size"),
+                        F.col("place").alias("old_place"), F.col("doc_id").alias("old_doc"), "first_doc")
+
+    def earlier(new: DataFrame, old: DataFrame) -> DataFrame:
+        close = _fits(F.col("size"), F.col("place"), F.col("old_size"), F.col("old_place"), similarity)
+        return new.select("word", "doc_id", "line", "size", "place").join(old.drop("first_doc"), "word").where(
+            (F.struct("doc_id", "line") > F.col("old")) & close).select("doc_id", "line", "old").distinct()
+
+    settled = materialize(_verified(earlier(shared, old.where("old_doc = first_doc")), words, similarity), "matched-lines")
+    rest = earlier(shared.join(settled, ["doc_id", "line"], "left_anti"), old.where("old_doc > first_doc"))
     # A copy of a line goes with it or because of it.
-    return matched.union(copies.select("doc_id", "line")).distinct()
+    return settled.union(_verified(rest, words, similarity)).union(copies).distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The later lines (doc_id, line) of the pairs that are similar enough on their whole sets."""
-    new = sets.select("doc_id", "line", F.col("words").alias("new_words"))
-    old = sets.select(F.col("doc_id").alias("old_doc"), F.col("line").alias("old_line"), F.col("words").alias("old_words"))
-    common = F.size(F.array_intersect("new_words", "old_words"))
-    return pairs.distinct().join(new, ["doc_id", "line"]).join(old, ["old_doc", "old_line"]).where(
-        common >= _at_least(similarity, F.size("new_words") + F.size("old_words") - common)).select("doc_id", "line").distinct()
+    old = sets.select(F.struct("doc_id", "line").alias("old"), F.col("words").alias("old_words"))
+    common = F.size(F.array_intersect("words", "old_words"))
+    return pairs.join(sets, ["doc_id", "line"]).join(old, "old").where(
+        common >= _at_least(similarity, F.size("words") + F.size("old_words") - common)).select("doc_id", "line").distinct()
+
+
+def line_numbers(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Rows (doc_id, gone) with the numbers, from 0, of the lines that match an earlier one; none for other documents."""
+    lines = docs.where("doc_id IS NOT NULL").select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    return removed_lines(lines, similarity).groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("gone"))
 
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -101,11 +113,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     removes later ones.  Lines without words stay.  One row per input row with all columns; a NULL text
     stays NULL and has no lines.  Rows without doc_id stay whole; rows that share one lose the same lines.
     """
-    split = F.split(F.col("text"), "\n")
-    lines = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(split).alias("line", "content"))
-    sets = materialize(lines.select("doc_id", "line", word_set(F.col("content")).alias("words")), "lines")
-    gone = removed_lines(sets, similarity).groupBy("doc_id").agg(F.collect_set("line").alias("gone")).select(
-        F.col("doc_id").alias("gone_id"), "gone")
+    gone = line_numbers(docs, similarity).select(F.col("doc_id").alias("gone_id"), "gone")
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"))
     joined = rows.join(gone, F.col("row.doc_id") == F.col("gone_id"), "left")
     text = F.split(F.col("row.text"), "\n")

@@ -35,8 +35,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that nearly repeat an earlier line."""
-    return lines.remove_repeated_lines(_table(spark, data_dir, "documents")).select("doc_id", "n_lines", "n_removed", "text")
+    """Numbers of every document's lines that nearly repeat an earlier line."""
+    docs = _table(spark, data_dir, "documents")
+    rows = docs.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
+    return rows.join(lines.line_numbers(docs), "doc_id", "left").select(
+        "doc_id", "n_lines", F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"), F.coalesce("gone", F.array().cast("array<int>")).alias("removed_lines"))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
