@@ -6,8 +6,9 @@ What is merged depends on the symbols alone, so equal substrings get equal symbo
 ends.  A symbol's name is computed from its parts' names, so every Spark task gives the same name without
 exchanging dictionaries.
 
-Every window of ``window`` words picks the smallest symbol well inside it.  Consecutive windows that pick
-the same symbol form a stretch, and Spark groups stretches by symbol.  A symbol that one document alone has
+Every window of ``window`` words picks the symbol with the smallest name well inside it; with the words
+around it that makes a symbol of a higher level.  Consecutive windows that pick the same form a stretch, and
+Spark groups stretches by symbol.  A symbol that one document alone has
 proves its windows unique.  A stretch whose whole content an earlier document has is a repeat.  Where
 stretches share a symbol but differ further out, the windows themselves are named and compared.  Each stage
 keeps one copy of equal contents, so common passages cost little.
@@ -100,19 +101,22 @@ def stretches(tokens: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     high = np.searchsorted(start + length, at + window - margin, "right")
     contents = Contents(tokens)
     picked = contents.names(at, at + window)  # a window of long runs has no symbol inside and stands for itself
-    width = high - low
-    smallest, reach = name, 1
-    while len(smallest):
-        fits = (width >= reach) & (width < 2 * reach)
-        picked[fits] = np.minimum(smallest[low[fits]], smallest[high[fits] - reach])
-        if reach * 2 > len(name) or not (width >= 2 * reach).any():
-            break
-        smallest, reach = np.minimum(smallest[:-reach], smallest[reach:]), reach * 2
+    width, smallest, reach = high - low, np.arange(len(name)), 1
+    while (width >= reach).any():
+        fits = np.flatnonzero((width >= reach) & (width < 2 * reach))
+        best = start[_smaller(name, smallest[low[fits]], smallest[high[fits] - reach])]
+        picked[fits] = contents.names(best - margin, best + margin)
+        smallest, reach = _smaller(name, smallest[:-reach], smallest[reach:]), reach * 2
     first = np.flatnonzero(np.r_[True, picked[1:] != picked[:-1]])
     windows = np.diff(np.r_[first, count])
     return picked[first], contents.names(first, first + windows - 1 + window), first, windows
 
 
+def _smaller(name: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Of two symbols each the one with the smaller name, the left one if they are equal."""
+    return np.where(name[right] < name[left], right, left)
+
+
 def _signed(values: np.ndarray) -> list[int]:
     return values.view(np.int64).tolist()
 
