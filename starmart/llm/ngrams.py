@@ -5,7 +5,7 @@ and one share for every word.  How much each weighs depends on how often the wor
 weights are learned by expectation-maximisation on held-out counts: every training text is scored with its
 own counts deleted.
 
-Documents are packed into chunks of about a million words.  A chunk sends each of its distinct n-grams once,
+Documents are packed into chunks of about 260,000 words.  A chunk sends each of its distinct n-grams once,
 as one sorted block per range of hash values; Spark groups the blocks by range, sums the counts and sends
 the totals back to the chunk in the same order.  So a frequent n-gram costs one entry per chunk, tasks have
 the same size whatever the words' frequencies, and the gathered counts grow with the corpus.
@@ -26,7 +26,7 @@ from starmart.llm.batches import map_rows, utf8
 from starmart.llm.substrings import mix, token_names
 from starmart.session import materialize
 
-CHUNK_WORDS = 1 << 20
+CHUNK_WORDS = 1 << 18
 RANGE_ENTRIES = 1 << 21
 BEGIN, END = np.uint64(0x6265_67696E), np.uint64(0x656E64)
 KEY_BITS = 57  # 56 of the hash and one for the order; unequal n-grams share a key once in 10^16 pairs
