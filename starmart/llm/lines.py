@@ -19,7 +19,8 @@ from starmart.llm.text import SPACE
 from starmart.session import materialize
 
 SIMILARITY = 0.8
-CLASSES = 1 << 16
+CLASSES = 1 << 20
+UNIQUE, MOST_RANK = 1, 127
 
 
 def _words(text: Column) -> Column:
@@ -39,13 +40,25 @@ def _class(code: Column) -> Column:
     return code.bitwiseAND(F.lit(CLASSES - 1))
 
 
-def rarity(lines: DataFrame) -> np.ndarray:
-    """How often words of each class occur; a bounded table that ranks words from rare to common."""
-    counts = np.zeros(CLASSES, np.int64)
+def rarity(lines: DataFrame) -> Column:
+    """Rank of a word's class by how often its words occur, as a function of the code; a table of one byte per class.
+
+    ``UNIQUE`` means once in all lines.  The table's size is fixed, so it can go to every task.
+    """
     words = lines.select(F.explode(_words(F.col("content"))).alias("word"))
-    for row in words.groupBy(_class(F.hash("word")).alias("class")).count().collect():
-        counts[row["class"]] = row["count"]
-    return counts
+    counts = words.groupBy(_class(F.hash("word")).alias("class")).agg(F.count(F.lit(1)).alias("n"))
+    rank = F.when(F.col("n") < 64, F.col("n")).otherwise(F.least(F.lit(MOST_RANK), F.lit(40) + 4 * F.log2("n"))).cast("int")
+    packed = counts.select("class", rank.alias("rank")).groupBy((F.col("class") % 1024).alias("slice")).agg(
+        F.collect_list(F.struct("class", "rank")).alias("all")).select(
+        F.array_join(F.col("all.class").cast("array<string>"), " ").alias("classes"), F.array_join(F.col("all.rank").cast("array<string>"), " ").alias("ranks"))
+    table = np.full(CLASSES, UNIQUE, np.uint8)
+    for row in packed.toLocalIterator():
+        table[np.array(row["classes"].split(), np.int64)] = np.array(row["ranks"].split(), np.uint8)
+    return F.lit(table.tobytes())
+
+
+def _rank(table: Column, code: Column) -> Column:
+    return F.ascii(F.substring(table, _class(code) + 1, F.lit(1)).cast("string"))
 
 
 def _at_least(share: float, count: Column) -> Column:
@@ -62,16 +75,17 @@ def removed_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     """Rows (doc_id, line) of the lines that match an earlier one, from rows (doc_id, line, content)."""
     spot, size = F.struct("doc_id", "line"), F.size("words")
     ranks = F.lit(rarity(lines))
-    order = F.sort_array(F.transform("words", lambda w: F.shiftleft(F.get(ranks, _class(w)), 32) + w.cast("long") + (1 << 31)))
+    order = F.sort_array(F.transform("words", lambda w: F.shiftleft(_rank(ranks, w).cast("long"), 32) + w.cast("long") + (1 << 31)))
     prefix = F.slice(order, F.lit(1), size - _at_least(similarity, size).cast("int") + 1)
     sets = materialize(lines.select("doc_id", "line", word_set(F.col("content")).alias("words")).where(size > 0).select(
-        "doc_id", "line", F.xxhash64("words").alias("set"), size.alias("size"),
-        F.transform(prefix, lambda w: (w.bitwiseAND(F.lit((1 << 32) - 1)) - (1 << 31)).cast("int")).alias("prefix")), "line-sets")
+        "doc_id", "line", F.xxhash64("words").alias("set"), size.alias("size"), F.filter(
+            F.transform(prefix, lambda w, i: F.struct(i.alias("place"), w.alias("word"))),
+            lambda e: F.shiftright(e["word"], 32) > UNIQUE).alias("prefix")), "line-sets")  # no other line has a unique word
     firsts = materialize(sets.groupBy("set").agg(F.min(spot).alias("first")), "first-lines")
     copies = sets.select("doc_id", "line", "set").join(firsts, "set").where(spot > F.col("first")).select("doc_id", "line")
 
-    index = sets.join(firsts, "set").where(spot == F.col("first")).select(
-        "doc_id", "line", "size", F.posexplode("prefix").alias("place", "word")).repartition("word")
+    index = sets.join(firsts, "set").where((spot == F.col("first")) & (F.size("prefix") > 0)).select(
+        "doc_id", "line", "size", F.inline("prefix")).repartition("word")
     entries = index.groupBy("word").agg(F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     shared = materialize(index.join(entries, "word"), "shared-words")
 
