@@ -97,7 +97,10 @@ def publish_version(spark: SparkSession, df: DataFrame, table: str, root: str,
         # partitions are registered from the folders.
         if spark.catalog.tableExists(table):
             spark.sql(f"DROP TABLE {quote(table)}")
-        spark.sql(f"CREATE TABLE {quote(table)} USING parquet LOCATION '{path}'")
+        # Declared types, as Spark would read partition values such as '007' as numbers.
+        columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in df.schema.fields)
+        spark.sql(f"CREATE TABLE {quote(table)} ({columns}) USING parquet "
+                  f"PARTITIONED BY ({', '.join(map(quote, partition_by))}) LOCATION '{path}'")
         spark.sql(f"ALTER TABLE {quote(table)} RECOVER PARTITIONS")
     elif spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {quote(table)} SET LOCATION '{path}'")

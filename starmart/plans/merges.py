@@ -17,6 +17,7 @@ from starmart.operators.dedup import first_per_key, insert_ignore
 from starmart.operators.filters import has_user, plays
 
 USER_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level", "level_ts"]
+POSITION = "struct<ts:bigint,sessionId:bigint,itemInSession:bigint>"
 
 
 def user_batch(log_events: DataFrame) -> DataFrame:
@@ -26,29 +27,31 @@ def user_batch(log_events: DataFrame) -> DataFrame:
     agg = p.groupBy("user_id").agg(
         F.min_by(F.struct("ts", "firstName", "lastName", "gender"),
                  F.struct(*position, "firstName", "lastName", "gender")).alias("f"),
-        F.max_by(F.struct("ts", "level"), F.struct(*position, "level")).alias("l"))
+        F.max_by(F.struct("ts", "level"), F.struct(*position, "level")).alias("l"),
+        F.min(F.struct(*position)).alias("first_at"), F.max(F.struct(*position)).alias("level_at"))
     return agg.select("user_id", F.col("f.firstName").alias("first_name"), F.col("f.lastName").alias("last_name"),
                       F.col("f.gender").alias("gender"), F.col("l.level").alias("level"),
                       epoch_ms_to_timestamp(F.col("l.ts")).alias("level_ts"),
-                      epoch_ms_to_timestamp(F.col("f.ts")).alias("first_ts"))
+                      epoch_ms_to_timestamp(F.col("f.ts")).alias("first_ts"), "first_at", "level_at")
 
 
 def merge_users(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert listeners: first values kept, newest level by event time (a play wins a tie).
 
     ``first_ts`` (the time the kept names were seen) is carried when the stored table has it; stored rows
-    without it always keep their names.
+    without it always keep their names.  ``first_at`` and ``level_at`` carry the plays' whole positions, so
+    plays of one millisecond give the same row in whatever order their batches come.
     """
-    s = stored.select(*USER_COLUMNS, (F.col("first_ts") if "first_ts" in stored.columns
-                                      else F.lit(None).cast("timestamp")).alias("first_ts"), F.lit(0).alias("__src"))
-    b = batch.select(*USER_COLUMNS, "first_ts", F.lit(1).alias("__src"))
-    both = s.unionByName(b)
-    first_order = F.struct(F.col("first_ts"), F.col("__src"), "first_name", "last_name", "gender")
-    last_order = F.struct(F.col("level_ts"), F.col("__src"), "level")
+    names = ["first_name", "last_name", "gender", "first_ts", "first_at"]
+    kinds = {"first_ts": "timestamp", **dict.fromkeys(("first_at", "level_at"), POSITION)}
+    s = stored.select(*USER_COLUMNS, *[F.col(c) if c in stored.columns else F.lit(None).cast(t).alias(c) for c, t in kinds.items()])
+    both = s.unionByName(batch.select(*USER_COLUMNS, *kinds))
+    # A missing position sorts first: such a stored row keeps its names and yields its level to a play.
     merged = both.groupBy("user_id").agg(
-        F.min_by(F.struct("first_name", "last_name", "gender", "first_ts"), first_order).alias("f"),
-        F.max_by(F.struct("level", "level_ts"), last_order).alias("l"))
-    return merged.select("user_id", "f.first_name", "f.last_name", "f.gender", "l.level", "l.level_ts", "f.first_ts")
+        F.min_by(F.struct(*names), F.struct("first_ts", "first_at", "first_name", "last_name", "gender")).alias("f"),
+        F.max_by(F.struct("level", "level_ts", "level_at"), F.struct("level_ts", "level_at", "level")).alias("l"))
+    return merged.select("user_id", "f.first_name", "f.last_name", "f.gender", "l.level", "l.level_ts", "f.first_ts",
+                         "f.first_at", "l.level_at")
 
 
 MERGE_USERS_UPSERT_SQL = """

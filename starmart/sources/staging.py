@@ -117,6 +117,10 @@ def is_header_row(columns: list[str]):
     return cond
 
 
+#: Decimal numbers, with an exponent or not; a plain cast would also take NaN, Infinity and 12d.
+DECIMAL = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def parse_csv_log(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed events from the CSV log text, and the rejected rows with file_path and reason.
 
@@ -130,7 +134,7 @@ def parse_csv_log(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     for c in CSV_INTEGER_FIELDS:
         reason = reason.when(F.col(c).isNotNull() & F.col(c).try_cast("int").isNull(), F.lit(f"not_integer:{c}"))
     for c in CSV_NUMBER_FIELDS:
-        reason = reason.when(F.col(c).isNotNull() & F.col(c).try_cast("double").isNull(), F.lit(f"not_number:{c}"))
+        reason = reason.when(F.col(c).isNotNull() & ~F.col(c).rlike(DECIMAL), F.lit(f"not_number:{c}"))
     tagged = rows.withColumn("reason", reason)
     good = tagged.where(F.col("reason").isNull())
     typed = good.select(*[
@@ -149,7 +153,7 @@ def parse_csv_log_sql() -> str:
     from starmart.schemas import CSV_LOG_COLUMNS
 
     ok = " AND ".join([f"({c} IS NULL OR TRY_CAST({c} AS INTEGER) IS NOT NULL)" for c in CSV_INTEGER_FIELDS]
-                      + [f"({c} IS NULL OR TRY_CAST({c} AS DOUBLE) IS NOT NULL)" for c in CSV_NUMBER_FIELDS])
+                      + [f"({c} IS NULL OR regexp_full_match({c}, '{DECIMAL[1:-1]}'))" for c in CSV_NUMBER_FIELDS])
     cols = []
     for c in CSV_LOG_COLUMNS:
         if c in CSV_INTEGER_FIELDS:
