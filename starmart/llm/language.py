@@ -127,7 +127,10 @@ def train_language_model(docs: DataFrame, rows: int = TRAINING_ROWS) -> Language
     middle = F.greatest(F.lit(1), F.floor((F.length("text") - SAMPLE_CHARS) / 2).cast("int"))
     labelled = docs.where("text IS NOT NULL AND lang IS NOT NULL").select(
         F.xxhash64("doc_id", F.lit(3)).alias("pick"), F.substring(F.col("text"), middle, F.lit(SAMPLE_CHARS)).alias("sample"), "lang")
-    return fit([(r["sample"], r["lang"]) for r in labelled.orderBy("pick", "sample", "lang").limit(rows).collect()])
+    # Thin out first, so that what the tasks send to the driver does not grow with their number.
+    share = min(1.0, 1.5 * rows / max(1, labelled.count()))
+    picked = labelled.where(F.pmod("pick", F.lit(1 << 30)) <= int(share * (1 << 30)))
+    return fit([(r["sample"], r["lang"]) for r in picked.orderBy("pick", "sample", "lang").limit(rows).collect()])
 
 
 def held_out(docs_id: Column) -> Column:
