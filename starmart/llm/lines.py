@@ -89,8 +89,6 @@ def removed_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     entries = index.groupBy("word").agg(F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     shared = materialize(index.join(entries, "word"), "shared-words")
 
-    words = materialize(lines.join(shared.select("doc_id", "line").distinct(), ["doc_id", "line"]).select(
-        "doc_id", "line", word_set(F.col("content")).alias("words")), "compared-lines")
     old = shared.select("word", F.struct("doc_id", "line").alias("old"), F.col("size").alias("old_size"),
                         F.col("place").alias("old_place"), F.col("doc_id").alias("old_doc"), "first_doc")
 
@@ -99,14 +97,18 @@ def removed_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         return new.select("word", "doc_id", "line", "size", "place").join(old.drop("first_doc"), "word").where(
             (F.struct("doc_id", "line") > F.col("old")) & close).select("doc_id", "line", "old").distinct()
 
-    settled = materialize(_verified(earlier(shared, old.where("old_doc = first_doc")), words, similarity), "matched-lines")
+    settled = materialize(_verified(earlier(shared, old.where("old_doc = first_doc")), lines, similarity), "matched-lines")
     rest = earlier(shared.join(settled, ["doc_id", "line"], "left_anti"), old.where("old_doc > first_doc"))
     # A copy of a line goes with it or because of it.
-    return settled.union(_verified(rest, words, similarity)).union(copies).distinct()
+    return settled.union(_verified(rest, lines, similarity)).union(copies).distinct()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """The later lines (doc_id, line) of the pairs that are similar enough on their whole sets."""
+    pairs = materialize(pairs, "line-pairs")
+    needed = pairs.select("doc_id", "line").union(pairs.select("old.*")).distinct()
+    sets = materialize(lines.join(needed, ["doc_id", "line"]).select(
+        "doc_id", "line", word_set(F.col("content")).alias("words")), "compared-lines")
     old = sets.select(F.struct("doc_id", "line").alias("old"), F.col("words").alias("old_words"))
     common = F.size(F.array_intersect("words", "old_words"))
     return pairs.join(sets, ["doc_id", "line"]).join(old, "old").where(
