@@ -1,114 +1,221 @@
 """Remove near-duplicate lines by an exact set-similarity join.
 
-A line is its set of distinct lower-cased words.  Two sets of similarity 0.8 or more must share one of their
-few rarest words, so only these enter the index (prefix filter); sizes that are too far apart and shared
-words that come too late in the order to leave enough for an overlap are skipped (length and positional
-filters); what is left is verified on the whole sets.  A line goes if any earlier line of the table matches.
+A line is its set of distinct words, in lower case (A-Z).  Two sets of similarity 0.8 or more must share one
+of their few rarest words, so only these enter the index (prefix filter); sizes that are too far apart and
+shared words that come too late in the order to leave enough for an overlap are skipped (length and
+positional filters), and so are pairs whose 64-bit sketches differ in more bits than the sets may differ in
+words.  What is left is verified on the whole sets.  A line goes if any earlier line of the table matches.
 
-Equal sets are merged first.  Then each line is compared with the first line of each of its index entries,
-which settles most near copies with one comparison per entry; only lines still unmatched meet all earlier ones.
+Equal sets are merged first.  Then each line is compared with the first line that shares one of its three rarest
+words, which settles most near copies with three comparisons; only lines still unmatched meet all earlier ones.
+
+Texts become sets in numpy, a few megabytes at a time; the joins are DataFrame operations.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.text import SPACE
-from starmart.session import materialize
+from starmart.llm.batches import utf8
+from starmart.session import materialize, ship_library
 
 SIMILARITY = 0.8
-CLASSES = 1 << 20
+CLASSES, SLICE = 1 << 20, 1 << 14
 UNIQUE, MOST_RANK = 1, 127
+BLOCK_BYTES = 1 << 22
+LEAD = 3  # rarest words by which a line finds the first line to compare with
+_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _mixed(codes: np.ndarray) -> np.ndarray:
+    codes = (codes ^ codes >> np.uint64(32)) * _MIX
+    return codes ^ codes >> np.uint64(29)
+
+
+def word_codes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Start and 64-bit code of every word of a text, in order."""
+    data = np.frombuffer(text.lower() + b" " * 8, np.uint8)
+    edges = np.flatnonzero(np.diff(_SPACE[data], prepend=True))
+    starts, left = edges[::2], edges[1::2] - edges[::2]
+    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))  # the eight bytes from each position on
+    codes, open_words, at = left.astype(np.uint64), np.arange(len(starts)), starts
+    while len(open_words):
+        codes[open_words] = _mixed(codes[open_words] * _MIX + (eight[at] & _FIRST_BYTES[np.minimum(left, 8)]))
+        more = left > 8
+        open_words, at, left = open_words[more], at[more] + 8, left[more] - 8
+    return starts, codes
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list, bytes]]:
+    """Lines as (doc_ids, line numbers, text with one line feed after each), in blocks of a few megabytes."""
+    ids, numbers, held, size = [], [], [], 0
+    for batch in batches:
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for number, line in enumerate(text.as_py().split(b"\n")):
+                ids.append(doc_id)
+                numbers.append(number)
+                held.append(line)
+                size += len(line) + 1
+                if size >= BLOCK_BYTES:
+                    yield ids, numbers, b"\n".join(held) + b"\n"
+                    ids, numbers, held, size = [], [], [], 0
+    if ids:
+        yield ids, numbers, b"\n".join(held) + b"\n"
+
+
+def _sorted_sets(text: bytes, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Line, code and rank of the distinct words of every line, the rarest word of a line first."""
+    starts, codes = word_codes(text)
+    line = np.searchsorted(np.flatnonzero(np.frombuffer(text, np.uint8) == 10), starts)
+    rank = ranks[codes & np.uint64(CLASSES - 1)]
+    order = np.lexsort((rank.astype(np.uint64) << np.uint64(56) | codes >> np.uint64(8), line))
+    line, codes, rank = line[order], codes[order], rank[order]
+    new = np.r_[True, (line[1:] != line[:-1]) | (codes[1:] != codes[:-1])][:len(line)]
+    return line[new], codes[new], rank[new]
+
+
+def _map(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    ship_library(df.sparkSession)
+    return df.mapInArrow(run, schema)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(CLASSES, np.int64)
+    for _, _, text in _blocks(batches):
+        counts += np.bincount((word_codes(text)[1] & np.uint64(CLASSES - 1)).astype(np.int64), minlength=CLASSES)
+    slices = counts.reshape(-1, SLICE)
+    used = [i for i in range(len(slices)) if slices[i].any()]
+    yield pa.RecordBatch.from_pydict({"slice": pa.array(used, pa.int32()), "counts": pa.array([slices[i].tobytes() for i in used], pa.binary())})
+
+
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for i, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            sums[i] = sums.get(i, 0) + np.frombuffer(counts.as_py(), np.int64)
+    ranks = [np.where(n < 64, n, np.minimum(MOST_RANK, 40 + 4 * np.log2(np.maximum(n, 1)))).astype(np.uint8).tobytes() for n in sums.values()]
+    yield pa.RecordBatch.from_pydict({"slice": pa.array(list(sums), pa.int32()), "ranks": pa.array(ranks, pa.binary())})
+
+
+def rarity(texts: DataFrame) -> np.ndarray:
+    """Rank of each word class by how often its words occur in all texts; one byte for each of 2^20 classes.
+
+    ``UNIQUE`` means once.  The table's size is fixed, so it can go to every task.
+    """
+    counts = _map(texts, _count_words, "slice int, counts binary").repartition("slice")
+    table = np.full(CLASSES, UNIQUE, np.uint8)
+    for row in _map(counts, _add_counts, "slice int, ranks binary").collect():
+        table[row["slice"] * SLICE:][:SLICE] = np.frombuffer(row["ranks"], np.uint8)
+    return table
 
 
-def _words(text: Column) -> Column:
-    """Words of a text in lower case; may hold empty strings.  Splitting at a plain space is much faster than by a class."""
-    other = F.lit(False)
-    for space in "\t\n\x0b\f\r":
-        other = other | F.contains(text, F.lit(space))
-    return F.when(other, F.split(F.lower(text), SPACE)).otherwise(F.split(F.lower(text), " "))
-
-
-def word_set(line: Column) -> Column:
-    """Codes of a line's distinct words, sorted."""
-    return F.sort_array(F.array_distinct(F.transform(F.array_remove(_words(line), ""), lambda w: F.hash(w))))
-
-
-def _class(code: Column) -> Column:
-    return code.bitwiseAND(F.lit(CLASSES - 1))
-
+def _lists(values: np.ndarray, line: np.ndarray, lines: int) -> pa.ListArray:
+    ends = np.cumsum(np.bincount(line, minlength=lines))
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.array(values))
 
-def rarity(lines: DataFrame) -> Column:
-    """Rank of a word's class by how often its words occur, as a function of the code; a table of one byte per class.
 
-    ``UNIQUE`` means once in all lines.  The table's size is fixed, so it can go to every task.
-    """
-    words = lines.select(F.explode(_words(F.col("content"))).alias("word"))
-    counts = words.groupBy(_class(F.hash("word")).alias("class")).agg(F.count(F.lit(1)).alias("n"))
-    rank = F.when(F.col("n") < 64, F.col("n")).otherwise(F.least(F.lit(MOST_RANK), F.lit(40) + 4 * F.log2("n"))).cast("int")
-    packed = counts.select("class", rank.alias("rank")).groupBy((F.col("class") % 1024).alias("slice")).agg(
-        F.collect_list(F.struct("class", "rank")).alias("all")).select(
-        F.array_join(F.col("all.class").cast("array<string>"), " ").alias("classes"), F.array_join(F.col("all.rank").cast("array<string>"), " ").alias("ranks"))
-    table = np.full(CLASSES, UNIQUE, np.uint8)
-    for row in packed.toLocalIterator():
-        table[np.array(row["classes"].split(), np.int64)] = np.array(row["ranks"].split(), np.uint8)
-    return F.lit(table.tobytes())
+def line_sets(texts: DataFrame, ranks: np.ndarray, similarity: float) -> DataFrame:
+    """One row per line with words: its set's code, size and sketch, and the rare words that enter the index."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, numbers, text in _blocks(batches):
+            line, codes, rank = _sorted_sets(text, ranks)
+            if not len(line):
+                continue
+            used, begin, size = np.unique(line, return_index=True, return_counts=True)
+            own = np.repeat(np.arange(len(used)), size)
+            place = np.arange(len(line)) - begin[own]
+            prefix = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
+            keep = (place < prefix[own]) & (rank > UNIQUE)  # no other line has a unique word
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": pa.array(np.array(ids, np.int64)[used]), "line": pa.array(np.array(numbers, np.int32)[used]),
+                "set": pa.array(np.add.reduceat(_mixed(codes), begin).view(np.int64)), "size": pa.array(size.astype(np.int32)),
+                "sketch": pa.array(np.bitwise_xor.reduceat(np.uint64(1) << (codes >> np.uint64(58)), begin).view(np.int64)),
+                "words": _lists((codes[keep] >> np.uint64(20)).astype(np.uint32).view(np.int32), own[keep], len(used)),
+                "places": _lists(place[keep].astype(np.int32), own[keep], len(used))})
 
-def _rank(table: Column, code: Column) -> Column:
-    return F.ascii(F.substring(table, _class(code) + 1, F.lit(1)).cast("string"))
+    return _map(texts, run, "doc_id long, line int, set long, size int, sketch long, words array<int>, places array<int>")
 
 
 def _at_least(share: float, count: Column) -> Column:
     return F.ceil(count * share - 1e-9)
 
 
-def _fits(size: Column, place: Column, other: Column, other_place: Column, similarity: float) -> Column:
-    """Length and positional filter for two sets that share the word at these places."""
-    return (size >= _at_least(similarity, other)) & (other >= _at_least(similarity, size)) & (
-        F.least(size - place, other - other_place) >= _at_least(similarity / (1 + similarity), size + other))
-
-
-def removed_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Rows (doc_id, line) of the lines that match an earlier one, from rows (doc_id, line, content)."""
-    spot, size = F.struct("doc_id", "line"), F.size("words")
-    ranks = F.lit(rarity(lines))
-    order = F.sort_array(F.transform("words", lambda w: F.shiftleft(_rank(ranks, w).cast("long"), 32) + w.cast("long") + (1 << 31)))
-    prefix = F.slice(order, F.lit(1), size - _at_least(similarity, size).cast("int") + 1)
-    sets = materialize(lines.select("doc_id", "line", word_set(F.col("content")).alias("words")).where(size > 0).select(
-        "doc_id", "line", F.xxhash64("words").alias("set"), size.alias("size"), F.filter(
-            F.transform(prefix, lambda w, i: F.struct(i.alias("place"), w.alias("word"))),
-            lambda e: F.shiftright(e["word"], 32) > UNIQUE).alias("prefix")), "line-sets")  # no other line has a unique word
-    firsts = materialize(sets.groupBy("set").agg(F.min(spot).alias("first")), "first-lines")
-    copies = sets.select("doc_id", "line", "set").join(firsts, "set").where(spot > F.col("first")).select("doc_id", "line")
-
-    index = sets.join(firsts, "set").where((spot == F.col("first")) & (F.size("prefix") > 0)).select(
-        "doc_id", "line", "size", F.inline("prefix")).repartition("word")
-    entries = index.groupBy("word").agg(F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    shared = materialize(index.join(entries, "word"), "shared-words")
-
-    old = shared.select("word", F.struct("doc_id", "line").alias("old"), F.col("size").alias("old_size"),
-                        F.col("place").alias("old_place"), F.col("doc_id").alias("old_doc"), "first_doc")
-
-    def earlier(new: DataFrame, old: DataFrame) -> DataFrame:
-        close = _fits(F.col("size"), F.col("place"), F.col("old_size"), F.col("old_place"), similarity)
-        return new.select("word", "doc_id", "line", "size", "place").join(old.drop("first_doc"), "word").where(
-            (F.struct("doc_id", "line") > F.col("old")) & close).select("doc_id", "line", "old").distinct()
-
-    settled = materialize(_verified(earlier(shared, old.where("old_doc = first_doc")), lines, similarity), "matched-lines")
-    rest = earlier(shared.join(settled, ["doc_id", "line"], "left_anti"), old.where("old_doc > first_doc"))
+def _fits(new: Callable[[str], Column], old: Callable[[str], Column], similarity: float) -> Column:
+    """Whether two index entries can belong to similar sets, the old one earlier: length, positional and sketch filter."""
+    size, old_size = new("size"), old("size")
+    both = size + old_size
+    common = _at_least(similarity / (1 + similarity), both)
+    return (F.struct(new("doc_id"), new("line")) > F.struct(old("doc_id"), old("line"))) & (
+        size >= _at_least(similarity, old_size)) & (old_size >= _at_least(similarity, size)) & (
+        F.least(size - new("place"), old_size - old("place")) >= common) & (
+        F.bit_count(new("sketch").bitwiseXOR(old("sketch"))) <= both - 2 * common)
+
+
+def _index(lines: DataFrame, entries: int | None = None) -> DataFrame:
+    """One row per line and rare word, or for the rarest few words only."""
+    words, places = (F.slice(c, 1, entries) if entries else F.col(c) for c in ("words", "places"))
+    kept = [c for c in lines.columns if c not in ("words", "places")]
+    return lines.select(*kept, F.inline(F.arrays_zip(words.alias("word"), places.alias("place"))).alias("word", "place"))
+
+
+def removed_lines(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Rows (doc_id, line) of the lines that match an earlier one, from rows (doc_id, text as bytes)."""
+    sets = materialize(line_sets(texts, rarity(texts), similarity), "line-sets")
+    row = F.struct("doc_id", "line", "size", "sketch", "words", "places")
+    firsts = materialize(sets.groupBy("set").agg(F.min(row).alias("first"), F.count(F.lit(1)).alias("n")).select(
+        "set", "first.*", "n"), "distinct-lines")
+    repeated = firsts.where("n > 1").select("set", F.struct("doc_id", "line").alias("first"))
+    copies = sets.select("doc_id", "line", "set").join(repeated, "set").where(
+        F.struct("doc_id", "line") > F.col("first")).select("doc_id", "line")
+    firsts = firsts.drop("set", "n")
+
+    def matches(pairs: DataFrame) -> DataFrame:
+        return materialize(_verified(materialize(pairs.distinct(), "line-pairs"), texts, similarity), "matched-lines")
+
+    lead = _index(firsts, LEAD)
+    heads = lead.groupBy("word").agg(F.min(F.struct("doc_id", "line", "size", "sketch", "place")).alias("old"))
+    settled = matches(lead.join(heads, "word").where(_fits(F.col, lambda c: F.col("old")[c], similarity)).select(
+        "doc_id", "line", F.struct("old.doc_id", "old.line").alias("old")))
+
+    # Lines still open meet all earlier ones.  Both sides of the join read the same columns, so that Spark
+    # shuffles the index once: ``reach`` is the last document a line is compared with, none for settled lines.
+    reach = F.when(F.col("settled").isNull(), F.col("doc_id")).otherwise(F.lit(-(1 << 63)))
+    index = materialize(_index(firsts.join(settled.withColumn("settled", F.lit(True)), ["doc_id", "line"], "left").select(
+        *firsts.columns, reach.alias("reach"))), "line-index")
+    new, old = index.alias("new"), index.alias("old")
+    side = lambda name: lambda c: F.col(f"{name}.{c}")
+    rest = matches(new.join(old, F.col("new.word") == F.col("old.word")).where(
+        (F.greatest("old.doc_id", "old.reach") <= F.col("new.reach")) & _fits(side("new"), side("old"), similarity)).select(
+        "new.doc_id", "new.line", F.struct("old.doc_id", "old.line").alias("old")))
     # A copy of a line goes with it or because of it.
-    return settled.union(_verified(rest, lines, similarity)).union(copies).distinct()
+    return settled.union(rest).union(copies).distinct()
+
+
+def _chosen_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for doc_id, text, chosen in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
+            lines = text.as_py().split(b"\n")
+            chosen = [i for i in chosen if i < len(lines)]  # rows that share a doc_id may have fewer lines
+            for at in range(0, len(chosen), 1000):
+                part = chosen[at:at + 1000]
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": pa.array([doc_id] * len(part), pa.int64()), "line": pa.array(part, pa.int32()),
+                    "words": pa.array([np.unique(word_codes(lines[i])[1]).view(np.int64) for i in part], pa.list_(pa.int64()))})
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The later lines (doc_id, line) of the pairs that are similar enough on their whole sets."""
-    pairs = materialize(pairs, "line-pairs")
-    needed = pairs.select("doc_id", "line").union(pairs.select("old.*")).distinct()
-    sets = materialize(lines.join(needed, ["doc_id", "line"]).select(
-        "doc_id", "line", word_set(F.col("content")).alias("words")), "compared-lines")
+    needed = materialize(pairs.select("doc_id", "line").union(pairs.select("old.*")).groupBy("doc_id").agg(
+        F.collect_set("line").alias("lines")), "compared-documents")
+    sets = materialize(_map(texts.join(needed, "doc_id"), _chosen_sets, "doc_id long, line int, words array<long>"), "compared-lines")
     old = sets.select(F.struct("doc_id", "line").alias("old"), F.col("words").alias("old_words"))
     common = F.size(F.array_intersect("words", "old_words"))
     return pairs.join(sets, ["doc_id", "line"]).join(old, "old").where(
@@ -117,9 +224,8 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFram
 
 def line_numbers(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Rows (doc_id, gone) with the numbers, from 0, of the lines that match an earlier one; none for other documents."""
-    lines = docs.where("doc_id IS NOT NULL").select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    return removed_lines(lines, similarity).groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("gone"))
+    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"))
+    return removed_lines(texts, similarity).groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("gone"))
 
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
