@@ -185,11 +185,12 @@ def removed_lines(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     settled = matches(lead.join(heads, "word").where(_fits(F.col, lambda c: F.col("old")[c], similarity)).select(
         "doc_id", "line", F.struct("old.doc_id", "old.line").alias("old")))
 
-    # Lines still open meet all earlier ones.  Both sides of the join read the same columns, so that Spark
-    # shuffles the index once: ``reach`` is the last document a line is compared with, none for settled lines.
+    # Lines still open meet all earlier ones.  Both sides of the join have the same columns and filters, so that
+    # Spark shuffles the index once: ``reach`` is the last document a line is compared with, none for settled lines.
     reach = F.when(F.col("settled").isNull(), F.col("doc_id")).otherwise(F.lit(-(1 << 63)))
     index = materialize(_index(firsts.join(settled.withColumn("settled", F.lit(True)), ["doc_id", "line"], "left").select(
         *firsts.columns, reach.alias("reach"))), "line-index")
+    index = index.where(" AND ".join(f"{c} IS NOT NULL" for c in index.columns))
     new, old = index.alias("new"), index.alias("old")
     side = lambda name: lambda c: F.col(f"{name}.{c}")
     rest = matches(new.join(old, F.col("new.word") == F.col("old.word")).where(
