@@ -6,8 +6,9 @@ shared words that come too late in the order to leave enough for an overlap are
 positional filters), and so are pairs whose 64-bit sketches differ in more bits than the sets may differ in
 words.  What is left is verified on the whole sets.  A line goes if any earlier line of the table matches.
 
-Equal sets are merged first.  Then each line is compared with the first line that shares one of its three rarest
-words, which settles most near copies with three comparisons; only lines still unmatched meet all earlier ones.
+Equal sets are merged first.  Then each line is compared with the first line that shares one of its four keys, each
+a pair of words that similar sets mostly agree on (min-hashing).  That settles nearly all lines of a large group of
+near copies with four comparisons; only lines still unmatched meet all earlier ones.
 
 Texts become sets in numpy, a few megabytes at a time; the joins are DataFrame operations.
 """
@@ -28,7 +29,8 @@ SIMILARITY = 0.8
 CLASSES, SLICE = 1 << 20, 1 << 14
 UNIQUE, MOST_RANK = 1, 127
 BLOCK_BYTES = 1 << 22
-LEAD = 3  # rarest words by which a line finds the first line to compare with
+KEYS = 4
+_ORDERS = np.arange(1, 2 * KEYS + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93) | np.uint64(1)
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -121,6 +123,12 @@ def _lists(values: np.ndarray, line: np.ndarray, lines: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.array(values))
 
 
+def _keys(codes: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """Keys of every set, one after the other: two similar sets share each with at least about their squared similarity."""
+    least = np.stack([np.minimum.reduceat(_mixed(codes * order), begin) for order in _ORDERS])
+    return np.ascontiguousarray(_mixed(least[::2] * _MIX + least[1::2] + np.arange(KEYS, dtype=np.uint64)[:, None]).T).ravel().view(np.int64)
+
+
 def line_sets(texts: DataFrame, ranks: np.ndarray, similarity: float) -> DataFrame:
     """One row per line with words: its set's code, size and sketch, and the rare words that enter the index."""
 
@@ -138,10 +146,11 @@ def line_sets(texts: DataFrame, ranks: np.ndarray, similarity: float) -> DataFra
                 "doc_id": pa.array(np.array(ids, np.int64)[used]), "line": pa.array(np.array(numbers, np.int32)[used]),
                 "set": pa.array(np.add.reduceat(_mixed(codes), begin).view(np.int64)), "size": pa.array(size.astype(np.int32)),
                 "sketch": pa.array(np.bitwise_xor.reduceat(np.uint64(1) << (codes >> np.uint64(58)), begin).view(np.int64)),
+                "keys": pa.FixedSizeListArray.from_arrays(pa.array(_keys(codes, begin)), KEYS).cast(pa.list_(pa.int64())),
                 "words": _lists((codes[keep] >> np.uint64(20)).astype(np.uint32).view(np.int32), own[keep], len(used)),
                 "places": _lists(place[keep].astype(np.int32), own[keep], len(used))})
 
-    return _map(texts, run, "doc_id long, line int, set long, size int, sketch long, words array<int>, places array<int>")
+    return _map(texts, run, "doc_id long, line int, set long, size int, sketch long, keys array<long>, words array<int>, places array<int>")
 
 
 def _at_least(share: float, count: Column) -> Column:
@@ -149,27 +158,25 @@ def _at_least(share: float, count: Column) -> Column:
 
 
 def _fits(new: Callable[[str], Column], old: Callable[[str], Column], similarity: float) -> Column:
-    """Whether two index entries can belong to similar sets, the old one earlier: length, positional and sketch filter."""
+    """Whether two lines can have similar sets, the old one being earlier: length and sketch filter."""
     size, old_size = new("size"), old("size")
     both = size + old_size
     common = _at_least(similarity / (1 + similarity), both)
     return (F.struct(new("doc_id"), new("line")) > F.struct(old("doc_id"), old("line"))) & (
         size >= _at_least(similarity, old_size)) & (old_size >= _at_least(similarity, size)) & (
-        F.least(size - new("place"), old_size - old("place")) >= common) & (
         F.bit_count(new("sketch").bitwiseXOR(old("sketch"))) <= both - 2 * common)
 
 
-def _index(lines: DataFrame, entries: int | None = None) -> DataFrame:
-    """One row per line and rare word, or for the rarest few words only."""
-    words, places = (F.slice(c, 1, entries) if entries else F.col(c) for c in ("words", "places"))
-    kept = [c for c in lines.columns if c not in ("words", "places")]
-    return lines.select(*kept, F.inline(F.arrays_zip(words.alias("word"), places.alias("place"))).alias("word", "place"))
+def _places_fit(new: Callable[[str], Column], old: Callable[[str], Column], similarity: float) -> Column:
+    """Positional filter: whether enough words follow the shared one in both sets."""
+    return F.least(new("size") - new("place"), old("size") - old("place")) >= _at_least(
+        similarity / (1 + similarity), new("size") + old("size"))
 
 
 def removed_lines(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Rows (doc_id, line) of the lines that match an earlier one, from rows (doc_id, text as bytes)."""
     sets = materialize(line_sets(texts, rarity(texts), similarity), "line-sets")
-    row = F.struct("doc_id", "line", "size", "sketch", "words", "places")
+    row = F.struct("doc_id", "line", "size", "sketch", "keys", "words", "places")
     firsts = materialize(sets.groupBy("set").agg(F.min(row).alias("first"), F.count(F.lit(1)).alias("n")).select(
         "set", "first.*", "n"), "distinct-lines")
     repeated = firsts.where("n > 1").select("set", F.struct("doc_id", "line").alias("first"))
@@ -180,21 +187,23 @@ def removed_lines(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     def matches(pairs: DataFrame) -> DataFrame:
         return materialize(_verified(materialize(pairs.distinct(), "line-pairs"), texts, similarity), "matched-lines")
 
-    lead = _index(firsts, LEAD)
-    heads = lead.groupBy("word").agg(F.min(F.struct("doc_id", "line", "size", "sketch", "place")).alias("old"))
-    settled = matches(lead.join(heads, "word").where(_fits(F.col, lambda c: F.col("old")[c], similarity)).select(
+    keyed = firsts.select("doc_id", "line", "size", "sketch", F.explode("keys").alias("key"))
+    heads = keyed.groupBy("key").agg(F.min(F.struct("doc_id", "line", "size", "sketch")).alias("old"), F.count(F.lit(1)).alias("n"))
+    settled = matches(keyed.join(heads.where("n > 1"), "key").where(_fits(F.col, lambda c: F.col("old")[c], similarity)).select(
         "doc_id", "line", F.struct("old.doc_id", "old.line").alias("old")))
 
     # Lines still open meet all earlier ones.  Both sides of the join have the same columns and filters, so that
     # Spark shuffles the index once: ``reach`` is the last document a line is compared with, none for settled lines.
     reach = F.when(F.col("settled").isNull(), F.col("doc_id")).otherwise(F.lit(-(1 << 63)))
-    index = materialize(_index(firsts.join(settled.withColumn("settled", F.lit(True)), ["doc_id", "line"], "left").select(
-        *firsts.columns, reach.alias("reach"))), "line-index")
+    index = materialize(firsts.join(settled.withColumn("settled", F.lit(True)), ["doc_id", "line"], "left").select(
+        "doc_id", "line", "size", "sketch", reach.alias("reach"), F.inline(F.arrays_zip(
+            F.col("words").alias("word"), F.col("places").alias("place"))).alias("word", "place")), "line-index")
     index = index.where(" AND ".join(f"{c} IS NOT NULL" for c in index.columns))
     new, old = index.alias("new"), index.alias("old")
     side = lambda name: lambda c: F.col(f"{name}.{c}")
     rest = matches(new.join(old, F.col("new.word") == F.col("old.word")).where(
-        (F.greatest("old.doc_id", "old.reach") <= F.col("new.reach")) & _fits(side("new"), side("old"), similarity)).select(
+        (F.greatest("old.doc_id", "old.reach") <= F.col("new.reach")) & _fits(side("new"), side("old"), similarity)
+        & _places_fit(side("new"), side("old"), similarity)).select(
         "new.doc_id", "new.line", F.struct("old.doc_id", "old.line").alias("old")))
     # A copy of a line goes with it or because of it.
     return settled.union(rest).union(copies).distinct()
