@@ -1,7 +1,7 @@
 """Relational load: catalog then logs into a constrained star.
 
-Artists and songs are inserted first-row-per-key; records breaking a constraint are quarantined; time
-takes the distinct play timestamps (weekday Monday=0); users keep their first names and gender and take
+Artists and songs are inserted first-row-per-key; song records and plays that break a constraint are
+quarantined; time takes the distinct play timestamps (weekday Monday=0); users keep their first names and gender and take
 the last level; the fact gets one row per accepted play with a first-match song lookup and serial ids
 that continue after the largest stored id.  Keys, foreign keys, domains and lengths are checked on the
 batch before anything is appended; a failed check rejects the load.
@@ -9,6 +9,8 @@ batch before anything is appended; a failed check rejects the load.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -22,7 +24,7 @@ from starmart.operators import quality
 from starmart.operators.filters import plays
 from starmart.operators.joins import catalog_keys, first_match
 from starmart.operators.tables import create_table, ensure_namespace, publish_version, reset_namespace
-from starmart.plans import merges, star
+from starmart.plans import checks, merges, star
 
 SONGPLAYS = StructType([StructField(n, t) for n, t in [
     ("songplay_id", LongType()), ("start_time", TimestampType()), ("user_id", IntegerType()),
@@ -68,28 +70,16 @@ def reset(spark: SparkSession, database: str, location: str) -> None:
         create_table(spark, f"{database}.{name}", schema)
 
 
-def row_violation(name: str):
-    """The first row-level rule (NOT NULL, domain, length) a row of table ``name`` breaks, else NULL."""
-    reason = None
-    rules = [(F.col(c).isNull(), f"not_null:{c}") for c in REQUIRED.get(name, [])]
-    rules += [(F.col(c).isNotNull() & ~F.col(c).isin(*values), f"domain:{c}")
-              for c, values in CODES.get(name, {}).items()]
-    rules += [(F.char_length(F.col(c)) > n, f"max_length:{c}:{n}") for c, n in LIMITS.get(name, {}).items()]
-    for cond, label in rules:
-        reason = F.when(cond, F.lit(label)) if reason is None else reason.when(cond, F.lit(label))
-    return reason if reason is not None else F.lit(None).cast("string")
-
+def row_report(batch: dict[str, DataFrame]) -> DataFrame:
+    """NULLs in required columns, values outside their domain and overlong text of a batch, as counts.
 
-def split_valid(batch: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    """Rows that satisfy their table's row-level rules, and the rejected rows with a ``reason``."""
-    valid, rejected = {"songplays": batch["songplays"]}, {}
-    for name, df in batch.items():
-        if name == "songplays":
-            continue  # plays are screened by the fact's own rules when the batch is built
-        tagged = df.withColumn("reason", row_violation(name))
-        valid[name] = tagged.where(F.col("reason").isNull()).drop("reason")
-        rejected[name] = tagged.where(F.col("reason").isNotNull())
-    return valid, rejected
+    These rows stay loaded: a listener without a name is still the parent of their plays.
+    """
+    parts = [quality.not_null(batch[name], name, {c: F.col(c) for c in columns}) for name, columns in REQUIRED.items()]
+    for kind, check, rules in (("domain", quality.domains, CODES), ("max_length", quality.max_lengths, LIMITS)):
+        parts += [check(batch[name], name, columns).select("table_name", F.concat(F.lit(f"{kind}:"), "column_name").alias(
+            "check_name"), "observed", "passed") for name, columns in rules.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def key_report(batch: dict[str, DataFrame]) -> DataFrame:
@@ -124,27 +114,32 @@ def build_batch(events: DataFrame, catalog: DataFrame, start_id) -> tuple[dict[s
 
 
 def run(spark: SparkSession, events: DataFrame, catalog: DataFrame, database: str, location: str,
-        reset_first: bool = True) -> DataFrame:
+        reset_first: bool = True, strict: bool = False) -> DataFrame:
     """Run the load into ``database`` and return the songplays table (the session's current database is
-    left as it was)."""
+    left as it was).
+
+    ``strict`` rejects the whole load, before anything is written, when a play lacks a required column;
+    otherwise such plays are quarantined.
+    """
+    if strict:
+        quality.raise_on_failure(checks.enforce_not_null(events))
     if reset_first:
         previous = spark.catalog.currentDatabase()
         reset(spark, database, location)
         spark.catalog.setCurrentDatabase(previous)
     stored = {name: spark.table(f"{database}.{name}") for name in TABLES}
     next_id = stored["songplays"].agg(F.coalesce(F.max("songplay_id") + 1, F.lit(1))).first()[0]
-    built, rejected = build_batch(events, catalog, next_id)
-    batch, violations = split_valid(built)
+    batch, rejected = build_batch(events, catalog, next_id)
     # The dimensions are read by the checks and by the writes: keep them (they are small next to the fact,
     # which is already materialised by the numbering's checkpoint).
     for name in ("users", "songs", "artists", "time"):
         batch[name] = batch[name].persist()
-    for name, rows in list(rejected.items()) + [(f"{n}_rows", r) for n, r in violations.items()]:
+    for name, rows in rejected.items():
         rows.write.mode("append").saveAsTable(f"{database}.quarantine_{name}")
-    report = key_report(batch)
+    report = key_report(batch).unionByName(row_report(batch))
     report.write.mode("append").saveAsTable(f"{database}.quality_report")
-    # A duplicate or NULL primary key would corrupt the star: reject the whole load.
-    quality.raise_on_failure(spark.table(f"{database}.quality_report").where(F.col("check_name").startswith("primary_key")))
+    # A duplicate or NULL primary key or a missing parent would corrupt the star: reject the whole load.
+    quality.raise_on_failure(spark.table(f"{database}.quality_report").where("check_name LIKE '%\\_key:%'"))
     # Dimensions: keep stored rows, add new keys (first row per key) -- users also take the newest level.
     for name in ("artists", "songs", "time"):
         key = KEYS[name]

@@ -21,7 +21,10 @@ def write_keyed_table(spark: SparkSession, extract: DataFrame, name: str, databa
 
 def run(spark: SparkSession, csv_rows: DataFrame, database: str, location: str,
         buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Write the extract as quoted CSV and the three keyed tables; returns the extract as written."""
+    """Write the extract as quoted CSV and the three keyed tables; returns the extract.
+
+    The CSV file is an export: reading it back would turn empty text into NULL.
+    """
     ensure_namespace(spark, database, location)
     extract = serving.play_extract(csv_rows)
     write_csv_quoted(extract.drop("file_path"), f"{location.rstrip('/')}/play_extract")
@@ -29,13 +32,4 @@ def run(spark: SparkSession, csv_rows: DataFrame, database: str, location: str,
     rejected.write.mode("overwrite").saveAsTable(f"{database}.rejected_rows")
     for name in serving.KEYED_TABLES:
         write_keyed_table(spark, extract, name, database, buckets)
-    return read_extract(spark, f"{location.rstrip('/')}/play_extract")
-
-
-def read_extract(spark: SparkSession, path: str) -> DataFrame:
-    from pyspark.sql.types import StringType, StructField, StructType
-
-    schema = StructType([StructField(c, StringType()) for c in serving.EXTRACT_COLUMNS])
-    return (spark.read.schema(schema).option("header", "true").option("multiLine", "true")
-            .option("escape", '"').option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false").csv(path))
+    return extract.select(*serving.EXTRACT_COLUMNS)

@@ -7,7 +7,7 @@ listener, song or day into a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.time import epoch_ms_to_timestamp, utc_date
@@ -273,3 +273,63 @@ SELECT ky.y AS release_year, count(*) AS plays, count(DISTINCT NULLIF(p.userId,
 FROM p LEFT JOIN ky ON ky.title = p.song AND ky.artist_name = p.artist AND ky.duration = p.length
 GROUP BY 1
 """
+
+
+def artist_plays_weekly(log_events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Plays and listeners per catalog artist and ISO week, with the change against the week directly before."""
+    records = catalog.where("artist_id IS NOT NULL").select(
+        F.col("title").alias("song"), F.col("artist_name").alias("artist"), F.col("duration").alias("length"), "artist_id").distinct()
+    week = F.date_trunc("week", epoch_ms_to_timestamp("ts")).cast("date")
+    weekly = plays(log_events).join(records, ["song", "artist", "length"]).groupBy("artist_id", week.alias("week_start")).agg(
+        F.min("artist").alias("artist_name"), F.count(F.lit(1)).alias("plays"), F.count_distinct(_listener()).alias("listeners"))
+    earliest = weekly.agg(F.min("week_start").alias("week_start")).withColumn("earliest", F.lit(True))
+    by_week = Window.partitionBy("artist_id").orderBy("week_start")  # one row per week, however many plays
+
+    def change(count: str):
+        follows = F.lag("week_start").over(by_week) == F.date_sub("week_start", 7)
+        before = F.when(follows, F.lag(count).over(by_week)).otherwise(0)
+        return F.when(F.col("earliest").isNull(), F.col(count) - before).alias(f"{count}_change")
+
+    return weekly.join(earliest, "week_start", "left").select(
+        "artist_id", "week_start", "artist_name", "plays", "listeners", change("plays"), change("listeners"))
+
+
+ARTIST_PLAYS_WEEKLY_SQL = f"""
+WITH m AS (SELECT DISTINCT title, artist_name, duration, artist_id FROM song_catalog WHERE artist_id IS NOT NULL),
+w AS (SELECT m.artist_id, CAST(date_trunc('week', {SQL_TS}) AS DATE) AS week_start, min(artist) AS artist_name,
+             count(*) AS plays, count(DISTINCT NULLIF(userId, '')) AS listeners
+      FROM log_events JOIN m ON song = m.title AND artist = m.artist_name AND length = m.duration
+      WHERE {SQL_PLAY} GROUP BY 1, 2)
+SELECT w.artist_id, w.week_start, w.artist_name, w.plays, w.listeners,
+       CASE WHEN w.week_start > (SELECT min(week_start) FROM w) THEN w.plays - coalesce(b.plays, 0) END AS plays_change,
+       CASE WHEN w.week_start > (SELECT min(week_start) FROM w) THEN w.listeners - coalesce(b.listeners, 0) END AS listeners_change
+FROM w LEFT JOIN w b ON b.artist_id = w.artist_id AND b.week_start = w.week_start - 7
+"""
+
+
+def catalog_match_repair(log_events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The nearest catalog song of played (song, artist, length) that match none exactly, but one up to case, outer
+    spaces and a second of duration."""
+    played = plays(log_events).where("song IS NOT NULL AND artist IS NOT NULL AND length IS NOT NULL").groupBy(
+        "song", "artist", "length").agg(F.count(F.lit(1)).alias("plays"))
+    exact = catalog.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"), F.col("duration").alias("length"))
+    plain = lambda c: F.lower(F.trim(F.col(c)))
+    records = catalog.select(plain("title").alias("song_key"), plain("artist_name").alias("artist_key"), "duration", "song_id", "artist_id")
+    off = F.abs(F.col("duration") - F.col("length"))
+    near = played.join(exact, ["song", "artist", "length"], "left_anti").withColumns(
+        {"song_key": plain("song"), "artist_key": plain("artist")}).join(records, ["song_key", "artist_key"]).where(off <= 1)
+    best = F.min(F.struct(off.alias("off"), "song_id", "artist_id")).alias("best")
+    return near.groupBy("song", "artist", "length").agg(F.first("plays").alias("plays"), best).select(
+        "song", "artist", "length", "plays", "best.song_id", "best.artist_id", F.col("best.off").alias("seconds_off"))
+
+
+CATALOG_MATCH_REPAIR_SQL = f"""
+WITH p AS (SELECT song, artist, length, count(*) AS plays FROM log_events
+           WHERE {SQL_PLAY} AND song IS NOT NULL AND artist IS NOT NULL AND length IS NOT NULL GROUP BY ALL),
+r AS (SELECT p.*, song_id, artist_id, abs(duration - length) AS seconds_off,
+             row_number() OVER (PARTITION BY song, artist, length ORDER BY abs(duration - length), song_id, artist_id) AS n
+      FROM p JOIN song_catalog ON lower(trim(song)) = lower(trim(title)) AND lower(trim(artist)) = lower(trim(artist_name))
+        AND abs(duration - length) <= 1
+      WHERE NOT EXISTS (SELECT 1 FROM song_catalog c WHERE c.title = song AND c.artist_name = artist AND c.duration = length))
+SELECT song, artist, length, plays, song_id, artist_id, seconds_off FROM r WHERE n = 1
+"""

@@ -96,6 +96,18 @@ def plays_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.plays_by_release_year(i.log_events, i.song_catalog)
 
 
+def artist_plays_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly plays and listeners per catalog artist, with the change against the week before."""
+    i = _inputs(spark, data_dir)
+    return reports.artist_plays_weekly(i.log_events, i.song_catalog)
+
+
+def catalog_match_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog songs for plays that miss an exact match by case, outer spaces or a fraction of a second."""
+    i = _inputs(spark, data_dir)
+    return reports.catalog_match_repair(i.log_events, i.song_catalog)
+
+
 # Dimensions --------------------------------------------------------------------------------------
 
 def _publish_partitioned(spark: SparkSession, df: DataFrame, name: str, columns: list[str],
@@ -415,7 +427,7 @@ def staged_star_load_gated(spark: SparkSession, data_dir: str, replace: bool = F
 
 
 def serving_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the quoted play extract and the three keyed tables; returns the extract as written."""
+    """Write the quoted play extract and the three keyed tables; returns the extract."""
     database, location = _database(spark, "serving")
     return serving_job.run(spark, _inputs(spark, data_dir).csv_log_rows, database, location)
 

@@ -107,3 +107,18 @@ def test_second_runs_follow_each_profile(spark, small_dir, tmp_path):
 def test_keyed_rejections_match_sql(spark, small_dir, odd_dir, which):
     data_dir = small_dir if which == "small" else odd_dir
     assert_same_rows(queries.keyed_rejects(spark, data_dir), data_dir, serving.KEYED_REJECTIONS_SQL)
+
+
+def test_relational_star_keeps_every_listener(spark, odd_dir, tmp_path):
+    from starmart.jobs import relational
+    from starmart.operators.quality import QualityCheckFailed
+    from starmart.sources.inputs import Inputs
+
+    i = Inputs(spark, odd_dir)
+    fact = relational.run(spark, i.log_events, i.song_catalog, "rel_parents", str(tmp_path / "rel"))
+    assert fact.count() > 0
+    assert fact.join(spark.table("rel_parents.users"), "user_id", "left_anti").count() == 0
+    assert fact.join(spark.table("rel_parents.time"), "start_time", "left_anti").count() == 0
+    with pytest.raises(QualityCheckFailed):
+        relational.run(spark, i.log_events, i.song_catalog, "rel_strict", str(tmp_path / "strict"), strict=True)
+    assert not spark.catalog.databaseExists("rel_strict")

@@ -17,6 +17,8 @@ CASES = [
     (queries.repeat_listens, reports.REPEAT_LISTENS_SQL),
     (queries.weekly_retention, reports.WEEKLY_RETENTION_SQL),
     (queries.plays_by_release_year, reports.PLAYS_BY_RELEASE_YEAR_SQL),
+    (queries.artist_plays_weekly, reports.ARTIST_PLAYS_WEEKLY_SQL),
+    (queries.catalog_match_repair, reports.CATALOG_MATCH_REPAIR_SQL),
 ]
 
 
