@@ -1,8 +1,8 @@
 """Upgrade propensity: how likely a free listener is to move to the paid level, from listening behaviour.
 
 Population: listeners with at least one event at the free level.  Label: the listener later has an event
-at the paid level after a free one, or submits an upgrade.  Features: activity while free (pages that
-reveal the upgrade itself are left out), aggregated per listener in one pass.  The model is Spark ML
+at the paid level after a free one, or submits an upgrade.  Features: activity from the first free event up
+to that upgrade (pages that reveal the upgrade itself are left out), aggregated per listener.  The model is Spark ML
 logistic regression on standardised features, trained on a deterministic hash split of listeners and
 scored on all of them; the held-out area under the ROC curve measures it.
 """
@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.filters import has_user, is_play
+from starmart.session import materialize
 
 # Pages counted as behaviour features (upgrade pages themselves are excluded as they reveal the label).
 FEATURE_PAGES = ["Thumbs Up", "Thumbs Down", "Add to Playlist", "Add Friend", "Roll Advert", "Help", "Error",
-                 "Settings", "Downgrade", "About", "Home", "Logout"]
-LABEL_PAGES = ["Upgrade", "Submit Upgrade"]
+                 "Settings", "Downgrade", "About", "Home", "Logout", "Upgrade"]
+UPGRADE_PAGE = "Submit Upgrade"
 TEST_SHARE = 0.3
 
 
@@ -32,31 +33,27 @@ def _feature_name(page: str) -> str:
 
 def features(log_events: DataFrame) -> DataFrame:
     """One row per listener ever at the free level: label and behaviour features while free."""
-    events = log_events.where(has_user())
-    free = F.col("level") == "free"
-    first_free = F.min(F.when(free, F.col("ts")))
-    aggs = [
-        first_free.alias("first_free_ts"),
-        F.max(F.when(F.col("level") == "paid", F.col("ts"))).alias("last_paid_ts"),
-        F.max(F.col("page").isin(*LABEL_PAGES).cast("int")).alias("asked_upgrade"),
-        F.count_if(free & is_play()).alias("n_plays"),
-        F.count_distinct(F.when(free, F.col("sessionId"))).alias("n_sessions"),
-        F.count_distinct(F.when(free, F.floor(F.col("ts") / 86_400_000))).alias("n_days"),
-        F.coalesce(F.sum(F.when(free & is_play(), F.col("length"))), F.lit(0.0)).alias("seconds_played"),
-        F.count_if(free).alias("n_events"),
-        *[F.count_if(free & (F.col("page") == p)).alias(_feature_name(p)) for p in FEATURE_PAGES],
-    ]
-    per_user = events.groupBy(F.col("userId").alias("user_id")).agg(*aggs).where(F.col("first_free_ts").isNotNull())
-    later_paid = F.coalesce(F.col("last_paid_ts") > F.col("first_free_ts"), F.lit(False))
-    upgraded = (later_paid | (F.col("asked_upgrade") == 1)).cast("double")
+    events = log_events.where(has_user()).withColumnRenamed("userId", "user_id")
+    first_free = events.where("level = 'free'").groupBy("user_id").agg(F.min("ts").alias("free_ts"))
+    since = events.join(first_free, "user_id").where("ts >= free_ts")
+    upgrades = since.where((F.col("page") == UPGRADE_PAGE) | (F.col("level") == "paid")).groupBy("user_id").agg(
+        F.min("ts").alias("upgrade_ts"))
+    before = F.col("upgrade_ts").isNull() | (F.col("ts") < F.col("upgrade_ts"))
+    per_user = since.join(upgrades, "user_id", "left").groupBy("user_id").agg(
+        F.max(F.col("upgrade_ts").isNotNull().cast("double")).alias("label"),
+        F.count_if(before & is_play()).alias("n_plays"),
+        F.count_distinct(F.when(before, F.col("sessionId"))).alias("n_sessions"),
+        F.count_distinct(F.when(before, F.floor(F.col("ts") / 86_400_000))).alias("n_days"),
+        F.coalesce(F.sum(F.when(before & is_play(), F.col("length"))), F.lit(0.0)).alias("seconds_played"),
+        F.count_if(before).alias("n_events"),
+        *[F.count_if(before & (F.col("page") == p)).alias(_feature_name(p)) for p in FEATURE_PAGES])
     ratios = {
         "plays_per_session": F.col("n_plays") / F.greatest(F.col("n_sessions"), F.lit(1)),
         "plays_per_day": F.col("n_plays") / F.greatest(F.col("n_days"), F.lit(1)),
         "advert_share": F.col("n_roll_advert") / F.greatest(F.col("n_events"), F.lit(1)),
         "thumbs_balance": (F.col("n_thumbs_up") - F.col("n_thumbs_down")) / F.greatest(F.col("n_plays"), F.lit(1)),
     }
-    return per_user.withColumn("label", upgraded).withColumns(ratios).drop("first_free_ts", "last_paid_ts",
-                                                                           "asked_upgrade")
+    return per_user.withColumns(ratios)
 
 
 def feature_columns(df: DataFrame) -> list[str]:
@@ -81,7 +78,7 @@ def train(data: DataFrame) -> PipelineModel:
 
 def upgrade_scores(log_events: DataFrame) -> tuple[DataFrame, PipelineModel]:
     """Score every free listener: (user_id, split, label, score); also returns the fitted model."""
-    data = with_split(features(log_events)).persist()
+    data = materialize(with_split(features(log_events)), "upgrade-features")
     model = train(data)
     scored = model.transform(data).select("user_id", "split", "label",
                                           vector_to_array("probability")[1].alias("score"))

@@ -83,7 +83,8 @@ def test_clusters_match_union_find(spark, odd_dir):
 def test_upgrade_model_beats_chance_on_held_out_listeners(spark):
     import os
 
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    # The smaller tables have five upgrades among the held-out listeners, too few to measure skill.
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scored, _ = model.upgrade_scores(Inputs(spark, data_dir).log_events)
     assert scored.where("split = 'test'").count() > 10
     assert model.held_out_auc(scored) > 0.6
