@@ -144,3 +144,12 @@ def test_empty_tables(documents):
     for result in (exact.exact_groups(empty), simhash.simhash_groups(empty), substrings.remove_repeated_passages(empty),
                    lines.remove_repeated_lines(empty)):
         assert result.count() == 0
+
+
+def test_word_codes_tell_words_apart():
+    words = ["a", "aa", "abcdefgh", "abcdefghi", "abcdefgh" * 2, "abcdefgh" * 2 + "i", "x" * 3000, "x" * 3001, "É", "é", "的"]
+    text = "\t" + " \n".join(words + [w.upper() if w.isascii() else w for w in words]) + "\r"
+    starts, codes = lines.word_codes(text.encode())
+    assert [text.encode()[s:].split()[0].decode().lower() for s in starts] == [w.lower() for w in words * 2]
+    assert len(set(codes.tolist())) == len(words) and codes[:len(words)].tolist() == codes[len(words):].tolist()
+    assert len(lines.word_codes(b"")[0]) == len(lines.word_codes(b" \n ")[0]) == 0
