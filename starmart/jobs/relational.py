@@ -60,6 +60,15 @@ LIMITS = {
     "songs": {"song_id": 30, "title": 100, "artist_id": 30},
     "artists": {"artist_id": 30, "name": 100, "location": 200},
 }
+#: Conditions that send a row of the input to quarantine, by the reason reported for it.
+QUARANTINE_RULES = {
+    "songs": {"not_null:title": "title IS NULL", "not_null:duration": "duration IS NULL",
+              "max_length:title": f"char_length(title) > {star.SONG_TITLE_MAX}"},
+    "songplays": {"not_null:user_id": "user_id IS NULL", "not_null:location": "location IS NULL",
+                  "not_null:user_agent": "userAgent IS NULL",
+                  "max_length:location": f"char_length(location) > {star.FACT_TEXT_MAX}",
+                  "max_length:user_agent": f"char_length(userAgent) > {star.FACT_TEXT_MAX}"},
+}
 CODES = {"songplays": {"level": star.LEVELS}, "users": {"level": star.LEVELS, "gender": star.GENDERS}}
 
 
@@ -156,6 +165,30 @@ def run(spark: SparkSession, events: DataFrame, catalog: DataFrame, database: st
 
 
 
+def quarantine_report(spark: SparkSession, database: str) -> DataFrame:
+    """How many quarantined rows break each rule of the load; a row counts under every rule it breaks."""
+    parts = []
+    for name, rules in QUARANTINE_RULES.items():
+        wide = spark.table(f"{database}.quarantine_{name}").agg(*[F.count_if(F.expr(r)).alias(k) for k, r in rules.items()])
+        parts.append(wide.unpivot([], list(rules), "reason", "rows").select(F.lit(name).alias("table_name"), "reason", "rows"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+QUARANTINE_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, '{reason}' AS reason, count(*) FILTER (WHERE {rule}) AS rows FROM {source}"
+    for name, source in (("songs", "song_catalog"), ("songplays", "(SELECT *, TRY_CAST(userId AS INTEGER) AS user_id "
+                         "FROM log_events WHERE page = 'NextSong')"))
+    for reason, rule in QUARANTINE_RULES[name].items())
+
+
+class LoadRejected(ValueError):
+    """A strict load was refused before anything was written; ``columns`` lack values in some play."""
+
+    def __init__(self, columns: list[str]):
+        super().__init__(f"load rejected, plays lack {', '.join(columns)}")
+        self.columns = columns
+
+
 APPEND_FACT_COLUMNS = star.RELATIONAL_FACT_COLUMNS
 
 
@@ -173,13 +206,20 @@ def append_rows(events: DataFrame, catalog: DataFrame, start_id) -> DataFrame:
 
 
 def append_load(spark: SparkSession, events: DataFrame, catalog: DataFrame, stored: dict[str, DataFrame],
-                database: str, location: str) -> DataFrame:
+                database: str, location: str, strict: bool = False) -> DataFrame:
     """Merge a new log load into a stored relational star and publish new table versions.
 
+    ``strict`` raises :class:`LoadRejected`, before anything is written, if a play lacks a required value of the
+    fact or of the users table.
+
     Plays are appended with ids continuing after the largest stored id; users are upserted (stored names
     kept, newest level by event time); artists are insert-ignore; time gains the new distinct timestamps.
     Each table is written to a new folder and the catalog switched to it.  Returns the new fact table.
     """
+    if strict:
+        lacking = checks.plays_lacking_values(events).where("NOT passed").collect()
+        if lacking:
+            raise LoadRejected([row["check_name"].removeprefix("not_null:") for row in lacking])
     ensure_namespace(spark, database, location)
     top = stored["songplays"].agg(F.max("songplay_id")).first()[0]
     new_plays = append_rows(events, catalog, (top or 0) + 1)

@@ -63,10 +63,10 @@ def reset_tables(spark: SparkSession, tables: dict[str, StructType]) -> None:
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Match columns to a table by position and cast them to its types (the staging-load rule)."""
-    cols = df.columns
-    if len(cols) != len(schema.fields):
-        raise ValueError(f"{len(cols)} columns do not fit a table of {len(schema.fields)}")
-    return df.select(*[df[c].cast(f.dataType).alias(f.name) for c, f in zip(cols, schema.fields)])
+    if len(df.columns) != len(schema.fields):
+        raise ValueError(f"{len(df.columns)} columns do not fit a table of {len(schema.fields)}")
+    renamed = df.toDF(*schema.fieldNames())
+    return renamed.select(*[renamed[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def load_table(spark: SparkSession, df: DataFrame, table: str, schema: StructType, replace: bool = False) -> None:

@@ -150,6 +150,17 @@ def enforce_not_null(log_events: DataFrame) -> DataFrame:
     return quality.not_null(plays(log_events), "songplays", required)
 
 
+# Columns of the users table that a listener's plays must fill.
+LISTENER_REQUIRED = {"first_name": "firstName", "last_name": "lastName", "gender": "gender"}
+
+
+def plays_lacking_values(log_events: DataFrame) -> DataFrame:
+    """Plays with NULL in each column that the fact or the users table requires."""
+    required = {name: F.nullif(F.col(source), F.lit("")) if name == "user_id" else F.col(source)
+                for name, source in (FACT_REQUIRED | LISTENER_REQUIRED).items()}
+    return quality.not_null(plays(log_events), "songplays", required)
+
+
 ENFORCE_NOT_NULL_SQL = " UNION ALL ".join(
     f"SELECT 'songplays' AS table_name, 'not_null:{name}' AS check_name, count(*) FILTER (WHERE {expr} IS NULL) "
     f"AS observed, count(*) FILTER (WHERE {expr} IS NULL) = 0 AS passed FROM log_events WHERE {SQL_PLAY}"
@@ -165,17 +176,18 @@ GATE_KEYS = [("songplays", "playid"), ("users", "userid"), ("songs", "songid"),
 
 
 def gate_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """The ten ordered gate checks over the staged star (one aggregation per table)."""
+    """The ten ordered gate checks over the staged star (one aggregation per table gives both of its checks)."""
     parts = []
-    for order, name in enumerate(GATE_TABLES, start=1):
-        parts.append(tables[name].agg(F.count(F.lit(1)).alias("observed")).select(
-            F.lit(order).alias("check_order"), F.lit(name).alias("table_name"), F.lit("nonempty").alias("check_name"),
-            "observed", (F.col("observed") >= 1).alias("passed")))
-    for order, (name, key) in enumerate(GATE_KEYS, start=len(GATE_TABLES) + 1):
-        parts.append(tables[name].agg(F.count_if(F.col(key).isNull()).alias("observed")).select(
-            F.lit(order).alias("check_order"), F.lit(name).alias("table_name"), F.lit(f"null:{key}").alias("check_name"),
-            F.col("observed").cast("long").alias("observed"), (F.col("observed") == 0).alias("passed")))
-    return _union(parts)
+    for order, (name, key) in enumerate(GATE_KEYS, start=1):
+        seen = tables[name].agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(key).isNull()).alias("nulls"))
+        both = F.inline(F.array(*[
+            F.struct(F.lit(place).alias("check_order"), F.lit(check).alias("check_name"), observed.alias("observed"),
+                     passed.alias("passed"))
+            for place, check, observed, passed in (
+                (order, "nonempty", F.col("n"), F.col("n") >= 1),
+                (order + len(GATE_KEYS), f"null:{key}", F.col("nulls"), F.col("nulls") == 0))]))
+        parts.append(seen.select(F.lit(name).alias("table_name"), both))
+    return _union(parts).select("check_order", "table_name", "check_name", "observed", "passed")
 
 
 def gated_dimensions(staged_events: DataFrame, staged_songs: DataFrame, fact: DataFrame) -> dict[str, DataFrame]:

@@ -7,18 +7,21 @@ folder is given.  Each function returns a DataFrame; none collects data rows to
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.jobs import gated, lake, relational, warehouse
+from starmart.jobs import archive, gated, lake, relational, sql_loads, warehouse
 from starmart.jobs import serving as serving_job
 from starmart.operators import quality as quality_ops
 from starmart.operators.sinks import write_colocated, write_jdbc
 from starmart.operators.tables import ensure_namespace, load_table, publish_version
-from starmart.plans import approx, audits, checks, clusters, merges, model, reports, serving, star
-from starmart.session import use_utc, work_dir
+from starmart.plans import approx, audits, checks, clusters, listeners, merges, model, recommend, reports, serving, star
+from starmart.session import materialize, use_utc, work_dir
 from starmart.schemas import CSV_LOG_ROW, LOG_EVENT, SONG_RECORD
 from starmart.sources import files, views
 from starmart.sources.inputs import Inputs
@@ -315,8 +318,8 @@ def quality_gate_suite(spark: SparkSession, data_dir: str, raise_on_failure: boo
     check and table) unless ``raise_on_failure`` is off."""
     i = _inputs(spark, data_dir)
     events, songs = stage_events_by_position(i.log_events), stage_songs(i.song_catalog)
-    fact = star.fact_gated(events, songs)
-    report = checks.gate_report(checks.gated_dimensions(events, songs, fact))
+    fact = materialize(star.fact_gated(events, songs), "gated-fact")
+    report = materialize(checks.gate_report(checks.gated_dimensions(events, songs, fact)), "gate-report")
     if raise_on_failure:
         quality_ops.raise_on_failure(report, "check_order")
     return report
@@ -585,6 +588,105 @@ def catalog_file_scan(spark: SparkSession, data_dir: str, root: str | None = Non
     return files.scan_json_tree(spark, root, SONG_RECORD)
 
 
+# Loads and checks from SQL text, strict and repeated loads, the event archive --------------------
+
+def _staged_database(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A fresh database with the staged events (lower-case names) and songs."""
+    i = _inputs(spark, data_dir)
+    database, location = _database(spark, name)
+    ensure_namespace(spark, database, location)
+    stage_table(spark, i.log_events, f"{database}.staging_events", "by_position")
+    stage_table(spark, i.song_catalog, f"{database}.staging_songs", "songs")
+    return database
+
+
+def load_tables_from_sql(spark: SparkSession, data_dir: str,
+                         loads: Sequence[sql_loads.TableLoad] = sql_loads.STAR_LOADS) -> DataFrame:
+    """Run table loads given as SQL text twice over one staging; returns each table's rows after each run."""
+    database = _staged_database(spark, data_dir, "sql_loads")
+    tables = list(dict.fromkeys(load.table for load in loads))
+    counted = []
+    for _ in range(2):
+        sql_loads.load_tables(spark, loads, database)
+        counted.append([spark.table(f"{database}.{table}").count() for table in tables])
+    return spark.createDataFrame(list(zip(tables, *counted)),
+                                 "table_name string, rows_first_run bigint, rows_second_run bigint")
+
+
+def custom_quality_checks(spark: SparkSession, data_dir: str,
+                          named_checks: Sequence[sql_loads.SqlCheck] = sql_loads.STAR_CHECKS,
+                          gate: bool = False) -> DataFrame:
+    """Run named SQL checks over the staged star; with ``gate`` the first failing check raises."""
+    database = _staged_database(spark, data_dir, "sql_checks")
+    sql_loads.load_tables(spark, sql_loads.STAR_LOADS, database)
+    return sql_loads.run_checks(spark, named_checks, database, gate)
+
+
+def strict_relational_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the log to the stored star unless a play lacks a required value; returns rows before and after."""
+    i = _inputs(spark, data_dir)
+    database, location = _database(spark, "strict")
+    stored = {"songplays": i.prior_songplays, "users": i.prior_users, "artists": i.prior_artists}
+    try:
+        relational.append_load(spark, i.log_events, i.song_catalog, stored, database, location, strict=True)
+        after, loaded = {name: spark.table(f"{database}.{name}") for name in stored}, True
+    except relational.LoadRejected as rejection:
+        logging.getLogger(__name__).warning("%s", rejection)
+        after, loaded = stored, False
+    rows = [(name, stored[name].count(), after[name].count(), loaded) for name in stored]
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint, loaded boolean")
+
+
+def relational_star_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the relational load and count the rows it quarantined by the rule they break."""
+    i = _inputs(spark, data_dir)
+    database, location = _database(spark, "relational")
+    relational.run(spark, i.log_events, i.song_catalog, database, location)
+    return relational.quarantine_report(spark, database)
+
+
+def warehouse_star_load_twice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the warehouse load twice into the same tables; returns the stored fact, ids continuing."""
+    i = _inputs(spark, data_dir)
+    database, location = _database(spark, "warehouse")
+    warehouse.run(spark, i.log_events, i.song_catalog, database, location)
+    return warehouse.run(spark, i.log_events, i.song_catalog, database, location)
+
+
+def event_archive_backfill(spark: SparkSession, data_dir: str,
+                           cutoff: dt.datetime = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Archive the log by event day, then the files that arrived from ``cutoff`` on; rows per day and load."""
+    i = _inputs(spark, data_dir)
+    root = work_dir(spark, "event_archive")
+    on_time, late = archive.split_by_arrival(i.log_events, i.log_files, cutoff)
+    archive.archive_events(on_time, root, archive.FIRST_LOAD)
+    archive.archive_events(late, root, archive.BACKFILL)
+    return archive.load_report(archive.read_archive(spark, root))
+
+
+# Listeners over time -----------------------------------------------------------------------------
+
+def listener_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listeners active in a week and absent for the next four, by level."""
+    i = _inputs(spark, data_dir)
+    return listeners.listener_churn(i.log_events, i.play_archive)
+
+
+def dim_users_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of a listener's attributes with its validity period."""
+    return listeners.users_history(_inputs(spark, data_dir).log_events)
+
+
+def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten songs for every listener that they have not played."""
+    return recommend.recommend(recommend.listens(_inputs(spark, data_dir).log_events))
+
+
+def song_recommendation_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the recommendations hold a withheld song, next to random unplayed songs."""
+    return recommend.skill(_inputs(spark, data_dir).log_events)
+
+
 # Approximate reports, catalog clusters, upgrade model ----------------------------------------------
 
 def approx_distinct_listeners_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,6 +51,9 @@ PRIOR_SONGPLAYS_TABLE = _schema(("songplay_id", LongType()), ("start_time", Time
                                 ("artist_id", StringType()), ("session_id", LongType()), ("location", StringType()),
                                 ("user_agent", StringType()))
 
+PLAY_ARCHIVE_TABLE = _schema(("archive_id", LongType()), ("user_id", LongType()), ("played_at", TimestampType()),
+                             ("level", StringType()), ("song", StringType()), ("artist", StringType()))
+
 INPUT_TABLES = {
     "log_events": LOG_EVENTS_TABLE,
     "csv_log_rows": CSV_LOG_ROWS_TABLE,
@@ -59,6 +62,7 @@ INPUT_TABLES = {
     "prior_users": PRIOR_USERS_TABLE,
     "prior_artists": PRIOR_ARTISTS_TABLE,
     "prior_songplays": PRIOR_SONGPLAYS_TABLE,
+    "play_archive": PLAY_ARCHIVE_TABLE,
 }
 
 # Staged (typed) events, named in snake case, decimals at scale 0.

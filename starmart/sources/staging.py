@@ -209,3 +209,14 @@ def stage_json_text_by_paths(lines: DataFrame, paths: list[str], schema: StructT
 
 # JSON paths of the log's fields in file order (the load-by-position rule).
 LOG_JSON_PATHS = [f"$.{name}" for name, _ in LOG_EVENT_FIELDS]
+
+
+def stage_json_files(spark: SparkSession, path: str, table: str, paths: list[str] = LOG_JSON_PATHS,
+                     schema: StructType = STAGED_EVENTS, time_format: str = "epochmillisecs") -> None:
+    """Append raw JSON lines to a staging table (created if absent) through an ordered list of paths.
+
+    Every timestamp column is read with ``time_format``.
+    """
+    times = {f.name: time_format for f in schema.fields if f.dataType.typeName() == "timestamp"}
+    create_table(spark, table, schema)
+    stage_json_text_by_paths(spark.read.text(path), paths, schema, times).write.insertInto(table)
