@@ -28,12 +28,13 @@ def number_rows(df: DataFrame, order_by: list[Column | str] | None, name: str, s
     """
     spark = df.sparkSession
     if order_by:
-        n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         # A unique last sort key lets the range split separate rows that are equal in every ordering
         # column (copies of one line); such rows are interchangeable, so which gets which number is moot.
         df = df.withColumn("__tie", F.monotonically_increasing_id())
         keys = [*order_by, "__tie"]
-        df = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).drop("__tie")
+        # Without a number, adaptive execution sizes the ranges from the data.
+        ranges = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+        df = ranges.sortWithinPartitions(*keys).drop("__tie")
     tagged = df.withColumns({_PART: F.spark_partition_id(), _MONO: F.monotonically_increasing_id()})
     path = work_dir(spark, "numbering")
     tagged.write.parquet(path)

@@ -8,11 +8,9 @@ from starmart.operators.sinks import write_csv_quoted, write_keyed
 from starmart.operators.tables import ensure_namespace
 from starmart.plans import serving
 
-DEFAULT_BUCKETS = 16
-
 
 def write_keyed_table(spark: SparkSession, extract: DataFrame, name: str, database: str,
-                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                      buckets: int | None = None) -> DataFrame:
     spec = serving.KEYED_TABLES[name]
     table = serving.keyed_table(extract, spec)
     write_keyed(table, f"{database}.{name}", spec["partition"], spec["clustering"], buckets)
@@ -20,7 +18,7 @@ def write_keyed_table(spark: SparkSession, extract: DataFrame, name: str, databa
 
 
 def run(spark: SparkSession, csv_rows: DataFrame, database: str, location: str,
-        buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+        buckets: int | None = None) -> DataFrame:
     """Write the extract as quoted CSV and the three keyed tables; returns the extract.
 
     The CSV file is an export: reading it back would turn empty text into NULL.

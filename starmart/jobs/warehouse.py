@@ -17,8 +17,6 @@ from starmart.operators.tables import ensure_namespace
 from starmart.plans import star
 from starmart.sources.staging import stage_table
 
-DEFAULT_BUCKETS = 16
-
 
 def dimensions(staged_events: DataFrame, staged_songs: DataFrame) -> dict[str, DataFrame]:
     songs = staged_songs.select("song_id", "title", "artist_id", "year", "duration").distinct()
@@ -34,7 +32,7 @@ def dimensions(staged_events: DataFrame, staged_songs: DataFrame) -> dict[str, D
 
 
 def run(spark: SparkSession, events: DataFrame, catalog: DataFrame, database: str, location: str,
-        buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+        buckets: int | None = None) -> DataFrame:
     """Stage, then append every table; returns the songplays table."""
     ensure_namespace(spark, database, location)
     staged_events = stage_table(spark, events, f"{database}.staging_events", "by_name")

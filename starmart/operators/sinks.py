@@ -3,7 +3,10 @@ and co-located tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starmart.operators.filters import by_key
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
@@ -74,27 +77,53 @@ def _clustered_for_buckets(df: DataFrame, key: str, buckets: int) -> DataFrame:
     return df.hint("rebalance", buckets, key)
 
 
-def write_keyed(df: DataFrame, table: str, partition_key: list[str], clustering: list[str], buckets: int,
-                mode: str = "overwrite", path: str | None = None) -> str:
-    """Lay a table out for lookups by its partition key: bucketed on the leading key column and sorted by
-    the whole key within each bucket file.
+#: Stored hash of a partition key of several columns: the table is bucketed on it.
+KEY_HASH = "key_hash"
+
+
+def bucket_count(spark: SparkSession, table: str) -> int:
+    """The bucket count of a stored table, or for a new one the session's number of shuffle partitions, which
+    is set to the size of the data."""
+    if spark.catalog.tableExists(table):
+        stored = spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Num Buckets'").first()
+        if stored:
+            return int(stored["data_type"])
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
 
-    A filter on the leading column then reads one bucket.
+def write_keyed(df: DataFrame, table: str, partition_key: list[str], clustering: list[str],
+                buckets: int | None = None, mode: str = "overwrite", path: str | None = None) -> str:
+    """Lay a table out for lookups by its partition key: bucketed on the whole key and sorted by key and
+    clustering columns within each bucket file.
+
+    A key of several columns is bucketed on its stored hash, ``KEY_HASH``, as Spark reads a single bucket only for
+    a filter on one column; :func:`has_key` makes that filter.  One busy value of a column then spreads out.
     """
-    writer = (_clustered_for_buckets(df, partition_key[0], buckets).write.mode(mode).format("parquet")
-              .bucketBy(buckets, partition_key[0]).sortBy(*partition_key[1:], *clustering)
-              if len(partition_key) > 1 else
-              _clustered_for_buckets(df, partition_key[0], buckets).write.mode(mode).format("parquet")
-              .bucketBy(buckets, partition_key[0]).sortBy(*clustering))
+    buckets = buckets or bucket_count(df.sparkSession, table)
+    key = partition_key[0]
+    if len(partition_key) > 1:
+        key = KEY_HASH
+        df = df.withColumn(KEY_HASH, F.xxhash64(*partition_key))
+    writer = (_clustered_for_buckets(df, key, buckets).write.mode(mode).format("parquet")
+              .bucketBy(buckets, key).sortBy(*partition_key, *clustering))
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(table)
     return table
 
 
-def write_colocated(df: DataFrame, table: str, key: str, buckets: int, sort_by: list[str] | None = None,
+def has_key(table: DataFrame, **values) -> Column:
+    """Rows of a keyed table with these partition-key values, given in the key's order."""
+    condition = by_key(**values)
+    if KEY_HASH in table.columns:
+        condition &= F.col(KEY_HASH) == F.xxhash64(*[F.lit(v).cast(table.schema[c].dataType) for c, v in values.items()])
+    return condition
+
+
+def write_colocated(df: DataFrame, table: str, key: str, buckets: int | None = None, sort_by: list[str] | None = None,
                     mode: str = "overwrite", path: str | None = None) -> str:
     """Bucket a table on ``key`` so that joins with another table bucketed alike need no shuffle."""
+    buckets = buckets or bucket_count(df.sparkSession, table)
     writer = _clustered_for_buckets(df, key, buckets).write.mode(mode).format("parquet").bucketBy(buckets, key)
     if sort_by:
         writer = writer.sortBy(*sort_by)

@@ -2,7 +2,7 @@
 
 Each keyed table answers one question by key: which song sat at a position of a session; a listener's
 session in play order; who played a title.  A table is unique on its primary key (the last row per key
-wins, by file path) and laid out bucketed on the leading key column and sorted by the whole key, so a
+wins, by file path) and laid out bucketed on its partition key and sorted by the whole key, so a
 lookup reads one bucket.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.dedup import last_per_key
 from starmart.operators.filters import nonempty
+from starmart.operators.sinks import has_key
 from starmart.schemas import CSV_LOG_COLUMNS
 from starmart.sources.staging import is_header_row
 
@@ -96,7 +97,7 @@ def song_by_session_item(table: DataFrame, session: int, item: int) -> DataFrame
 
 def songs_by_user_session(table: DataFrame, user: int, session: int) -> DataFrame:
     """A listener's session in play order."""
-    return table.where((F.col("userId") == user) & (F.col("sessionId") == session)).select(
+    return table.where(has_key(table, userId=user, sessionId=session)).select(
         "itemInSession", "artist", "song", "firstName", "lastName").orderBy("itemInSession")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starmart.jobs import archive, gated, lake, relational, sql_loads, warehouse
 from starmart.jobs import serving as serving_job
 from starmart.operators import quality as quality_ops
-from starmart.operators.sinks import write_colocated, write_jdbc
+from starmart.operators.sinks import KEY_HASH, write_colocated, write_jdbc
 from starmart.operators.tables import ensure_namespace, load_table, publish_version
 from starmart.plans import approx, audits, checks, clusters, listeners, merges, model, recommend, reports, serving, star
 from starmart.session import materialize, use_utc, work_dir
@@ -417,8 +417,8 @@ def colocated_plays_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     artists = i.song_catalog.select("artist_id", F.col("artist_name").alias("name"),
                                     F.col("artist_location").alias("location")).distinct()
     ensure_namespace(spark, database, location)
-    write_colocated(fact, f"{database}.songplays", "artist_id", warehouse.DEFAULT_BUCKETS, sort_by=["start_time"])
-    write_colocated(artists, f"{database}.artists", "artist_id", warehouse.DEFAULT_BUCKETS)
+    write_colocated(fact, f"{database}.songplays", "artist_id", sort_by=["start_time"])
+    write_colocated(artists, f"{database}.artists", "artist_id")
     return warehouse.colocated_join(spark, database)
 
 
@@ -449,7 +449,7 @@ def session_item_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_session_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed table: each listener session's plays in order."""
-    return _keyed(spark, data_dir, "user_session")
+    return _keyed(spark, data_dir, "user_session").drop(KEY_HASH)
 
 
 def song_listener_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,3 +122,23 @@ def test_relational_star_keeps_every_listener(spark, odd_dir, tmp_path):
     with pytest.raises(QualityCheckFailed):
         relational.run(spark, i.log_events, i.song_catalog, "rel_strict", str(tmp_path / "strict"), strict=True)
     assert not spark.catalog.databaseExists("rel_strict")
+
+
+def test_lookup_by_two_columns_reads_one_bucket(spark, small_dir, tmp_path):
+    from starmart.jobs.serving import write_keyed_table
+    from starmart.operators.tables import ensure_namespace
+    from starmart.sources.inputs import Inputs
+
+    ensure_namespace(spark, "two_keys", str(tmp_path / "db"))
+    extract = serving.play_extract(Inputs(spark, small_dir).csv_log_rows)
+    table = write_keyed_table(spark, extract, "user_session", "two_keys", buckets=7)
+    user, session = serving.default_user_session(table)
+    found = serving.songs_by_user_session(table, user, session)
+    assert found.count() == table.where(f"userId = {user} AND sessionId = {session}").count() > 0
+    # The plan names the buckets only if Spark keeps the bucketed scan.
+    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+    try:
+        plan = serving.songs_by_user_session(table, user, session)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
+    assert "SelectedBucketsCount: 1 out of 7" in plan
