@@ -91,20 +91,26 @@ def publish_version(spark: SparkSession, df: DataFrame, table: str, root: str,
         write_partitioned(df, path, partition_by, mode="errorifexists")
     else:
         df.write.mode("errorifexists").parquet(path)
-    if partition_by:
-        # Partitions carry their own locations in the catalog, so a partitioned table is re-declared over
-        # the new version (dropping an external table removes only its catalog entry) and its
-        # partitions are registered from the folders.
-        if spark.catalog.tableExists(table):
-            spark.sql(f"DROP TABLE {quote(table)}")
-        # Declared types, as Spark would read partition values such as '007' as numbers.
-        columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in df.schema.fields)
-        spark.sql(f"CREATE TABLE {quote(table)} ({columns}) USING parquet "
-                  f"PARTITIONED BY ({', '.join(map(quote, partition_by))}) LOCATION '{path}'")
-        spark.sql(f"ALTER TABLE {quote(table)} RECOVER PARTITIONS")
-    elif spark.catalog.tableExists(table):
+    if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {quote(table)} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {quote(table)}")
+    elif partition_by:
+        _declare_partitioned(spark, table, df.schema, partition_by, path)
     else:
         spark.catalog.createTable(table, path=path, source="parquet", schema=df.schema)
     return path
+
+
+def _declare_partitioned(spark: SparkSession, table: str, schema: StructType, partition_by: list[str], path: str) -> None:
+    """Declare a table whose partitions are found from its folders, not registered one by one.
+
+    The catalog then holds one entry however many partitions there are, and a new version needs one change of
+    location.  The declared types keep values such as '007' as text.
+    """
+    setting = "spark.sql.hive.manageFilesourcePartitions"
+    previous = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        create_table(spark, table, schema, partition_by, path)
+    finally:
+        spark.conf.set(setting, previous)
