@@ -2,8 +2,9 @@
 
 A page is read into a tree of its block elements.  Every paragraph gives points for its length and its
 commas to the elements above it, the nearest most, less what its links hold of it.  The element with the
-most points is the article; siblings that also score well belong to it.  Elements that are boilerplate by
-tag or by name (menus, adverts, forms, comments and so on) are left out first.
+most points is the heart of the article.  Siblings that also score well belong to it, and so do headings and
+text of any length around it, up to the element that holds the title, unless they are mostly links.  Elements
+that are boilerplate by tag or by name (menus, adverts, forms, comments and so on) are left out first.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ ARTICLE = {"article", "main"}
 #: An element of the first kind ends an open element of the second.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 HOLDS = {"ul", "ol", "dl", "table"}
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 SIBLING = 0.2  # of the best score
 
 
@@ -44,14 +46,20 @@ class Node:
         self.inside = tag in ARTICLE or bool(parent and parent.inside)
         self.score, self.text, self.linked = 0.0, 0, 0
 
+    def within(self, other: Node) -> bool:
+        node = self
+        while node and node is not other:
+            node = node.parent
+        return node is not None
+
 
 class PageReader(HTMLParser):
-    """Collects a page's text blocks, each with the element that holds it."""
+    """Collects a page's text blocks, each with the element that holds it and the length of its links."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.node = Node("", None, False)
-        self.blocks: list[tuple[Node, str]] = []
+        self.blocks: list[tuple[Node, str, int]] = []
         self.parts: list[str] = []
         self.links = self.linked = 0
 
@@ -59,8 +67,7 @@ class PageReader(HTMLParser):
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text and not self.node.dropped:
-                self.blocks.append((self.node, text))
-                self.node.linked += min(self.linked, len(text))
+                self.blocks.append((self.node, text, min(self.linked, len(text))))
             self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -70,7 +77,7 @@ class PageReader(HTMLParser):
             self.links = 1
         elif tag not in INLINE:
             self.end_block()
-            if self.node.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6"):
+            if self.node.tag == "p" or self.node.tag in HEADINGS:
                 self.node = self.node.parent
             at = self.node
             while at.parent and at.tag not in HOLDS and tag in ENDS:
@@ -116,9 +123,9 @@ class PageReader(HTMLParser):
         return end + 1 if end >= 0 else -1
 
 
-def _score(blocks: list[tuple[Node, str]]) -> dict[int, Node]:
+def _score(blocks: list[tuple[Node, str, int]]) -> dict[int, Node]:
     scored: dict[int, Node] = {}
-    for node, text in blocks:
+    for node, text, linked in blocks:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
         at, share = node.parent if node.tag == "p" and node.parent else node, 1.0
         for divisor in (2, 3, 4, 5, 6, 7):
@@ -129,10 +136,6 @@ def _score(blocks: list[tuple[Node, str]]) -> dict[int, Node]:
             at, share = at.parent, 1 / divisor
         while node:
             node.text += len(text)
-            node = node.parent
-    for node, _ in {id(n): (n, t) for n, t in blocks}.values():
-        linked, node.linked = node.linked, 0
-        while node:
             node.linked += linked
             node = node.parent
     for node in scored.values():
@@ -140,6 +143,42 @@ def _score(blocks: list[tuple[Node, str]]) -> dict[int, Node]:
     return scored
 
 
+def _surroundings(best: Node, blocks: list[tuple[Node, str, int]]) -> Node:
+    """The element whose text around ``best`` may belong to the article.
+
+    For a marked article it is the outermost mark, else the parent.  If the page's title stands before that
+    element, it is the nearest one that holds both.
+    """
+    around = best
+    if best.tag in ARTICLE:
+        at = best.parent
+        while at:
+            around, at = at if at.tag in ARTICLE else around, at.parent
+    elif best.parent:
+        around = best.parent
+    inner = [node.tag for node, *_ in blocks if node.tag in HEADINGS and node.within(around)]
+    before: list[Node] = []
+    for node, *_ in blocks:
+        if node.within(around):
+            break
+        if node.tag in HEADINGS:
+            before.append(node)
+    if before and (not inner or best.tag not in ARTICLE and min(n.tag for n in before) < min(inner)):
+        title = [n for n in before if n.tag == min(n.tag for n in before)][-1]
+        while not title.within(around):
+            around = around.parent
+    return around
+
+
+def _is_link_list(node: Node, best: Node, around: Node) -> bool:
+    """Whether links make up most of an element that holds ``node`` beside ``best``."""
+    while node is not around and not best.within(node):
+        if 2 * node.linked > node.text:
+            return True
+        node = node.parent
+    return False
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by one space; empty if the page has no text."""
     reader = PageReader()
@@ -156,8 +195,9 @@ def main_text(html: str | None) -> str:
         top = top.parent
     if top.tag in ARTICLE:
         best = top
-    chosen = {id(best)} | {k for k, n in scored.items() if n.parent is best.parent and n.score >= SIBLING * best.score
-                           and n.score > 0}
+    chosen = {id(best)} | {k for k, n in scored.items() if n.parent is best.parent and n.score > 0
+                           and (n.score >= SIBLING * best.score or n.tag in ARTICLE and best.tag in ARTICLE)}
+    around = _surroundings(best, blocks)
 
     def belongs(node: Node | None) -> bool:
         while node:
@@ -166,7 +206,18 @@ def main_text(html: str | None) -> str:
             node = node.parent
         return False
 
-    return " ".join(text for node, text in blocks if belongs(node))
+    kept: list[str] = []
+    follows, before_link = True, False  # whether the text after a heading is kept; whether a linked heading comes next
+    for node, text, linked in reversed(blocks):
+        heading, link = node.tag in HEADINGS, 2 * linked > len(text)
+        keep = belongs(node)
+        if not keep and node.within(around):
+            # A heading goes with the text below it, even as a link; of several linked ones in a row only the last does.
+            keep = follows and not (link and before_link) if heading else not link and not _is_link_list(node, best, around)
+        if keep:
+            kept.append(text)
+        follows, before_link = follows if heading else keep, heading and link
+    return " ".join(reversed(kept))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -76,6 +76,21 @@ def test_articles_without_their_surroundings(spark):
     assert got[1].n_chars == len(expected)
 
 
+def test_title_and_short_sections_outside_the_longest_container():
+    long = "".join(f"<p>Paragraph {i}, with some words, and more of them, {'so that it is long ' * 8}.</p>" for i in range(10))
+    links = "<h3>More</h3><ul><li><a href=a>One story</a></li><li><a href=b>Another story</a></li></ul>"
+    told = " ".join(long.replace("<p>", " ").replace("</p>", " ").split())
+    pages = {
+        f"<div><h1>Title</h1><div class=body>{long}</div></div>": f"Title {told}",
+        f"<div><h1><a href=x>Title</a></h1><div>{long}</div><div><h2>Note</h2><p>Short.</p></div>{links}</div>": f"Title {told} Note Short.",
+        f"<div>{links}<div><h1>Title</h1></div><div><div><h2>Part</h2>{long}</div></div><div>Short.</div></div>": f"Title Part {told} Short.",
+        f"<main><h1>Title</h1><article>{long}</article><article>Short.</article></main>": f"Title {told} Short.",
+        f"<div>{links}<p>Aside.</p></div><article><h2>Title</h2>{long}</article><div>{links}</div>": f"Title {told}",
+    }
+    for page, expected in pages.items():
+        assert html.main_text(f"<html><body>{page}</body></html>") == expected
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     random_ = np.random.default_rng(3)
     centres = random_.normal(size=(12, 16))
