@@ -4,7 +4,8 @@ A page is read into a tree of its block elements.  Every paragraph gives points
 commas to the elements above it, the nearest most, less what its links hold of it.  The element with the
 most points is the heart of the article.  Siblings that also score well belong to it, and so do headings and
 text of any length around it, up to the element that holds the title, unless they are mostly links.  Elements
-that are boilerplate by tag or by name (menus, adverts, forms, comments and so on) are left out first.
+that are boilerplate by tag or by name (menus, adverts, forms, comments and so on) are left out first; a form
+stays if it is wrapped around the article or most of the page's text.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
              "span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("script style noscript template head title iframe object svg math canvas audio video select button "
-             "textarea form nav aside footer menu dialog".split())
+             "textarea nav aside footer menu dialog".split())
+#: What a head may hold; anything else ends it, as its end tag and the body's start tag may be left out.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Words in an element's class, id or role that mark it as no part of the article.
 NAMES = set("ad ads advert adverts advertisement advertising adsense sponsor sponsored promo promotion banner comment comments "
             "disqus respond reply replies cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe "
@@ -70,7 +73,16 @@ class PageReader(HTMLParser):
                 self.blocks.append((self.node, text, min(self.linked, len(text))))
             self.parts, self.linked = [], 0
 
+    def end_head(self) -> None:
+        if self.node.tag == "head":
+            self.end_block()
+            self.node = self.node.parent
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "body":
+            self.handle_endtag("head")
+        elif tag not in IN_HEAD:
+            self.end_head()
         if tag == "br":
             self.parts.append(" ")
         elif tag == "a":
@@ -97,6 +109,8 @@ class PageReader(HTMLParser):
                 return True
             if key in ("class", "id", "role"):
                 words = set(re.split(r"[^a-z0-9]+", (value or "").lower()))
+                if tag == "form":
+                    words.discard("form")
                 if words & NAMES or "header" in words and not self.node.inside:
                     return True
         return False
@@ -113,6 +127,8 @@ class PageReader(HTMLParser):
                 self.node = at.parent
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         self.parts.append(data)
         if self.links:
             self.linked += len(data.strip())
@@ -123,6 +139,27 @@ class PageReader(HTMLParser):
         return end + 1 if end >= 0 else -1
 
 
+def _without_forms(blocks: list[tuple[Node, str, int]]) -> list[tuple[Node, str, int]]:
+    """The blocks outside forms, and those in forms that hold a marked article or most of the page's text."""
+    sizes: dict[Node, int] = {}
+    wrappers: set[Node] = set()
+    forms: list[list[Node]] = []
+    for node, text, _ in blocks:
+        above, marked = [], False
+        while node:
+            marked = marked or node.tag in ARTICLE
+            if node.tag == "form":
+                above.append(node)
+                sizes[node] = sizes.get(node, 0) + len(text)
+                if marked:
+                    wrappers.add(node)
+            node = node.parent
+        forms.append(above)
+    total = sum(len(text) for _, text, _ in blocks)
+    wrappers.update(form for form, size in sizes.items() if 2 * size > total)
+    return [block for block, above in zip(blocks, forms, strict=True) if wrappers.issuperset(above)]
+
+
 def _score(blocks: list[tuple[Node, str, int]]) -> dict[int, Node]:
     scored: dict[int, Node] = {}
     for node, text, linked in blocks:
@@ -185,7 +222,7 @@ def main_text(html: str | None) -> str:
     reader.feed(html or "")
     reader.close()
     reader.end_block()
-    blocks = reader.blocks
+    blocks = _without_forms(reader.blocks)
     if not blocks:
         return ""
     scored = _score(blocks)

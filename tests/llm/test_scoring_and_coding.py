@@ -91,6 +91,21 @@ def test_title_and_short_sections_outside_the_longest_container():
         assert html.main_text(f"<html><body>{page}</body></html>") == expected
 
 
+def test_open_head_and_form_around_the_page():
+    text, told = "<h1>Title</h1><p>First, of some length.</p><p>Second.</p>", "Title First, of some length. Second."
+    search = "<form><p>Find</p><input name=q></form>"
+    for page in (
+        f"<html><head><title>Tab</title><meta charset=utf-8><body>{text}</body></html>",
+        f"<html><head><title>Tab</title>\n{text}",
+        f"<head><noscript><p>No script</p><body>{text}",
+        f"<body><form id=form class='page form'>{search}{text}</form></body>",
+        f"<body><form><p>{'Much text of a notice. ' * 9}</p></form><form><article>{text}</article></form></body>",
+        f"<body>{search}<div>{text}{search}</div></body>",
+    ):
+        assert html.main_text(page) == told
+    assert html.main_text("<head><title>Tab</title>Bare <b>text</b>") == "Bare text"
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     random_ = np.random.default_rng(3)
     centres = random_.normal(size=(12, 16))
