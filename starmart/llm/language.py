@@ -7,7 +7,9 @@ linear, the layers are multiplied into one table of scores per feature, so a who
 table look-ups.
 
 The probabilities are calibrated by a temperature, and texts below a threshold are rejected; both come
-from labelled texts that took no part in training.
+from labelled texts that took no part in training.  As the probabilities only compare the learned languages,
+a text in another one can still be sure of its answer.  So its features must also be about as common as in
+texts of the language found; how common is set between those texts and texts that are not in the language.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ SIZES = (1, 2, 3, 4)
 WIDTH = 16
 TRAINING_ROWS = 6000  # labelled texts that the model is fitted on, picked by hash
 SAMPLE_CHARS = 300  # of a text, from its middle, in one training example
+TYPICAL = 20  # features of the usual kind that every text is credited with, so that a few odd words reject none
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -55,30 +58,40 @@ def features(text: str) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Languages, a score of each per feature, and the calibration."""
+    """Languages, a score of each per feature, and the calibration.
+
+    ``habits`` are the log frequencies of the features per language, ``usual`` their mean in a text of the
+    language, and ``least`` the mean below which a text is in none of the languages.
+    """
 
     languages: list[str]
     scores: np.ndarray
     bias: np.ndarray
+    habits: np.ndarray
+    usual: np.ndarray
+    least: np.ndarray
     temperature: float = 1.0
     threshold: float = 0.0
 
-    def logits(self, text: str) -> np.ndarray:
-        total, count = np.zeros(len(self.languages)), 0
+    def measure(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Logits of the languages, and how common the text's features are in each."""
+        total, common, count = np.zeros(len(self.languages)), TYPICAL * self.usual, 0
         for at in range(0, len(text), _CHUNK):
             found = features(text[at:at + _CHUNK])
             for language in range(len(self.languages)):
                 total[language] += self.scores[language][found].sum(dtype=np.float64)
+                common[language] += self.habits[language][found].sum(dtype=np.float64)
             count += len(found)
-        return total / max(count, 1) + self.bias
+        return total / max(count, 1) + self.bias, common / (count + TYPICAL)
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """(language, probability, accepted); a text without a letter is unknown with probability 0."""
         if not self.languages or not text or not _LETTER.search(text):
             return UNKNOWN, 0.0, False
-        chances = softmax(self.logits(text) / self.temperature)
+        logits, common = self.measure(text)
+        chances = softmax(logits / self.temperature)
         best = int(chances.argmax())
-        return self.languages[best], float(chances[best]), bool(chances[best] >= self.threshold)
+        return self.languages[best], float(chances[best]), bool(chances[best] >= self.threshold and common[best] >= self.least[best])
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -86,6 +99,30 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(-1, keepdims=True)
 
 
+def _habits(rows: list[tuple[np.ndarray, int]], languages: int) -> np.ndarray:
+    """Log frequency of every feature in the texts of each language; unseen ones count as half a sight."""
+    found = [[f for f, language in rows if language == i] for i in range(languages)]
+    counts = np.array([np.bincount(np.concatenate(f), minlength=FEATURES) if f else np.zeros(FEATURES) for f in found]) + 0.5
+    return np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32) if languages else np.zeros((0, FEATURES), np.float32)
+
+
+def _least_common(common: np.ndarray, backwards: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``usual`` and ``least`` of every language from held-back texts.
+
+    Strangers to a language are the texts in all others, and its own texts read backwards, as a new language
+    may be nearer than all learned ones.  The limit is half way from its usual texts to the nearer of both
+    kinds; medians keep mixed texts from moving it.
+    """
+    usual, least = np.zeros(common.shape[1]), np.full(common.shape[1], -np.inf)
+    for language in np.unique(truth):
+        own = truth == language
+        usual[language], nearest = np.median(common[own, language]), np.median(backwards[own, language])
+        if not own.all():
+            nearest = max(nearest, np.median(common[~own, language]))
+        least[language] = (usual[language] + nearest) / 2
+    return usual, least
+
+
 def fit(examples: list[tuple[str, str]], epochs: int = 4, rate: float = 0.5, seed: int = 1) -> LanguageModel:
     """Train on (text, language) pairs; every fifth pair is held back for the calibration."""
     languages = sorted({language for _, language in examples})
@@ -109,16 +146,22 @@ def fit(examples: list[tuple[str, str]], epochs: int = 4, rate: float = 0.5, see
         bias -= pace * 0.1 * error
         # The mean's gradient is shared out; features of one text move together.
         embeddings[np.unique(found)] -= pace * back / 4
-    model = LanguageModel(languages, np.ascontiguousarray((embeddings @ weights).T), bias)
+    habits = _habits(train, len(languages))
+    model = LanguageModel(languages, np.ascontiguousarray((embeddings @ weights).T), bias, habits,
+                          np.zeros(len(languages)), np.full(len(languages), -np.inf))
     if held:
         logits = np.array([[s[found].mean() for s in model.scores] + bias for found, _ in held])
         truth = np.array([language for _, language in held])
-        right = np.arange(len(held)), truth
-        model.temperature = float(min(np.geomspace(0.05, 20, 60), key=lambda t: -np.log(softmax(logits / t)[right] + 1e-12).mean()))
+        # One more text, of no language, is counted in; else answers that are all right would sharpen without end.
+        aims = (np.eye(len(languages))[truth] * len(held) + 1 / len(languages)) / (len(held) + 1)
+        model.temperature = float(min(np.geomspace(0.05, 20, 60), key=lambda t: -(aims * np.log(softmax(logits / t) + 1e-12)).sum(1).mean()))
         chances = softmax(logits / model.temperature)
         # Half of what the least certain right answers reach, so that sound texts of a known language pass.
         good = chances.max(1)[chances.argmax(1) == truth]
         model.threshold = float(np.quantile(good, 0.001) / 2) if len(good) else 0.0
+        turned = [features(text[::-1]) for i, (text, _) in enumerate(examples) if not i % 5 and len(rows[i][0])]
+        common, backwards = (np.array([[h[f].mean() for h in habits] for f in some]) for some in ([f for f, _ in held], turned))
+        model.usual, model.least = _least_common(common, backwards, truth)
     return model
 
 

@@ -65,6 +65,18 @@ def test_languages_of_unseen_texts(documents):
     assert language.identify_languages(documents(test), language.fit([])).where("lang_pred <> 'und'").count() == 0
 
 
+def test_texts_in_an_unlearned_language_are_rejected(documents):
+    sounds = {"aa": ["ka", "lo", "mi", "tan"], "bb": ["sch", "ung", "ei", "tan"], "cc": ["pre", "ost", "ina", "lo"], "dd": ["дом", "ле", "са"]}
+    rng = random.Random(2)
+    text = lambda lang, words: " ".join("".join(rng.choices(sounds[lang], k=3)) for _ in range(words))
+    for learned in (["aa"], ["aa", "bb"], ["aa", "bb", "cc"]):
+        model = language.fit([(text(lang, 30), lang) for lang in rng.choices(learned, k=300)])
+        rows = [(i, text(lang, rng.choice([3, 30, 300])), lang) for i, lang in enumerate(rng.choices(list(sounds), k=300))]
+        kept = {r.doc_id for r in language.keep_identified(documents(rows), model).collect()}
+        assert np.mean([i in kept for i, _, lang in rows if lang in learned]) > 0.98
+        assert np.mean([i in kept for i, _, lang in rows if lang not in learned]) < 0.02
+
+
 def test_articles_without_their_surroundings(spark):
     body = "<h1>Title</h1><p>First, with a <a href=x>link</a> &amp; more,\n of it.<p>Second &eacute;.<br>Next"
     around = "<nav><a>Menu</a></nav><div class='ad'>Buy, buy, buy</div>{}<div id='comments'><p>Nice, very, nice</p></div><footer>End</footer>"
