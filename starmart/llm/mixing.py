@@ -176,14 +176,15 @@ def taken_words(parts: Column) -> Column:
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mix as whole documents, in shard order: each row as often as the mix reads it, rounded to whole readings.
 
-    All columns are kept.  Documents without words are left out, as they carry no weight.
+    All columns are kept.  Documents without words are left out, as they carry no weight.  Rows that share a
+    doc_id are read equally often, as often as the one that the mix reads most; so are rows without a doc_id.
     """
     plan = mix_plan(docs, **settings).where(F.size("parts") > 0).select(
         F.col("doc_id").alias("mixed_id"), F.round(taken_words(F.col("parts")) / F.col("size")).cast("int").alias("copies"),
         F.col("parts")[0]["shard"].alias("shard"), F.col("parts")[0]["place"].alias("place")).where("copies > 0")
     # Rows that share a doc_id are one document here.
     plan = plan.groupBy("mixed_id").agg(F.max("copies").alias("copies"), F.min(F.struct("shard", "place")).alias("spot"))
-    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"))
-    mixed = rows.join(plan, F.col("row.doc_id") == F.col("mixed_id")).select(
+    rows = docs.where(F.col("doc_id").isNotNull() | (word_count(F.col("text")) > 0)).select(F.struct(*(docs[c] for c in docs.columns)).alias("row"))
+    mixed = rows.join(plan, F.col("row.doc_id").eqNullSafe(F.col("mixed_id"))).select(
         "row", "spot", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("reading"))
     return mixed.repartitionByRange("spot", "reading").sortWithinPartitions("spot", "reading").select("row.*")

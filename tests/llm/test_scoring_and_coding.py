@@ -171,3 +171,9 @@ def test_mix_meets_targets_and_shards_are_disjoint(documents):
     assert max(shards.values()) - min(shards.values()) <= 8 * len(sizes) + 8
     assert mixing.mixed_documents(documents(rows), shard_words=4000).columns == documents(rows).columns
     assert mixing.mix_plan(documents([])).count() == 0
+
+
+def test_mix_holds_documents_without_id(documents):
+    rows = [(1, "one two"), (None, "three four"), (None, "five six"), (None, ""), (2, "seven eight")]
+    mixed = {r.text for r in mixing.mixed_documents(documents(rows), share=2.0).collect()}
+    assert mixed == {"one two", "three four", "five six", "seven eight"}
