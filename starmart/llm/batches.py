@@ -18,16 +18,17 @@ def utf8(column: str) -> Column:
     return F.encode(F.col(column).cast("string"), "UTF-8")
 
 
-def map_rows(df: DataFrame, rows: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
+def map_rows(df: DataFrame, rows: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str, out_rows: int | None = None) -> DataFrame:
     """Apply ``rows`` (an iterator of input tuples to an iterator of output tuples) to each partition.
 
-    Results leave in batches of at most ``OUT_ROWS`` rows, so a task's memory does not depend on how many
+    Results leave in batches of at most ``out_rows`` rows (``OUT_ROWS`` unless given), so a task's memory does not depend on how many
     rows a document gives.
     """
     ship_library(df.sparkSession)
     kind = _parse_datatype_string(schema)
     assert isinstance(kind, StructType)
     target = to_arrow_schema(kind)
+    most = out_rows or OUT_ROWS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def values() -> Iterator[tuple]:
@@ -37,7 +38,7 @@ def map_rows(df: DataFrame, rows: Callable[[Iterator[tuple]], Iterator[tuple]],
         held: list[tuple] = []
         for row in rows(values()):
             held.append(row)
-            if len(held) >= OUT_ROWS:
+            if len(held) >= most:
                 yield _batch(held, target)
                 held = []
         if held:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, exact, html, language, lines, mixing, neighbours, ngrams, simhash, substrings
+from starmart.llm import bpe, exact, html, language, lines, mixing, neighbours, ngrams, quality, search, simhash, substrings, tries
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -77,3 +77,20 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of all sources at target weights takes of every document."""
     plan = mixing.mix_plan(_table(spark, data_dir, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", mixing.taken_words(F.col("parts")).alias("taken"), "parts")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, to find items that leaked into the collection."""
+    return search.search_documents(_table(spark, data_dir, "benchmark"), _table(spark, data_dir, "documents"), top=20)
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What conversations with shared openings have in common, node by node of their prefix trie."""
+    turns = tries.first_turns(_table(spark, data_dir, "conversations"))
+    return tries.prefix_trie(tries.shared_openings(turns))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, by a model that never saw the labels of a quarter of them."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    return quality.score_quality(docs, quality.train_quality_model(docs, labels.where(~quality.held_out(F.col("doc_id")))))
