@@ -415,9 +415,10 @@ GATED_FACT_COLUMNS = ["playid", "start_time", "userid", "level", "songid", "arti
                       "user_agent"]
 
 
-def fact_gated(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:
+def fact_gated(staged_events: DataFrame, staged_songs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Plays left-joined to every staged song at whole-second durations; MD5 play id; second grain.
 
+    ``keep`` names further columns of the plays to carry along.
     ``staged_events`` is the by-position staging (lower-case names, ``ts`` in epoch milliseconds).
     """
     records = staged_songs.where(F.col("title").isNotNull() & F.col("artist_name").isNotNull()
@@ -428,7 +429,7 @@ def fact_gated(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:
     start = epoch_ms_to_second("ts")
     return matched.select(play_hash(F.col("sessionid"), start).alias("playid"), start.alias("start_time"),
                           "userid", "level", "songid", "artistid", "sessionid", "location",
-                          F.col("useragent").alias("user_agent"))
+                          F.col("useragent").alias("user_agent"), *(keep or []))
 
 
 _GATED_FACT_BODY = f"""

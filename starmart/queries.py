@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.jobs import archive, gated, lake, relational, sql_loads, warehouse
+from starmart.jobs import archive, gated, lake, relational, rematch, sql_loads, warehouse
 from starmart.jobs import serving as serving_job
 from starmart.operators import quality as quality_ops
 from starmart.operators.sinks import KEY_HASH, write_colocated, write_jdbc
@@ -713,3 +713,14 @@ def upgrade_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the upgrade model on a hash split of free listeners; returns every listener's score."""
     scored, _ = model.upgrade_scores(_inputs(spark, data_dir).log_events)
     return scored
+
+
+def catalog_refresh_rematch(spark: SparkSession, data_dir: str, first_catalog: str = "file_path RLIKE '^song_data/[A-M]'") -> DataFrame:
+    """Load the fact with part of the catalog, let the rest arrive, and report per day which plays it reached.
+
+    ``first_catalog`` is the condition on song_catalog that picks the part known at first.
+    """
+    i = _inputs(spark, data_dir)
+    database, location = _database(spark, "refresh")
+    ensure_namespace(spark, database, location)
+    return rematch.refresh_report(spark, i.log_events, i.song_catalog.where(first_catalog), i.song_catalog, database, location)
