@@ -4,7 +4,9 @@ Artists and songs are inserted first-row-per-key; song records and plays that br
 quarantined; time takes the distinct play timestamps (weekday Monday=0); users keep their first names and gender and take
 the last level; the fact gets one row per accepted play with a first-match song lookup and serial ids
 that continue after the largest stored id.  Keys, foreign keys, domains and lengths are checked on the
-batch before anything is appended; a failed check rejects the load.
+batch before anything is appended; a failed check rejects the load and leaves nothing of it behind.
+
+The fact is made of loads: each is written to a folder of its own and appears to readers all at once.
 """
 
 from __future__ import annotations
@@ -23,8 +25,9 @@ from starmart.functions.time import calendar_parts, epoch_ms_to_timestamp
 from starmart.operators import quality
 from starmart.operators.filters import plays
 from starmart.operators.joins import catalog_keys, first_match
-from starmart.operators.tables import create_table, ensure_namespace, publish_version, reset_namespace
+from starmart.operators.tables import add_load, create_load_table, create_table, ensure_namespace, publish_version, reset_namespace
 from starmart.plans import checks, merges, star
+from starmart.session import materialize
 
 SONGPLAYS = StructType([StructField(n, t) for n, t in [
     ("songplay_id", LongType()), ("start_time", TimestampType()), ("user_id", IntegerType()),
@@ -76,7 +79,10 @@ def reset(spark: SparkSession, database: str, location: str) -> None:
     """Drop and recreate the namespace and its empty typed tables."""
     reset_namespace(spark, database, location)
     for name, schema in TABLES.items():
-        create_table(spark, f"{database}.{name}", schema)
+        if name == "songplays":
+            create_load_table(spark, f"{database}.{name}", schema, location)
+        else:
+            create_table(spark, f"{database}.{name}", schema)
 
 
 def row_report(batch: dict[str, DataFrame]) -> DataFrame:
@@ -84,18 +90,15 @@ def row_report(batch: dict[str, DataFrame]) -> DataFrame:
 
     These rows stay loaded: a listener without a name is still the parent of their plays.
     """
-    parts = [quality.not_null(batch[name], name, {c: F.col(c) for c in columns}) for name, columns in REQUIRED.items()]
-    for kind, check, rules in (("domain", quality.domains, CODES), ("max_length", quality.max_lengths, LIMITS)):
-        parts += [check(batch[name], name, columns).select("table_name", F.concat(F.lit(f"{kind}:"), "column_name").alias(
-            "check_name"), "observed", "passed") for name, columns in rules.items()]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, [quality.row_checks(batch[name], name, columns, CODES.get(name, {}), LIMITS.get(name, {}))
+                                          for name, columns in REQUIRED.items()])
 
 
 def key_report(batch: dict[str, DataFrame]) -> DataFrame:
     """Primary-key and foreign-key checks of a batch (table_name, check_name, observed, passed)."""
     parts = []
     for name, key in KEYS.items():
-        pk = quality.primary_key(batch[name], name, [key])
+        pk = quality.serial_key(batch[name], name, key) if name == "songplays" else quality.primary_key(batch[name], name, [key])
         parts.append(pk.select("table_name", F.lit(f"primary_key:{key}").alias("check_name"),
                                (F.col("duplicate_keys") + F.col("null_keys")).alias("observed"), "passed"))
     for child, col, parent in FOREIGN_KEYS:
@@ -139,16 +142,15 @@ def run(spark: SparkSession, events: DataFrame, catalog: DataFrame, database: st
     stored = {name: spark.table(f"{database}.{name}") for name in TABLES}
     next_id = stored["songplays"].agg(F.coalesce(F.max("songplay_id") + 1, F.lit(1))).first()[0]
     batch, rejected = build_batch(events, catalog, next_id)
-    # The dimensions are read by the checks and by the writes: keep them (they are small next to the fact,
-    # which is already materialised by the numbering's checkpoint).
+    # The dimensions are read by the checks and by the writes: write them once (the fact is already, by the numbering).
     for name in ("users", "songs", "artists", "time"):
-        batch[name] = batch[name].persist()
+        batch[name] = materialize(batch[name], name)
+    report = materialize(key_report(batch).unionByName(row_report(batch)), "checks")
+    # A duplicate or NULL primary key or a missing parent would corrupt the star: reject the whole load.
+    quality.raise_on_failure(report.where("check_name LIKE '%\\_key:%'"))
+    report.write.mode("append").saveAsTable(f"{database}.quality_report")
     for name, rows in rejected.items():
         rows.write.mode("append").saveAsTable(f"{database}.quarantine_{name}")
-    report = key_report(batch).unionByName(row_report(batch))
-    report.write.mode("append").saveAsTable(f"{database}.quality_report")
-    # A duplicate or NULL primary key or a missing parent would corrupt the star: reject the whole load.
-    quality.raise_on_failure(spark.table(f"{database}.quality_report").where("check_name LIKE '%\\_key:%'"))
     # Dimensions: keep stored rows, add new keys (first row per key) -- users also take the newest level.
     for name in ("artists", "songs", "time"):
         key = KEYS[name]
@@ -158,11 +160,7 @@ def run(spark: SparkSession, events: DataFrame, catalog: DataFrame, database: st
         "user_id", *[F.coalesce(f"s.{c}", f"b.{c}").alias(c) for c in ("first_name", "last_name", "gender")],
         F.coalesce("b.level", "s.level").alias("level"))
     publish_version(spark, users, f"{database}.users", location)
-    batch["songplays"].write.insertInto(f"{database}.songplays")
-    for name in ("users", "songs", "artists", "time"):
-        batch[name].unpersist()
-    return spark.table(f"{database}.songplays")
-
+    return add_load(spark, batch["songplays"], f"{database}.songplays", location)
 
 
 def quarantine_report(spark: SparkSession, database: str) -> DataFrame:
@@ -207,30 +205,37 @@ def append_rows(events: DataFrame, catalog: DataFrame, start_id) -> DataFrame:
 
 def append_load(spark: SparkSession, events: DataFrame, catalog: DataFrame, stored: dict[str, DataFrame],
                 database: str, location: str, strict: bool = False) -> DataFrame:
-    """Merge a new log load into a stored relational star and publish new table versions.
+    """Merge a new log load into a stored relational star.
+
+    ``stored`` holds the tables as they are.  If ``database`` has no fact yet, the stored one becomes its first load;
+    from then on a load writes only its own plays.
 
     ``strict`` raises :class:`LoadRejected`, before anything is written, if a play lacks a required value of the
     fact or of the users table.
 
     Plays are appended with ids continuing after the largest stored id; users are upserted (stored names
     kept, newest level by event time); artists are insert-ignore; time gains the new distinct timestamps.
-    Each table is written to a new folder and the catalog switched to it.  Returns the new fact table.
+    The dimensions are written to a new folder and the catalog switched to it; readers see the plays all at once, after
+    the dimensions they refer to.  Returns the whole fact.
     """
     if strict:
         lacking = checks.plays_lacking_values(events).where("NOT passed").collect()
         if lacking:
             raise LoadRejected([row["check_name"].removeprefix("not_null:") for row in lacking])
     ensure_namespace(spark, database, location)
+    table = f"{database}.songplays"
     top = stored["songplays"].agg(F.max("songplay_id")).first()[0]
     new_plays = append_rows(events, catalog, (top or 0) + 1)
-    fact = stored["songplays"].select(*APPEND_FACT_COLUMNS).unionByName(new_plays)
     users = merges.merge_users(stored["users"], merges.user_batch(events)).select(*merges.USER_COLUMNS)
     artists = merges.merge_artists(stored["artists"], catalog)
-    starts = fact.select("start_time").distinct()
-    time = starts.select("start_time", *calendar_parts(F.col("start_time"), "monday0"))
-    for name, df in (("songplays", fact), ("users", users), ("artists", artists), ("time", time)):
+    starts = new_plays.select("start_time").unionByName((stored["time"] if "time" in stored else stored["songplays"]).select("start_time"))
+    time = starts.distinct().select("start_time", *calendar_parts(F.col("start_time"), "monday0"))
+    if not spark.catalog.tableExists(table):
+        create_load_table(spark, table, new_plays.schema, location)
+        add_load(spark, stored["songplays"].select(*APPEND_FACT_COLUMNS), table, location)
+    for name, df in (("users", users), ("artists", artists), ("time", time)):
         publish_version(spark, df, f"{database}.{name}", location)
-    return spark.table(f"{database}.songplays")
+    return add_load(spark, new_plays, table, location)
 
 
 RELATIONAL_APPEND_LOAD_SQL = """

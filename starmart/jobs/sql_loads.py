@@ -40,11 +40,11 @@ class SqlCheck(NamedTuple):
 STAR_LOADS = [
     TableLoad("songplays", "playid STRING, start_time TIMESTAMP, userid INT, level STRING, songid STRING, "
                            "artistid STRING, sessionid INT, location STRING, user_agent STRING", """
-        SELECT md5(concat(e.sessionid, date_format(e.start_time, 'yyyy-MM-dd HH:mm:ss'))), e.start_time, e.userid,
-               e.level, s.song_id, s.artist_id, e.sessionid, e.location, e.useragent
-        FROM (SELECT *, timestamp_seconds(floor(ts / 1000)) AS start_time FROM staging_events
-              WHERE page = 'NextSong') e
-        LEFT JOIN staging_songs s ON e.song = s.title AND e.artist = s.artist_name AND e.length = s.duration"""),
+        WITH records AS (SELECT title AS song, artist_name AS artist, duration AS length, song_id, artist_id FROM staging_songs),
+        plays AS (SELECT *, timestamp_seconds(floor(ts / 1000)) AS second FROM staging_events WHERE page = 'NextSong')
+        SELECT md5(sessionid || date_format(second, 'yyyy-MM-dd HH:mm:ss')), second, userid, level, song_id, artist_id,
+               sessionid, location, useragent
+        FROM plays LEFT JOIN records USING (song, artist, length)"""),
     TableLoad("users", "userid INT, first_name STRING, last_name STRING, gender STRING, level STRING", """
         SELECT DISTINCT userid, firstname, lastname, gender, level FROM staging_events
         WHERE page = 'NextSong' AND userid IS NOT NULL"""),

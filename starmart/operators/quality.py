@@ -64,6 +64,38 @@ def primary_key(df: DataFrame, table_name: str, keys: list[str]) -> DataFrame:
              ((F.col("duplicate_keys") == 0) & (F.col("null_keys") == 0)).alias("passed"))
 
 
+def serial_key(df: DataFrame, table_name: str, key: str) -> DataFrame:
+    """:func:`primary_key` for a column of whole numbers that are mostly consecutive, such as serial ids.
+
+    Each task marks its ids in bitmaps, so one bit an id is shuffled instead of the id.  Only if ids repeat, or lie so far
+    apart that bitmaps don't pay, are the keys themselves grouped.
+    """
+    k = F.col(key)
+    rows, ids, low, high = df.agg(F.count(F.lit(1)), F.count(k), F.min(k), F.max(k)).first()
+    if ids and high - low < 64 * ids:
+        place = k - F.lit(low) + 1
+        marks = df.where(k.isNotNull()).groupBy(F.bitmap_bucket_number(place).alias("__b")).agg(
+            F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(place))).alias("__n"))
+        if marks.agg(F.sum("__n")).first()[0] == ids:
+            return df.sparkSession.range(1).select(
+                F.lit(table_name).alias("table_name"), F.lit(key).alias("key_columns"), F.lit(0).cast("long").alias("duplicate_keys"),
+                F.lit(rows - ids).cast("long").alias("null_keys"), F.lit(rows == ids).alias("passed"))
+    return primary_key(df, table_name, [key])
+
+
+def row_checks(df: DataFrame, table_name: str, required: list[str], allowed: dict[str, list[str]], limits: dict[str, int]) -> DataFrame:
+    """NULLs in required columns, values outside their set and text over its limit, all counted in one pass.
+
+    One row per rule (``not_null:<column>``, ``domain:<column>``, ``max_length:<column>``) as in :func:`not_null`.
+    """
+    broken = {f"not_null:{c}": F.col(c).isNull() for c in required}
+    broken |= {f"domain:{c}": ~F.col(c).isin(*values) for c, values in allowed.items()}
+    broken |= {f"max_length:{c}": F.char_length(c) > n for c, n in limits.items()}
+    wide = df.agg(*[F.count_if(rule).alias(name) for name, rule in broken.items()])
+    return wide.unpivot([], [F.col(f"`{name}`") for name in broken], "check_name", "observed").select(
+        F.lit(table_name).alias("table_name"), "check_name", F.col("observed").cast("long").alias("observed"), (F.col("observed") == 0).alias("passed"))
+
+
 def foreign_key(child: DataFrame, child_name: str, child_col: str, parent: DataFrame, parent_name: str,
                 parent_col: str) -> DataFrame:
     """Child rows whose non-NULL key has no parent row; NULL keys pass."""

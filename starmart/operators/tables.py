@@ -6,7 +6,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def quote(name: str) -> str:
@@ -61,6 +61,28 @@ def reset_tables(spark: SparkSession, tables: dict[str, StructType]) -> None:
         create_table(spark, table, schema)
 
 
+LOAD = "load"  # the partition column of a table made of loads
+
+
+def create_load_table(spark: SparkSession, table: str, schema: StructType, root: str) -> None:
+    """``CREATE TABLE IF NOT EXISTS`` an empty table that :func:`add_load` appends to."""
+    create_table(spark, table, StructType([*schema.fields, StructField(LOAD, LongType())]), [LOAD], f"{root.rstrip('/')}/{table.replace('.', '_')}")
+
+
+def add_load(spark: SparkSession, df: DataFrame, table: str, root: str) -> DataFrame:
+    """Append rows as one load; returns the table without its load number.
+
+    The rows are written to a folder of their own, and readers see them all at once when the table's catalog entry gains
+    it as a partition.  A load that fails before that leaves the table as it was; no earlier load is read or written.
+    """
+    numbers = [int(row[0].split("=")[1]) for row in spark.sql(f"SHOW PARTITIONS {quote(table)}").collect()]  # one per load
+    folder = f"{root.rstrip('/')}/{table.replace('.', '_')}/{uuid.uuid4().hex}"
+    schema = StructType([f for f in spark.table(table).schema if f.name != LOAD])
+    conform(df, schema).write.parquet(folder)
+    spark.sql(f"ALTER TABLE {quote(table)} ADD PARTITION ({LOAD} = {max(numbers, default=0) + 1}) LOCATION '{folder}'")
+    return spark.table(table).drop(LOAD)
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Match columns to a table by position and cast them to its types (the staging-load rule)."""
     if len(df.columns) != len(schema.fields):

@@ -142,3 +142,38 @@ def test_lookup_by_two_columns_reads_one_bucket(spark, small_dir, tmp_path):
     finally:
         spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
     assert "SelectedBucketsCount: 1 out of 7" in plan
+
+
+def test_rejected_load_leaves_nothing_and_blocks_no_later_one(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from starmart.jobs import relational
+    from starmart.operators.quality import QualityCheckFailed
+    from starmart.sources.inputs import Inputs
+
+    i = Inputs(spark, small_dir)
+    location = str(tmp_path / "rel")
+    first = relational.run(spark, i.log_events, i.song_catalog, "rel_rejected", location).count()
+    tables = {t.name for t in spark.catalog.listTables("rel_rejected")}
+    counts = lambda: {name: spark.table(f"rel_rejected.{name}").count() for name in tables}
+    before = counts()
+    # Made-up catalog: one record lacks its artist.
+    broken = i.song_catalog.withColumn("artist_id", F.when(F.col("song_id") != i.song_catalog.orderBy("song_id").first()["song_id"], F.col("artist_id")))
+    with pytest.raises(QualityCheckFailed):
+        relational.run(spark, i.log_events, broken, "rel_rejected", location, reset_first=False)
+    assert counts() == before
+    assert relational.run(spark, i.log_events, i.song_catalog, "rel_rejected", location, reset_first=False).count() == 2 * first
+
+
+def test_append_writes_only_its_own_plays(spark, small_dir, tmp_path):
+    from starmart.jobs import relational
+    from starmart.sources.inputs import Inputs
+
+    i = Inputs(spark, small_dir)
+    stored = {"songplays": i.prior_songplays, "users": i.prior_users, "artists": i.prior_artists}
+    one = relational.append_load(spark, i.log_events, i.song_catalog, stored, "rel_append", str(tmp_path / "rel"))
+    files, rows = set(one.inputFiles()), one.count()
+    stored = {name: spark.table(f"rel_append.{name}") for name in ("users", "artists", "time")} | {"songplays": one}
+    two = relational.append_load(spark, i.log_events, i.song_catalog, stored, "rel_append", str(tmp_path / "rel"))
+    assert files < set(two.inputFiles())
+    assert two.count() == 2 * rows - i.prior_songplays.count() == two.select("songplay_id").distinct().count()

@@ -71,3 +71,9 @@ def test_not_null_gate_raises_when_enforced(spark, small_dir):
     else:
         with pytest.raises(quality.QualityCheckFailed):
             queries.enforce_not_null(spark, small_dir, enforce=True)
+
+
+@pytest.mark.parametrize("ids", [[1, 2, 3, 4], [5, 5, 6], [7, None, 8, None], [1, 10**12], [None], [], [-3, -2, 2**40, -3]])
+def test_serial_keys_are_checked_like_any_key(spark, ids):
+    df = spark.createDataFrame([(i,) for i in ids], "id long")
+    assert quality.serial_key(df, "t", "id").collect() == quality.primary_key(df, "t", ["id"]).collect()
