@@ -23,6 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.batches import map_rows, send_few_texts
 from starmart.session import ship_library
 
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -30,7 +31,7 @@ PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Stretches that no piece reaches across: a word with its marks and the space before, or white space.
 STRETCHES = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
-KEPT = 300_000  # of a task's stretches whose tokens are remembered
+KEPT, KEPT_SIZE = 300_000, 40  # stretches whose tokens a task remembers, and the most characters of one
 _NONE = -1
 
 
@@ -65,14 +66,15 @@ class Codec:
                 parts.append((rank[a], rank[b]))
             self.pairs.setdefault((rank[a], rank[b]), rank[a + b])
         self.parts = parts
-        self.ids = [vocab[n] for n in names]
+        self.ids = [np.int32(vocab[n]).tobytes() for n in names]
         raw = ["".join(chr(letters[c]) for c in n) for n in names]
         self.sizes = [len(r) for r in raw]
         self.finder = ahocorasick.Automaton()
         by_text = {r: i for i, r in enumerate(raw)}
         for text, i in by_text.items():
-            self.finder.add_word(text, i)
+            self.finder.add_word(text, (len(text) - 1, i))
         self.finder.make_automaton()
+        self.by_text = by_text
         self.shorter = [next((by_text[r[:k]] for k in range(len(r) - 1, 0, -1) if r[:k] in by_text), _NONE) for r in raw]
         self.fits: dict[tuple[int, int], bool] = {}
         self.known: dict[str, bytes] = {}
@@ -114,27 +116,31 @@ class Codec:
     def encode_piece(self, piece: str) -> bytes:
         """Token ids of one piece as packed 32-bit integers."""
         text = piece.encode("utf-8").decode("latin-1")
-        longest = [_NONE] * len(text)
-        for end, token in self.finder.iter(text):  # by end, so the longest token from a byte comes last
-            longest[end + 1 - self.sizes[token]] = token
+        if (token := self.by_text.get(text)) is not None:
+            return self.ids[token]
+        size, sizes, shorter, fits = len(text), self.sizes, self.shorter, self.fits
+        longest = [_NONE] * size
+        for end, (back, token) in self.finder.iter(text):  # by end, so the longest token from a byte comes last
+            longest[end - back] = token
         tokens: list[int] = []
-        open_at = [True] * (len(text) + 1)
-        at, token = 0, longest[0]
-        while at < len(text):
+        closed: set[int] = set()  # places that no valid sequence of tokens reaches
+        at, last, token = 0, _NONE, longest[0]
+        while at < size:
             while token != _NONE:
-                if open_at[at + self.sizes[token]] and (not tokens or self.compatible(tokens[-1], token)):
-                    break
-                token = self.shorter[token]
+                if at + sizes[token] not in closed:
+                    if last == _NONE or (fit := fits.get((last, token))) or fit is None and self.compatible(last, token):
+                        break
+                token = shorter[token]
             if token != _NONE:
                 tokens.append(token)
-                at += self.sizes[token]
-                token = longest[at] if at < len(text) else _NONE
+                at += sizes[token]
+                last, token = token, longest[at] if at < size else _NONE
             else:
-                open_at[at] = False
-                last = tokens.pop()
-                at -= self.sizes[last]
-                token = self.shorter[last]
-        return np.array([self.ids[t] for t in tokens], np.int32).tobytes()
+                closed.add(at)
+                at -= sizes[last]
+                token = shorter[tokens.pop()]
+                last = tokens[-1] if tokens else _NONE
+        return b"".join([self.ids[t] for t in tokens])
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text; the vocabulary's special tokens are recognised where their strings occur."""
@@ -147,9 +153,12 @@ class Codec:
             known = self.known
             if len(known) > KEPT:
                 known.clear()
-            for stretch in set(found).difference(known):
-                known[stretch] = b"".join(map(self.encode_piece, PIECES.findall(stretch)))
+            new = {stretch: b"".join(map(self.encode_piece, PIECES.findall(stretch))) for stretch in set(found).difference(known)}
+            known.update(new)
             out.extend(map(known.__getitem__, found))
+            for stretch in new:
+                if len(stretch) > KEPT_SIZE:  # long ones hardly come again and would fill the memory
+                    del known[stretch]
         return np.frombuffer(b"".join(out), np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes:
@@ -182,6 +191,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     only doc_id and text are read.
     """
     ship_library(docs.sparkSession)
+    send_few_texts(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(_settings(vocabulary))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,8 +207,10 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, ids array<int>")
 
 
-def _decoded(encoded: DataFrame, vocabulary: str, columns, schema: str) -> DataFrame:
+def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
+    """Rows (doc_id, ids, text) from rows (doc_id, ids)."""
     ship_library(encoded.sparkSession)
+    send_few_texts(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(_settings(vocabulary))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,22 +220,26 @@ def _decoded(encoded: DataFrame, vocabulary: str, columns, schema: str) -> DataF
                 part = batch.slice(at, 500)
                 lists = part.column(1)
                 values, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
-                rows = [columns(coder, values[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(c) for c in zip(*rows, strict=True))],
-                                                 [f.split()[0] for f in schema.split(", ")])
+                texts = [coder.decode(values[a:b]).decode() for a, b in zip(ends[:-1], ends[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([part.column(0), lists, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, schema)
+    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
 
 
-def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
-    """Rows (doc_id, ids, text) from rows (doc_id, ids)."""
-    return _decoded(encoded, vocabulary, lambda coder, ids: (ids, coder.decode(ids).decode()), "doc_id long, ids array<int>, text string")
+def digest_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """Count and digests of every whole text's token ids, and the digest of the text decoded from them.
 
+    Columns: doc_id, n_tokens, ids_sha256 (ids in decimal, joined by commas), decoded_sha256.  Texts are encoded and decoded
+    where they are read, so no ids leave the task.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(_settings(vocabulary))
 
-def digest_tokens(encoded: DataFrame, vocabulary: str) -> DataFrame:
-    """Count and digests of the ids and of the decoded text: doc_id, n_tokens, ids_sha256, decoded_sha256."""
-    def columns(coder: Codec, ids: np.ndarray) -> tuple:
-        listed = ",".join(map(coder.decimals.__getitem__, ids.tolist())).encode()
-        return len(ids), hashlib.sha256(listed).hexdigest(), hashlib.sha256(coder.decode(ids)).hexdigest()
+    def run(rows: Iterator[tuple]) -> Iterator[tuple]:
+        coder = codec(shared.value)
+        for doc_id, text in rows:
+            ids = coder.encode(text or "")
+            listed = ",".join(map(coder.decimals.__getitem__, ids.tolist())).encode()
+            yield doc_id, len(ids), hashlib.sha256(listed).hexdigest(), hashlib.sha256(coder.decode(ids)).hexdigest()
 
-    return _decoded(encoded, vocabulary, columns, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    columns = F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
+    return map_rows(docs.select(*columns), run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -59,7 +59,7 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    return bpe.digest_tokens(bpe.encode_documents(_table(spark, data_dir, "documents"), vocabulary()), vocabulary())
+    return bpe.digest_documents(_table(spark, data_dir, "documents"), vocabulary())
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Language, scoring, tokens, extraction, neighbours and mixing on small made-up tables."""
 
+import hashlib
 import math
 import os
 import random
@@ -21,9 +22,12 @@ def test_tokens_equal_the_tokenizers_library(documents):
     texts += ["".join(rng.choice(letters) for _ in range(rng.randrange(50))) for _ in range(300)]
     encoded = bpe.encode_documents(documents(list(enumerate(texts))), path)
     reference = Tokenizer.from_file(path)
+    digests = {r.doc_id: tuple(r)[1:] for r in bpe.digest_documents(documents(list(enumerate(texts))), path).collect()}
+    sha256 = lambda text: hashlib.sha256(text.encode()).hexdigest()
     for r in bpe.decode_documents(encoded, path).collect():
         expected = reference.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
         assert r.ids == expected
+        assert digests[r.doc_id] == (len(expected), sha256(",".join(map(str, expected))), sha256(r.text))
         assert r.text == reference.decode(expected, skip_special_tokens=False) == (texts[r.doc_id] or "")
 
 
