@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
@@ -18,6 +18,19 @@ def utf8(column: str) -> Column:
     return F.encode(F.col(column).cast("string"), "UTF-8")
 
 
+TEXTS_AT_ONCE = 1000
+
+
+def send_few_texts(spark: SparkSession) -> None:
+    """Send whole texts to Python in batches of at most ``TEXTS_AT_ONCE`` rows, from now on in this session.
+
+    Spark's usual batch of 10,000 rows would hold tens of megabytes of text per task, in the executor and in Python alike.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if int(spark.conf.get(setting)) > TEXTS_AT_ONCE:
+        spark.conf.set(setting, str(TEXTS_AT_ONCE))
+
+
 def map_rows(df: DataFrame, rows: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str, out_rows: int | None = None) -> DataFrame:
     """Apply ``rows`` (an iterator of input tuples to an iterator of output tuples) to each partition.
 
@@ -25,6 +38,7 @@ def map_rows(df: DataFrame, rows: Callable[[Iterator[tuple]], Iterator[tuple]],
     rows a document gives.
     """
     ship_library(df.sparkSession)
+    send_few_texts(df.sparkSession)
     kind = _parse_datatype_string(schema)
     assert isinstance(kind, StructType)
     target = to_arrow_schema(kind)

@@ -2,7 +2,7 @@
 
 Features are the hashed character sequences of 1 to 4 bytes inside words, word ends included.  A text is the
 mean of their embeddings; a linear layer and a softmax turn it into probabilities.  Both layers are trained
-by stochastic gradient descent on short samples of labelled texts.  As everything before the softmax is
+by stochastic gradient descent on whole labelled texts.  As everything before the softmax is
 linear, the layers are multiplied into one table of scores per feature, so a whole text is one pass of
 table look-ups.
 
@@ -19,18 +19,17 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import map_rows
+from starmart.llm.batches import map_rows, send_few_texts
 from starmart.session import ship_library
 
 FEATURES = 1 << 16
 SIZES = (1, 2, 3, 4)
 WIDTH = 16
-TRAINING_ROWS = 6000  # labelled texts that the model is fitted on, picked by hash
-SAMPLE_CHARS = 300  # of a text, from its middle, in one training example
+TRAINING_ROWS = 4000  # labelled texts that the model is fitted on, in equal shares for all languages
 TYPICAL = 20  # features of the usual kind that every text is credited with, so that a few odd words reject none
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
@@ -99,11 +98,27 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(-1, keepdims=True)
 
 
-def _habits(rows: list[tuple[np.ndarray, int]], languages: int) -> np.ndarray:
+Counted = tuple[np.ndarray, np.ndarray]  # feature numbers of a text and how often each occurs
+
+
+def counted(text: str) -> Counted:
+    """The features of a whole text with their counts."""
+    parts = [features(text[at:at + _CHUNK]) for at in range(0, len(text), _CHUNK)]
+    numbers, counts = np.unique(np.concatenate(parts) if parts else np.zeros(0, np.uint32), return_counts=True)
+    return numbers.astype(np.uint16), counts.astype(np.uint32)
+
+
+def _means(table: np.ndarray, texts: list[Counted]) -> np.ndarray:
+    """The average of each row of ``table`` over the features of each text."""
+    return np.array([table[:, numbers] @ (counts / counts.sum()) for numbers, counts in texts])
+
+
+def _habits(rows: list[tuple[Counted, int]], languages: int) -> np.ndarray:
     """Log frequency of every feature in the texts of each language; unseen ones count as half a sight."""
-    found = [[f for f, language in rows if language == i] for i in range(languages)]
-    counts = np.array([np.bincount(np.concatenate(f), minlength=FEATURES) if f else np.zeros(FEATURES) for f in found]) + 0.5
-    return np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32) if languages else np.zeros((0, FEATURES), np.float32)
+    counts = np.full((languages, FEATURES), 0.5)
+    for (numbers, found), language in rows:
+        counts[language][numbers] += found
+    return np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32)
 
 
 def _least_common(common: np.ndarray, backwards: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,35 +138,43 @@ def _least_common(common: np.ndarray, backwards: np.ndarray, truth: np.ndarray)
     return usual, least
 
 
-def fit(examples: list[tuple[str, str]], epochs: int = 4, rate: float = 0.5, seed: int = 1) -> LanguageModel:
-    """Train on (text, language) pairs; every fifth pair is held back for the calibration."""
-    languages = sorted({language for _, language in examples})
+def fit(examples: list[tuple[str, str]]) -> LanguageModel:
+    """Train on (text, language) pairs."""
+    return fit_counted([(counted(text), counted(text[::-1]), language) for text, language in examples])
+
+
+def fit_counted(examples: list[tuple[Counted, Counted, str]], epochs: int = 4, rate: float = 0.5, seed: int = 1) -> LanguageModel:
+    """Train on texts given as their features, the features of the text read backwards, and the language.
+
+    Every fifth text is held back for the calibration.
+    """
+    examples = [x for x in examples if len(x[0][0])]
+    languages = sorted({language for *_, language in examples})
     number = {language: i for i, language in enumerate(languages)}
     random = np.random.default_rng(seed)
     embeddings = random.normal(0, 0.1, (FEATURES, WIDTH)).astype(np.float32)
-    weights, bias = np.zeros((WIDTH, len(languages)), np.float32), np.zeros(len(languages), np.float32)
-    weights += random.normal(0, 0.1, weights.shape).astype(np.float32)
-    rows = [(features(text), number[language]) for text, language in examples]
-    train = [row for i, row in enumerate(rows) if i % 5 and len(row[0])]
-    held = [row for i, row in enumerate(rows) if not i % 5 and len(row[0])]
+    weights, bias = random.normal(0, 0.1, (WIDTH, len(languages))).astype(np.float32), np.zeros(len(languages), np.float32)
+    train = [(text, number[language]) for i, (text, _, language) in enumerate(examples) if i % 5]
+    held = [(text, turned, number[language]) for i, (text, turned, language) in enumerate(examples) if not i % 5]
     steps = epochs * len(train)
     for step, at in enumerate(np.concatenate([random.permutation(len(train)) for _ in range(epochs)]) if train else []):
-        found, language = train[at]
-        mean = embeddings[found].mean(0)
+        (found, counts), language = train[at]
+        share = (counts / counts.sum()).astype(np.float32)
+        mean = share @ embeddings[found]
         error = softmax(mean @ weights + bias)
         error[language] -= 1
-        pace = rate * (1 - step / steps)
+        pace = np.float32(rate * (1 - step / steps))
         back = weights @ error
         weights -= pace * np.outer(mean, error)
-        bias -= pace * 0.1 * error
-        # The mean's gradient is shared out; features of one text move together.
-        embeddings[np.unique(found)] -= pace * back / 4
+        bias -= pace * np.float32(0.1) * error
+        # Each embedding's gradient is its share of the mean; the larger pace makes up for averaging many of them.
+        embeddings[found] -= pace * np.sqrt(np.float32(len(found))) * np.outer(share, back)
     habits = _habits(train, len(languages))
     model = LanguageModel(languages, np.ascontiguousarray((embeddings @ weights).T), bias, habits,
                           np.zeros(len(languages)), np.full(len(languages), -np.inf))
     if held:
-        logits = np.array([[s[found].mean() for s in model.scores] + bias for found, _ in held])
-        truth = np.array([language for _, language in held])
+        logits = _means(model.scores, [text for text, *_ in held]) + bias
+        truth = np.array([language for *_, language in held])
         # One more text, of no language, is counted in; else answers that are all right would sharpen without end.
         aims = (np.eye(len(languages))[truth] * len(held) + 1 / len(languages)) / (len(held) + 1)
         model.temperature = float(min(np.geomspace(0.05, 20, 60), key=lambda t: -(aims * np.log(softmax(logits / t) + 1e-12)).sum(1).mean()))
@@ -159,21 +182,34 @@ def fit(examples: list[tuple[str, str]], epochs: int = 4, rate: float = 0.5, see
         # Half of what the least certain right answers reach, so that sound texts of a known language pass.
         good = chances.max(1)[chances.argmax(1) == truth]
         model.threshold = float(np.quantile(good, 0.001) / 2) if len(good) else 0.0
-        turned = [features(text[::-1]) for i, (text, _) in enumerate(examples) if not i % 5 and len(rows[i][0])]
-        common, backwards = (np.array([[h[f].mean() for h in habits] for f in some]) for some in ([f for f, _ in held], turned))
+        common, backwards = (_means(habits, texts) for texts in ([text for text, *_ in held], [turned for _, turned, _ in held]))
         model.usual, model.least = _least_common(common, backwards, truth)
     return model
 
 
 def train_language_model(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Fit on at most ``rows`` texts with a language, picked by hash of their id; the bound keeps the driver's work fixed."""
-    middle = F.greatest(F.lit(1), F.floor((F.length("text") - SAMPLE_CHARS) / 2).cast("int"))
+    """Fit on the whole texts of at most ``rows`` documents with a language, as many of each as there are, up to its share.
+
+    Documents are picked by a hash of their id.  ``rows`` is the only limit; it bounds what the driver holds.
+    """
     labelled = docs.where("text IS NOT NULL AND lang IS NOT NULL").select(
-        F.xxhash64("doc_id", F.lit(3)).alias("pick"), F.substring(F.col("text"), middle, F.lit(SAMPLE_CHARS)).alias("sample"), "lang")
-    # Thin out first, so that what the tasks send to the driver does not grow with their number.
-    share = min(1.0, 1.5 * rows / max(1, labelled.count()))
-    picked = labelled.where(F.pmod("pick", F.lit(1 << 30)) <= int(share * (1 << 30)))
-    return fit([(r["sample"], r["lang"]) for r in picked.orderBy("pick", "sample", "lang").limit(rows).collect()])
+        F.xxhash64("doc_id", F.lit(3)).alias("pick"), F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
+    sizes = dict(labelled.groupBy("lang").count().collect())  # one row per language
+    quota = max(1, rows // max(1, len(sizes)))
+    # Thin out by hash first, so that what the tasks send to the driver does not grow with their number.
+    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, int(min(1.0, 1.5 * quota / n) * (1 << 30)))]) if sizes else None
+    thin = labelled.where(F.pmod("pick", F.lit(1 << 30)) <= share[F.col("lang")]) if sizes else labelled
+
+    def run(found: Iterator[tuple]) -> Iterator[tuple]:
+        for pick, lang, text in found:
+            yield pick, lang, *(part.tobytes() for way in (text, text[::-1]) for part in counted(way))
+
+    picked: dict[str, list[tuple]] = {}
+    for row in sorted(map(tuple, map_rows(thin, run, "pick long, lang string, a binary, b binary, c binary, d binary").collect())):
+        if len(own := picked.setdefault(row[1], [])) < quota:
+            own.append(row)
+    pair = lambda numbers, counts: (np.frombuffer(numbers, np.uint16), np.frombuffer(counts, np.uint32))
+    return fit_counted([(pair(a, b), pair(c, d), lang) for _, lang, a, b, c, d in sorted(row for own in picked.values() for row in own)])
 
 
 def held_out(docs_id: Column) -> Column:
@@ -198,12 +234,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose language the model accepts, with all their columns."""
+    """The documents whose language the model accepts, with all their columns; none if it has learned no language."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     ship_library(docs.sparkSession)
+    send_few_texts(docs.sparkSession)
+    at = docs.columns.index("text")
 
-    @F.pandas_udf("boolean")
-    def accepted(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: shared.value.predict(text)[2]).astype(bool)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 500):
+                part = batch.slice(start, 500)
+                yield part.filter(pa.array([shared.value.predict(text)[2] for text in part.column(at).to_pylist()], pa.bool_()))
 
-    return docs.where(accepted(docs["text"].cast("string")))
+    return docs.mapInArrow(run, docs.schema)

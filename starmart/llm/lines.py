@@ -238,8 +238,10 @@ def line_numbers(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     return removed_lines(texts, similarity).groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("gone"))
 
 
-def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with the lines removed that match an earlier line; adds n_lines and n_removed.
+def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, lines: str = "n_lines", removed: str = "n_removed") -> DataFrame:
+    """``docs`` with the lines removed that match an earlier line; adds their number before, and how many went.
+
+    ``lines`` and ``removed`` name these two columns, which replace columns of the same names.
 
     Earlier means a smaller (doc_id, line number).  Matching is judged on the input: a removed line still
     removes later ones.  Lines without words stay.  One row per input row with all columns; a NULL text
@@ -250,8 +252,8 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     joined = rows.join(gone, F.col("row.doc_id") == F.col("gone_id"), "left")
     text = F.split(F.col("row.text"), "\n")
     kept = F.filter(text, lambda line, i: ~F.array_contains(F.col("gone"), i))
-    names = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
+    names = [c for c in docs.columns if c not in (lines, removed)]
     return joined.select(*(F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n")).alias("text")
                            if c == "text" else F.col("row")[c].alias(c) for c in names),
-                         F.coalesce(F.size(text), F.lit(0)).cast("long").alias("n_lines"),
-                         F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"))
+                         F.coalesce(F.size(text), F.lit(0)).cast("long").alias(lines),
+                         F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias(removed))
