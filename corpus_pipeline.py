@@ -16,13 +16,17 @@ from starmart.session import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents whose language is recognised with enough certainty."""
+    """Keep the documents whose language is recognised with enough certainty; without any known ``lang`` none is."""
     return language.keep_identified(docs, language.train_language_model(docs))
 
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove lines that nearly repeat an earlier one, and documents of which no word is left by that."""
-    left = lines.remove_repeated_lines(docs).where("n_removed = 0 OR text RLIKE '[^\\\\x20\\\\x09-\\\\x0D]'")
+    unused = "removed"
+    while unused in docs.columns:
+        unused += "_"
+    marked = lines.remove_repeated_lines(docs, lines=f"{unused}_of", removed=unused)
+    left = marked.where(f"{unused} = 0 OR text RLIKE '[^\\\\x20\\\\x09-\\\\x0D]'")
     changed = {"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
     return left.withColumns(changed).select(docs.columns)
 
