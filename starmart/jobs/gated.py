@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators.quality import raise_on_failure
 from starmart.operators.tables import ensure_namespace, load_table
 from starmart.plans import checks, star
+from starmart.session import materialize
 from starmart.sources.staging import stage_table
 
 
@@ -19,7 +20,8 @@ def run(spark: SparkSession, events: DataFrame, catalog: DataFrame, database: st
     ensure_namespace(spark, database, location)
     staged_events = stage_table(spark, events, f"{database}.staging_events", "by_position")
     staged_songs = stage_table(spark, catalog, f"{database}.staging_songs", "songs")
-    fact = star.fact_gated(staged_events, staged_songs)
+    # Written once: the fact table and the time rows are both made from it.
+    fact = materialize(star.fact_gated(staged_events, staged_songs), "gated-fact")
     load_table(spark, fact, f"{database}.songplays", fact.schema, replace=replace)
     stored_fact = spark.table(f"{database}.songplays")
     tables = checks.gated_dimensions(staged_events, staged_songs, fact)

@@ -4,6 +4,7 @@ and merges that publish a new version of a table before switching readers over t
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
@@ -61,6 +62,21 @@ def reset_tables(spark: SparkSession, tables: dict[str, StructType]) -> None:
         create_table(spark, table, schema)
 
 
+def reset_report(spark: SparkSession, database: str, declared: dict[str, StructType], tables: Sequence[str]) -> DataFrame:
+    """Reset the named tables of a database and describe all declared ones: one row per table and column.
+
+    table_name, position (from 1), column_name, data_type, rows_before, rows_after.  A declared table that isn't stored yet
+    counts as empty and is created if it is named.
+    """
+    count = lambda name: spark.table(f"{database}.{name}").count() if spark.catalog.tableExists(f"{database}.{name}") else 0
+    before = {name: count(name) for name in declared}
+    reset_tables(spark, {f"{database}.{name}": declared[name] for name in tables})
+    rows = [(name, position, field.name, field.dataType.simpleString(), before[name], after)
+            for name in declared if spark.catalog.tableExists(f"{database}.{name}")
+            for after in [count(name)] for position, field in enumerate(spark.table(f"{database}.{name}").schema, start=1)]
+    return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string, rows_before long, rows_after long")
+
+
 LOAD = "load"  # the partition column of a table made of loads
 
 

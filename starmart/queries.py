@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from starmart.jobs import archive, gated, lake, relational, sql_loads, warehouse
 from starmart.jobs import serving as serving_job
 from starmart.operators import quality as quality_ops
-from starmart.operators.sinks import KEY_HASH, write_colocated, write_jdbc
-from starmart.operators.tables import ensure_namespace, load_table, publish_version
+from starmart.operators.sinks import KEY_HASH, write_jdbc
+from starmart.operators.spread import join_spread, write_spread
+from starmart.operators.tables import ensure_namespace, load_table, publish_version, reset_report
 from starmart.plans import approx, audits, checks, clusters, listeners, merges, model, recommend, reports, serving, star
 from starmart.session import materialize, use_utc, work_dir
-from starmart.schemas import CSV_LOG_ROW, LOG_EVENT, SONG_RECORD
+from starmart.schemas import CSV_LOG_ROW, INPUT_TABLES, LOG_EVENT, SONG_RECORD
 from starmart.sources import files, views
 from starmart.sources.inputs import Inputs
 from starmart.sources.staging import parse_csv_log as parse_csv_rows
@@ -410,16 +411,17 @@ def warehouse_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def colocated_plays_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day-grain fact joined to artists, both stored bucketed alike on artist_id."""
+    """Day-grain fact joined to artists, both stored bucketed alike on artist_id, a popular one spread over buckets."""
     i = _inputs(spark, data_dir)
     database, location = _database(spark, "warehouse")
     fact = star.fact_warehouse(stage_events_by_name(i.log_events), stage_songs(i.song_catalog))
     artists = i.song_catalog.select("artist_id", F.col("artist_name").alias("name"),
                                     F.col("artist_location").alias("location")).distinct()
     ensure_namespace(spark, database, location)
-    write_colocated(fact, f"{database}.songplays", "artist_id", sort_by=["start_time"])
-    write_colocated(artists, f"{database}.artists", "artist_id")
-    return warehouse.colocated_join(spark, database)
+    write_spread(fact, artists, f"{database}.songplays", f"{database}.artists", "artist_id", ["start_time"])
+    stored = {name: spark.table(f"{database}.{name}") for name in ("songplays", "artists")}
+    joined = join_spread(stored["songplays"].drop("location"), stored["artists"], "artist_id")
+    return joined.select("start_time", "song_id", "artist_id", "name", "location")
 
 
 def staged_star_load_gated(spark: SparkSession, data_dir: str, replace: bool = False) -> DataFrame:
@@ -713,3 +715,21 @@ def upgrade_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the upgrade model on a hash split of free listeners; returns every listener's score."""
     scored, _ = model.upgrade_scores(_inputs(spark, data_dir).log_events)
     return scored
+
+
+def reset_star_tables(spark: SparkSession, data_dir: str, tables: Sequence[str] = ("users", "artists", "songplays")) -> DataFrame:
+    """Store the star as it was before the load, reset the named tables, and report every column with the row counts."""
+    i = _inputs(spark, data_dir)
+    database, location = _database(spark, "reset")
+    ensure_namespace(spark, database, location)
+    stored = {"users": i.prior_users, "artists": i.prior_artists, "songplays": i.prior_songplays}
+    for name, df in stored.items():
+        load_table(spark, df, f"{database}.{name}", df.schema)
+    return reset_report(spark, database, {name: df.schema for name, df in stored.items()}, tables)
+
+
+_RESET_TYPES = {"long": "bigint", "string": "string", "timestamp": "timestamp", "double": "double"}
+RESET_STAR_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{table.removeprefix('prior_')}' AS table_name, {position} AS position, '{field.name}' AS column_name, "
+    f"'{_RESET_TYPES[field.dataType.typeName()]}' AS data_type, (SELECT count(*) FROM {table}) AS rows_before, 0::BIGINT AS rows_after"
+    for table in ("prior_users", "prior_artists", "prior_songplays") for position, field in enumerate(INPUT_TABLES[table].fields, start=1))
