@@ -21,7 +21,7 @@ from starmart.operators import quality as quality_ops
 from starmart.operators.sinks import KEY_HASH, write_jdbc
 from starmart.operators.spread import join_spread, write_spread
 from starmart.operators.tables import ensure_namespace, load_table, publish_version, reset_report
-from starmart.plans import approx, audits, checks, clusters, listeners, merges, model, recommend, reports, serving, star
+from starmart.plans import approx, audits, business, checks, clusters, listeners, merges, model, recommend, reports, serving, star
 from starmart.session import materialize, use_utc, work_dir
 from starmart.schemas import CSV_LOG_ROW, INPUT_TABLES, LOG_EVENT, SONG_RECORD
 from starmart.sources import files, views
@@ -733,3 +733,14 @@ RESET_STAR_TABLES_SQL = " UNION ALL ".join(
     f"SELECT '{table.removeprefix('prior_')}' AS table_name, {position} AS position, '{field.name}' AS column_name, "
     f"'{_RESET_TYPES[field.dataType.typeName()]}' AS data_type, (SELECT count(*) FROM {table}) AS rows_before, 0::BIGINT AS rows_after"
     for table in ("prior_users", "prior_artists", "prior_songplays") for position, field in enumerate(INPUT_TABLES[table].fields, start=1))
+
+
+def artist_payout_monthly(spark: SparkSession, data_dir: str, amount: float = 1.0) -> DataFrame:
+    """Monthly royalty statement: every paying listener's amount, split among the artists the listener played."""
+    i = _inputs(spark, data_dir)
+    return business.artist_payout_monthly(i.log_events, i.song_catalog, amount)
+
+
+def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The largest number of listening sessions open at the same moment in every hour."""
+    return business.peak_concurrent_sessions(_inputs(spark, data_dir).log_events)
