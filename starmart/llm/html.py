@@ -4,8 +4,8 @@ A page is read into a tree of its block elements.  Every paragraph gives points
 commas to the elements above it, the nearest most, less what its links hold of it.  The element with the
 most points is the heart of the article.  Siblings that also score well belong to it, and so do headings and
 text of any length around it, up to the element that holds the title, unless they are mostly links.  Elements
-that are boilerplate by tag or by name (menus, adverts, forms, comments and so on) are left out first; a form
-stays if it is wrapped around the article or most of the page's text.
+that are boilerplate by tag or by name (menus, adverts, forms, comments and so on) are left out first, unless they are
+wrapped around the article.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from starmart.llm.batches import map_rows
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small "
              "span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = set("script style noscript template head title iframe object svg math canvas audio video select button "
+UNSEEN = set("script style noscript template head title iframe object svg math canvas audio video select "
              "textarea nav aside footer menu dialog".split())
 #: What a head may hold; anything else ends it, as its end tag and the body's start tag may be left out.
 IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
@@ -32,6 +32,8 @@ NAMES = set("ad ads advert adverts advertisement advertising adsense sponsor spo
             "subscription signup login sidebar complementary menu nav navbar navigation breadcrumb breadcrumbs pagination pager "
             "footer contentinfo masthead topbar toolbar share sharing social related recommended recommendations widget "
             "hidden search form".split())
+#: Those of them that mark readers' comments.
+COMMENTS = set("comment comments disqus respond reply replies".split())
 ARTICLE = {"article", "main"}
 #: An element of the first kind ends an open element of the second.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -41,19 +43,21 @@ SIBLING = 0.2  # of the best score
 
 
 class Node:
-    __slots__ = ("tag", "parent", "dropped", "inside", "score", "text", "linked")
+    __slots__ = ("tag", "parent", "dropped", "doubt", "inside", "score", "text", "linked")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool):
-        self.tag, self.parent = tag, parent
+    def __init__(self, tag: str, parent: Node | None, dropped: bool, doubt: bool = False):
+        self.tag, self.parent, self.doubt = tag, parent, doubt
         self.dropped = dropped or bool(parent and parent.dropped)
         self.inside = tag in ARTICLE or bool(parent and parent.inside)
         self.score, self.text, self.linked = 0.0, 0, 0
 
-    def within(self, other: Node) -> bool:
-        node = self
-        while node and node is not other:
+    def line(self) -> dict[Node, None]:
+        """The element and all above it, nearest first."""
+        found, node = {}, self
+        while node:
+            found[node] = None
             node = node.parent
-        return node is not None
+        return found
 
 
 class PageReader(HTMLParser):
@@ -62,9 +66,11 @@ class PageReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.node = Node("", None, False)
+        self.nodes = [self.node]  # in page order
+        self.link_in: Node | None = None  # the block that an open link began in
         self.blocks: list[tuple[Node, str, int]] = []
         self.parts: list[str] = []
-        self.links = self.linked = 0
+        self.linked = 0
 
     def end_block(self) -> None:
         if self.parts:
@@ -76,7 +82,15 @@ class PageReader(HTMLParser):
     def end_head(self) -> None:
         if self.node.tag == "head":
             self.end_block()
+            self.leave(self.node)
+
+    def leave(self, node: Node) -> None:
+        """Go on in the parent of ``node``; a link that was left open ends with the block that it began in."""
+        while self.link_in and self.node is not node.parent:
+            if self.node is self.link_in:
+                self.link_in = None
             self.node = self.node.parent
+        self.node = node.parent
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "body":
@@ -86,51 +100,58 @@ class PageReader(HTMLParser):
         if tag == "br":
             self.parts.append(" ")
         elif tag == "a":
-            self.links = 1
+            self.link_in = self.node if any(key == "href" for key, _ in attrs) else None
         elif tag not in INLINE:
             self.end_block()
             if self.node.tag == "p" or self.node.tag in HEADINGS:
-                self.node = self.node.parent
+                self.leave(self.node)
             at = self.node
             while at.parent and at.tag not in HOLDS and tag in ENDS:
                 if at.tag in ENDS[tag]:
-                    self.node = at.parent
+                    self.leave(at)
                 at = at.parent
             if tag not in VOID:
-                self.node = Node(tag, self.node, self.is_boilerplate(tag, attrs))
+                self.node = Node(tag, self.node, self.is_boilerplate(tag, attrs), tag in ("form", "button") or self.is_doubtful(tag, attrs))
+                self.nodes.append(self.node)
 
     def is_boilerplate(self, tag: str, attrs: list) -> bool:
+        """Whether an element is surely no part of the article."""
         if tag in UNSEEN or tag == "header" and not self.node.inside:
             return True
-        if tag in ("html", "body") or tag in ARTICLE and not self.node.inside and "comment" not in str(attrs):
+        if tag in ("html", "body"):
+            return False
+        if any(key in ("class", "id", "role") and set(re.split(r"[^a-z0-9]+", (value or "").lower())) & COMMENTS for key, value in attrs):
+            return True
+        return not (tag in ARTICLE and not self.node.inside) and any(
+            key in ("hidden", "aria-hidden") and value != "false" or key == "style" and re.search(r"display:\s*none", value or "") for key, value in attrs)
+
+    def is_doubtful(self, tag: str, attrs: list) -> bool:
+        """Whether an element's names say that it is no part of the article."""
+        if tag in ("html", "body") or tag in ARTICLE and not self.node.inside:
             return False
         for key, value in attrs:
-            if key in ("hidden", "aria-hidden") and value != "false" or key == "style" and re.search(r"display:\s*none", value or ""):
-                return True
             if key in ("class", "id", "role"):
                 words = set(re.split(r"[^a-z0-9]+", (value or "").lower()))
-                if tag == "form":
-                    words.discard("form")
                 if words & NAMES or "header" in words and not self.node.inside:
                     return True
         return False
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
-            self.links = 0
+            self.link_in = None
         elif tag not in INLINE and tag not in VOID:
             self.end_block()
             at = self.node
             while at.parent and at.tag != tag:
                 at = at.parent
             if at.parent:
-                self.node = at.parent
+                self.leave(at)
 
     def handle_data(self, data: str) -> None:
         if data.strip():
             self.end_head()
         self.parts.append(data)
-        if self.links:
+        if self.link_in:
             self.linked += len(data.strip())
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -139,30 +160,48 @@ class PageReader(HTMLParser):
         return end + 1 if end >= 0 else -1
 
 
-def _without_forms(blocks: list[tuple[Node, str, int]]) -> list[tuple[Node, str, int]]:
-    """The blocks outside forms, and those in forms that hold a marked article or most of the page's text."""
-    sizes: dict[Node, int] = {}
-    wrappers: set[Node] = set()
-    forms: list[list[Node]] = []
-    for node, text, _ in blocks:
-        above, marked = [], False
-        while node:
-            marked = marked or node.tag in ARTICLE
-            if node.tag == "form":
-                above.append(node)
-                sizes[node] = sizes.get(node, 0) + len(text)
-                if marked:
-                    wrappers.add(node)
-            node = node.parent
-        forms.append(above)
-    total = sum(len(text) for _, text, _ in blocks)
-    wrappers.update(form for form, size in sizes.items() if 2 * size > total)
-    return [block for block, above in zip(blocks, forms, strict=True) if wrappers.issuperset(above)]
+def _sizes(blocks: list[tuple[Node, str, int]], nodes: list[Node]) -> None:
+    """Set every element's length of text and of links to what these blocks hold of it."""
+    for node in nodes:
+        node.text = node.linked = 0
+    for node, text, linked in blocks:
+        node.text += len(text)
+        node.linked += linked
+    for node in reversed(nodes):  # children come after their parents
+        if node.parent:
+            node.parent.text += node.text
+            node.parent.linked += node.linked
 
 
-def _score(blocks: list[tuple[Node, str, int]]) -> dict[int, Node]:
+def _without_boilerplate(blocks: list[tuple[Node, str, int]], nodes: list[Node]) -> list[tuple[Node, str, int]]:
+    """The blocks outside doubtful elements, and those in doubtful ones that hold the article after all.
+
+    Class names such as "no-sidebar" also stand on elements around a whole page.  So if no marked article lies outside
+    them, elements with most of the page's text, or with a marked article of a third of it, stay; forms stay with any.
+    """
+    _sizes(blocks, nodes)
+    total = nodes[0].text
+    marks: dict[Node, int] = {}  # the largest marked article in an element
+    clear: dict[Node, bool] = {}
+    for node in nodes:
+        clear[node] = not node.doubt and (node.parent is None or clear[node.parent])
+    for node in reversed(nodes):
+        size = max(marks.get(node, 0), node.text if node.tag in ARTICLE else 0)
+        if node.parent and size:
+            marks[node.parent] = max(marks.get(node.parent, 0), size)
+    marked = any(clear[node] and node.text for node in nodes if node.tag in ARTICLE)
+    stays: dict[Node, bool] = {}
+    for node in nodes:
+        most = 2 * node.text > total
+        good = most or marks.get(node, 0) > 0 if node.tag == "form" else not marked and (most or 3 * marks.get(node, 0) >= total > 0)
+        stays[node] = (not node.doubt or good) and (node.parent is None or stays[node.parent])
+    return [block for block in blocks if stays[block[0]]]
+
+
+def _score(blocks: list[tuple[Node, str, int]], nodes: list[Node]) -> dict[int, Node]:
+    _sizes(blocks, nodes)
     scored: dict[int, Node] = {}
-    for node, text, linked in blocks:
+    for node, text, _ in blocks:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
         at, share = node.parent if node.tag == "p" and node.parent else node, 1.0
         for divisor in (2, 3, 4, 5, 6, 7):
@@ -171,16 +210,21 @@ def _score(blocks: list[tuple[Node, str, int]]) -> dict[int, Node]:
             if not at.parent:
                 break
             at, share = at.parent, 1 / divisor
-        while node:
-            node.text += len(text)
-            node.linked += linked
-            node = node.parent
     for node in scored.values():
         node.score *= 1 - min(1.0, node.linked / max(node.text, 1))
     return scored
 
 
-def _surroundings(best: Node, blocks: list[tuple[Node, str, int]]) -> Node:
+def _below(top: Node, nodes: list[Node]) -> set[Node]:
+    """An element and all inside it."""
+    found = {top}
+    for node in nodes:
+        if node.parent in found:
+            found.add(node)
+    return found
+
+
+def _surroundings(best: Node, blocks: list[tuple[Node, str, int]], nodes: list[Node]) -> Node:
     """The element whose text around ``best`` may belong to the article.
 
     For a marked article it is the outermost mark, else the parent.  If the page's title stands before that
@@ -193,27 +237,30 @@ def _surroundings(best: Node, blocks: list[tuple[Node, str, int]]) -> Node:
             around, at = at if at.tag in ARTICLE else around, at.parent
     elif best.parent:
         around = best.parent
-    inner = [node.tag for node, *_ in blocks if node.tag in HEADINGS and node.within(around)]
+    below = _below(around, nodes)
+    inner = [node.tag for node, *_ in blocks if node.tag in HEADINGS and node in below]
     before: list[Node] = []
     for node, *_ in blocks:
-        if node.within(around):
+        if node in below:
             break
         if node.tag in HEADINGS:
             before.append(node)
     if before and (not inner or best.tag not in ARTICLE and min(n.tag for n in before) < min(inner)):
         title = [n for n in before if n.tag == min(n.tag for n in before)][-1]
-        while not title.within(around):
+        above = title.line()
+        while around not in above:
             around = around.parent
     return around
 
 
-def _is_link_list(node: Node, best: Node, around: Node) -> bool:
-    """Whether links make up most of an element that holds ``node`` beside ``best``."""
-    while node is not around and not best.within(node):
-        if 2 * node.linked > node.text:
-            return True
-        node = node.parent
-    return False
+def _link_lists(best: Node, around: Node, nodes: list[Node]) -> set[Node]:
+    """Elements in ``around`` beside ``best`` that links make up most of, with all inside them."""
+    found: set[Node] = set()
+    above = best.line()
+    for node in nodes:
+        if node is not around and node not in above and (2 * node.linked > node.text or node.parent in found):
+            found.add(node)
+    return found
 
 
 def main_text(html: str | None) -> str:
@@ -222,10 +269,11 @@ def main_text(html: str | None) -> str:
     reader.feed(html or "")
     reader.close()
     reader.end_block()
-    blocks = _without_forms(reader.blocks)
+    nodes = reader.nodes
+    blocks = _without_boilerplate(reader.blocks, nodes)
     if not blocks:
         return ""
-    scored = _score(blocks)
+    scored = _score(blocks, nodes)
     best = max(scored.values(), key=lambda n: n.score)  # of equals the first in the page
     top = best
     while top.parent and top.inside and top.tag not in ARTICLE:
@@ -234,23 +282,21 @@ def main_text(html: str | None) -> str:
         best = top
     chosen = {id(best)} | {k for k, n in scored.items() if n.parent is best.parent and n.score > 0
                            and (n.score >= SIBLING * best.score or n.tag in ARTICLE and best.tag in ARTICLE)}
-    around = _surroundings(best, blocks)
-
-    def belongs(node: Node | None) -> bool:
-        while node:
-            if id(node) in chosen:
-                return True
-            node = node.parent
-        return False
+    around = _surroundings(best, blocks, nodes)
+    near, lists = _below(around, nodes), _link_lists(best, around, nodes)
+    belongs: set[Node] = set()
+    for node in nodes:
+        if id(node) in chosen or node.parent in belongs:
+            belongs.add(node)
 
     kept: list[str] = []
     follows, before_link = True, False  # whether the text after a heading is kept; whether a linked heading comes next
     for node, text, linked in reversed(blocks):
         heading, link = node.tag in HEADINGS, 2 * linked > len(text)
-        keep = belongs(node)
-        if not keep and node.within(around):
+        keep = node in belongs
+        if not keep and node in near:
             # A heading goes with the text below it, even as a link; of several linked ones in a row only the last does.
-            keep = follows and not (link and before_link) if heading else not link and not _is_link_list(node, best, around)
+            keep = follows and not (link and before_link) if heading else not link and node not in lists
         if keep:
             kept.append(text)
         follows, before_link = follows if heading else keep, heading and link
