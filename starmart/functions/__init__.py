@@ -1,6 +1,6 @@
 """Column expressions used across the library, all JVM-side built-ins (no Python UDFs)."""
 
-from starmart.functions.casts import digits_to_int, text_to_bigint, text_to_double, text_to_int, whole, exact
+from starmart.functions.casts import digits_to_int, text_to_bigint, whole, exact
 from starmart.functions.keys import play_hash
 from starmart.functions.time import (
     calendar_parts, epoch_ms_to_timestamp, epoch_ms_to_second, utc_date, utc_day_start, weekday,
@@ -8,5 +8,5 @@ from starmart.functions.time import (
 
 __all__ = [
     "calendar_parts", "digits_to_int", "epoch_ms_to_second", "epoch_ms_to_timestamp", "exact", "play_hash",
-    "text_to_bigint", "text_to_double", "text_to_int", "utc_date", "utc_day_start", "weekday", "whole",
+    "text_to_bigint", "utc_date", "utc_day_start", "weekday", "whole",
 ]

@@ -19,12 +19,6 @@ def digits_to_int(c: Column | str, dtype: str = "int") -> Column:
     return F.nullif(_col(c), F.lit("")).try_cast(dtype)
 
 
-def text_to_int(c: Column | str) -> Column:
-    return _col(c).try_cast("int")
-
-
-def text_to_double(c: Column | str) -> Column:
-    return _col(c).try_cast("double")
 
 
 def text_to_bigint(c: Column | str) -> Column:

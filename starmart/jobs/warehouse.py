@@ -51,12 +51,6 @@ def run(spark: SparkSession, events: DataFrame, catalog: DataFrame, database: st
     return spark.table(fact_table)
 
 
-def colocated_join(spark: SparkSession, database: str) -> DataFrame:
-    """Fact rows joined to artist rows on artist_id; both tables bucketed alike, so no exchange."""
-    fact = spark.table(f"{database}.songplays").select("start_time", "song_id", "artist_id")
-    artists = spark.table(f"{database}.artists").select("artist_id", "name", "location")
-    return fact.join(artists, "artist_id", "inner").select("start_time", "song_id", "artist_id", "name", "location")
-
 
 COLOCATED_PLAYS_ARTISTS_SQL = """
 WITH s AS (SELECT * FROM song_catalog WHERE title IS NOT NULL AND artist_name IS NOT NULL AND duration IS NOT NULL),

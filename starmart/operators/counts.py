@@ -8,9 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def count_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("n_rows"))
-
 
 def rows_per_file(rows: DataFrame, listed_paths: DataFrame | None = None, path: str = "file_path") -> DataFrame:
     """Rows per file plus a total row with NULL path; listed files without rows count 0.

@@ -9,12 +9,6 @@ from pyspark.sql import functions as F
 from starmart.operators.filters import by_key
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """Write a Parquet table at ``path`` (``mode`` as in Spark; replacing a published table is done by
-    :func:`starmart.operators.tables.publish_version`, which deletes nothing)."""
-    df.write.mode(mode).parquet(path)
-    return path
-
 
 def write_partitioned(df: DataFrame, path: str, columns: list[str], mode: str = "errorifexists",
                       min_task_bytes: str = "8KB") -> str:
