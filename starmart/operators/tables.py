@@ -113,6 +113,10 @@ def load_table(spark: SparkSession, df: DataFrame, table: str, schema: StructTyp
     conform(df, spark.table(table).schema).write.insertInto(table, overwrite=replace)
 
 
+# Version folders this process wrote; only these may be deleted.
+_WRITTEN: set[str] = set()
+
+
 def publish_version(spark: SparkSession, df: DataFrame, table: str, root: str,
                     partition_by: list[str] | None = None) -> str:
     """Write ``df`` to a new folder below ``root`` and switch ``table`` to it.
@@ -125,6 +129,7 @@ def publish_version(spark: SparkSession, df: DataFrame, table: str, root: str,
     from starmart.operators.sinks import write_partitioned
 
     path = f"{root.rstrip('/')}/{table.replace('.', '_')}/version={uuid.uuid4().hex}"
+    _WRITTEN.add(path)
     if partition_by:
         write_partitioned(df, path, partition_by, mode="errorifexists")
     else:
@@ -139,6 +144,32 @@ def publish_version(spark: SparkSession, df: DataFrame, table: str, root: str,
     return path
 
 
+def old_versions(spark: SparkSession, table: str, root: str) -> list[str]:
+    """Folders of a table's versions other than the current one; an error if another run wrote any of them."""
+    folder = f"{root.rstrip('/')}/{table.replace('.', '_')}"
+    current = spark.sql(f"DESCRIBE EXTENDED {quote(table)}").where("col_name = 'Location'").first()["data_type"].rsplit("/", 1)[1]
+    names = [status.getPath().getName() for status in _file_system(spark, folder).listStatus(_hadoop_path(spark, folder))]
+    old = [f"{folder}/{name}" for name in names if name.startswith("version=") and name != current]
+    foreign = [path for path in old if path not in _WRITTEN]
+    if foreign:
+        raise ValueError(f"{table} has older versions that this run did not write; delete them first: {', '.join(foreign)}")
+    return old
+
+
+def delete_old_versions(spark: SparkSession, table: str, root: str) -> None:
+    """Delete every version of a table but the current one; only versions that this process wrote can be deleted."""
+    for path in old_versions(spark, table, root):
+        _file_system(spark, path).delete(_hadoop_path(spark, path), True)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    return _hadoop_path(spark, path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def _declare_partitioned(spark: SparkSession, table: str, schema: StructType, partition_by: list[str], path: str) -> None:
     """Declare a table whose partitions are found from its folders, not registered one by one.
 

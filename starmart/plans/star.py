@@ -19,6 +19,8 @@ gated         plays; left join at whole        MD5(session, second)        secon
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -232,8 +234,8 @@ LAKE_FACT_COLUMNS = ["songplay_id", "start_time", "user_id", "level", "song_id",
                      "artist_location", "user_agent", "year", "month"]
 
 
-def fact_lake(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every play left-joined to every exact catalog match, numbered 1..N by time.
+def fact_lake(events: DataFrame, catalog: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every play left-joined to every exact catalog match, numbered 1..N by time; ``keep`` names further event columns.
 
     The number is assigned in (start_time, session, item, then every other column) order, a total order,
     so a rerun over the same input numbers the rows the same way.
@@ -243,12 +245,12 @@ def fact_lake(events: DataFrame, catalog: DataFrame) -> DataFrame:
     matched = match_records(plays(events), records, rounded=False, how="left")
     rows = matched.select(epoch_ms_to_timestamp("ts").alias("start_time"), F.col("userId").alias("user_id"),
                           "level", "song_id", "artist_id", F.col("sessionId").alias("session_id"),
-                          "artist_location", F.col("userAgent").alias("user_agent"), "itemInSession")
+                          "artist_location", F.col("userAgent").alias("user_agent"), "itemInSession", *keep)
     order = ["start_time", "session_id", "itemInSession", "song_id", "artist_id", "user_id", "level",
              "artist_location", "user_agent"]
     numbered = number_rows(rows, order, "songplay_id", start=1)
     return numbered.select(*LAKE_FACT_COLUMNS[:-2], F.year("start_time").alias("year"),
-                           F.month("start_time").alias("month"))
+                           F.month("start_time").alias("month"), *keep)
 
 
 FACT_LAKE_SQL = f"""

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.jobs import archive, gated, lake, relational, sql_loads, warehouse
+from starmart.jobs import archive, erasure, gated, lake, relational, sql_loads, warehouse
 from starmart.jobs import serving as serving_job
 from starmart.operators import quality as quality_ops
 from starmart.operators.sinks import KEY_HASH, write_jdbc
@@ -744,3 +744,15 @@ def artist_payout_monthly(spark: SparkSession, data_dir: str, amount: float = 1.
 def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest number of listening sessions open at the same moment in every hour."""
     return business.peak_concurrent_sessions(_inputs(spark, data_dir).log_events)
+
+
+def erase_listeners(spark: SparkSession, data_dir: str, listeners: Sequence[int] | None = None) -> DataFrame:
+    """Store the logs and earlier tables, erase listeners from all of them (those who cancelled unless given), and return the receipt."""
+    i = _inputs(spark, data_dir)
+    database, location = _database(spark, "erasure")
+    ensure_namespace(spark, database, location)
+    for name in erasure.RECEIPT.values():
+        publish_version(spark, i.table(name), f"{database}.{name}", location)
+    ids = erasure.cancelled_listeners(i.log_events, i.csv_log_rows) if listeners is None else spark.createDataFrame(
+        [(n,) for n in listeners], "user_id bigint")
+    return erasure.erase_listeners(spark, {column: f"{database}.{name}" for column, name in erasure.RECEIPT.items()}, location, ids)
