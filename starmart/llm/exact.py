@@ -72,10 +72,11 @@ def exact_groups(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         *_KEY, F.posexplode(cut).alias("place", "block")), "blocks")
     names = _document_names(blocks, -(-longest // block_bytes))
 
-    named = marked.join(names, _same(marked, names, _KEY), "left").select(marked.doc_id, "text_sha256", "name")
-    groups = named.where("name IS NOT NULL").groupBy("name").agg(
-        F.max("doc_id").alias("largest"), F.count(F.lit(1)).alias("members"))
-    return named.join(groups, "name", "left").select(
-        "doc_id", F.coalesce("largest", "doc_id").alias("keep_id"),
+    groups = marked.join(names, _same(marked, names, _KEY)).groupBy("name").agg(
+        F.max(marked.doc_id).alias("largest"), F.count(F.lit(1)).alias("members"))
+    # Only texts with an equal are joined by name: all others would meet in one task, as they have none.
+    grouped = names.join(groups, "name")
+    return marked.join(grouped, _same(marked, grouped, _KEY), "left").select(
+        marked.doc_id, F.coalesce("largest", marked.doc_id).alias("keep_id"),
         F.coalesce("members", F.lit(1)).alias("group_size"),
-        F.col("doc_id").eqNullSafe(F.coalesce("largest", "doc_id")).alias("kept"), "text_sha256")
+        marked.doc_id.eqNullSafe(F.coalesce("largest", marked.doc_id)).alias("kept"), "text_sha256")

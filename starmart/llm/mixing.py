@@ -106,10 +106,11 @@ def shard_bounds(targets: DataFrame, levels: int, seed: int, block_words: int =
         nodes = halves.select(F.explode(F.array(
             F.struct((F.col("node") * 2).alias("node"), F.col("left").alias("counts")),
             F.struct((F.col("node") * 2 + 1).alias("node"), right.alias("counts")))).alias("half")).select("half.*")
-    per_source = nodes.select("node", F.posexplode("counts").alias("number", "n")).groupBy("number").agg(
-        F.array_sort(F.collect_list(F.struct("node", "n"))).alias("leaves"))
-    return per_source.select("number", F.aggregate(
-        F.col("leaves")["n"], F.array(F.lit(0).cast("long")), lambda a, n: F.array_append(a, F.element_at(a, -1) + n)).alias("bounds"))
+    leaves = nodes.select("node", F.posexplode("counts").alias("number", "n"))
+    so_far = F.sum("n").over(Window.partitionBy("number").orderBy("node"))
+    ends = leaves.select("number", "node", so_far.alias("end"))
+    return ends.groupBy("number").agg(F.array_sort(F.collect_list(F.struct("node", "end"))).alias("shards")).select(
+        "number", F.concat(F.array(F.lit(0).cast("long")), F.col("shards")["end"]).alias("bounds"))
 
 
 def _shard_at(bounds: Column, block: Column, levels: int) -> Column:

@@ -8,6 +8,8 @@ all windows are ranked by their exact inner product.
 
 The window is a share of the table.  The less structure the vectors have, the more of the table must be
 looked at: for unit vectors without any, the default windows cover most of it; clustered vectors need far less.
+
+Rows with equal vectors lie at one place of every curve.  They are searched as one, and give their smallest vec_ids.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.functions.numbering import number_rows
-from starmart.session import ship_library
+from starmart.session import materialize, ship_library
 
 CURVES, REACH = 16, 0.05
 AXES, BITS = 8, 4
@@ -99,18 +101,42 @@ def _best_in_block(top: int):
         out: list[tuple] = []
         for at in range(0, len(queries), 256):
             some = queries[at:at + 256]
-            scores = vectors[some] @ vectors[rows].T
-            scores[ids[some][:, None] == ids[rows][None, :]] = -np.inf
-            for query, line in zip(some, scores, strict=True):
-                best = line >= np.partition(line, -top)[-top] if len(line) > top else np.ones(len(line), bool)
-                best = np.flatnonzero(best & (line > -np.inf))
+            for query, line in zip(some, vectors[some] @ vectors[rows].T, strict=True):
+                best = np.flatnonzero(line >= np.partition(line, -top)[-top]) if len(line) > top else np.arange(len(line))
                 best = best[np.argsort(-line[best], kind="stable")][:top]
                 out.append((np.full(len(best), ids[query]), ids[rows[best]], line[best]))
         columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
-        return pa.table(columns, names=["query_id", "vec_id", "score"])
+        return pa.table(columns, names=["query", "vec_id", "score"])
     return run
 
 
+def _merge_equal(rows: DataFrame, top: int) -> DataFrame:
+    """One row per different vector: the smallest vec_id that has it, whether a query has it, and its ``top`` + 1 smallest vec_ids.
+
+    A vector may belong to much of the table: the ids are cut down in groups by hash before they meet.
+    """
+    first = lambda ids: F.slice(F.array_sort(ids), 1, top + 1)
+    place = F.row_number().over(Window.partitionBy("mark", "vector", "part").orderBy("vec_id"))
+    parts = rows.withColumns({"mark": F.xxhash64("vector"), "part": F.pmod(F.xxhash64("vec_id"), F.lit(256))}).withColumn("place", place)
+    few = parts.where((F.col("place") <= top + 1) | F.col("is_query")).groupBy("mark", "vector", "part").agg(
+        first(F.collect_list(F.when(F.col("place") <= top + 1, F.col("vec_id")))).alias("ids"), F.max("is_query").alias("is_query"))
+    return few.groupBy("mark", "vector").agg(first(F.flatten(F.collect_list("ids"))).alias("ids"), F.max("is_query").alias("is_query")).select(
+        F.col("ids")[0].alias("vec_id"), "vector", "is_query", "ids")
+
+
+def _expand(found: DataFrame, merged: DataFrame, each: DataFrame, top: int) -> DataFrame:
+    """Pairs of rows (query_id, vec_id, score) from pairs of different vectors: the nearest of every query."""
+    # One more than asked for, as the query's own row may be among them.
+    nearest = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")) <= top + 1
+    best = lambda pairs: pairs.withColumn("near", nearest).where("near").drop("near")
+    vectors = best(found.groupBy("query", "vec_id").agg(F.max("score").alias("score")))
+    rows = best(vectors.join(merged.select("vec_id", "ids"), "vec_id").select("query", "score", F.explode("ids").alias("vec_id")))
+    answers = rows.groupBy("query").agg(F.collect_list(F.struct("vec_id", "score")).alias("answers"))
+    owners = merged.where("is_query").select(F.col("vec_id").alias("query"), "vector")
+    queries = each.where("is_query").withColumnRenamed("vec_id", "query_id").join(owners, "vector")
+    return queries.join(answers, "query").select("query_id", F.inline("answers")).where("vec_id <> query_id")
+
+
 def nearest_neighbours(vectors: DataFrame, queries: Column, top: int = 20, curves: int = CURVES, reach: float = REACH,
                        block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The nearest rows found for every query row: query_id, rank (from 1), vec_id, score.
@@ -130,8 +156,10 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, top: int = 20, curve
     if length is None:
         found = vectors.sparkSession.createDataFrame([], result)
     else:
-        rows = rows.where(F.size("vector") == length["n"]).groupBy("vec_id").agg(F.min(F.struct("vector", "is_query")).alias("row")).select(
-            "vec_id", "row.*")
+        each = materialize(rows.where(F.size("vector") == length["n"]).groupBy("vec_id").agg(F.min(F.struct("vector", "is_query")).alias("row")).select(
+            "vec_id", "row.*"), "vectors")
+        merged = materialize(_merge_equal(each, top), "different-vectors")
+        rows = merged.select("vec_id", "vector", "is_query")
         count = rows.count()
         placed = rows.mapInArrow(_place_rows(curves), StructType.fromDDL("curve int, place long").add(rows.schema["vec_id"]).add(
             rows.schema["vector"]).add(rows.schema["is_query"]))
@@ -142,7 +170,9 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, top: int = 20, curve
         spans = F.sequence(F.greatest(F.lit(0), F.floor((on_curve - window) / block_rows)), F.least(F.lit(last), F.floor((on_curve + window) / block_rows)))
         held = ordered.select("curve", F.floor(on_curve / block_rows).alias("block"), "vec_id", "vector", F.lit(False).alias("asks"))
         asked = ordered.where("is_query").select("curve", F.explode(spans).alias("block"), "vec_id", "vector", F.lit(True).alias("asks"))
-        found = held.union(asked).groupBy("curve", "block").applyInArrow(_best_in_block(top), result)
+        found = held.union(asked).groupBy("curve", "block").applyInArrow(
+            _best_in_block(top + 1), "query long, vec_id long, score double")
+        found = _expand(found, merged, each, top)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(best)).where(
+    return found.withColumn("rank", F.row_number().over(best)).where(
         F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")

@@ -143,6 +143,20 @@ def test_neighbours_recall_and_odd_vectors(spark):
     assert neighbours.nearest_neighbours(rows.limit(0), F.lit(True)).count() == 0
 
 
+def test_copies_of_a_vector_give_their_smallest_ids(spark):
+    random_ = np.random.default_rng(5)
+    # Three vectors of different length with many copies each, among 200 others.
+    pool = np.concatenate([random_.normal(size=(200, 6)), 3 * random_.normal(size=(3, 6))])
+    vectors = pool[np.concatenate([np.arange(200), random_.integers(200, 203, size=700)])][random_.permutation(900)]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in neighbours.nearest_neighbours(rows, F.col("vec_id") % 20 == 0, top=5, reach=1.0, block_rows=50).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    for query in range(0, 900, 20):
+        scores = np.round(vectors @ vectors[query], 9)
+        assert got[query] == sorted(set(range(900)) - {query}, key=lambda i: (-scores[i], i))[:5]
+
+
 def test_mix_meets_targets_and_shards_are_disjoint(documents):
     rng = random.Random(9)
     rows = [(i, "w " * rng.choice([0, 1, 30, 500]), None, rng.choice(["a", "a", "a", "b", "c", "d", None])) for i in range(300)] + [(400, None)]
