@@ -1,9 +1,11 @@
 """Language, scoring, tokens, extraction, neighbours and mixing on small made-up tables."""
 
 import hashlib
+import itertools
 import math
 import os
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -31,13 +33,11 @@ def test_tokens_equal_the_tokenizers_library(documents):
         assert r.text == reference.decode(expected, skip_special_tokens=False) == (texts[r.doc_id] or "")
 
 
-def test_mixture_is_a_distribution_and_counts_are_exact(documents):
+def test_counts_and_base_scores_are_exact(documents):
     rng = random.Random(6)
     words = [f"w{i}" for i in range(40)]
     rows = [(i, " ".join(rng.choices(words, range(40, 0, -1), k=rng.randrange(60)))) for i in range(80)]
     rows += [(200, None), (201, ""), (202, "W1 w1\tunseen"), (None, "w1")]
-    # One-word probes after the same begin: over all words and one unseen their probabilities add up to 1.
-    import zlib
     held = [i for i in range(1000, 3000) if zlib.crc32(str(i).encode()) % 10 == 0]
     got = {r.doc_id: r for r in ngrams.score_documents(documents(rows + [(held[0], "never")])).collect()}
     counts = Counter()
@@ -53,6 +53,20 @@ def test_mixture_is_a_distribution_and_counts_are_exact(documents):
         assert r.score <= 0
 
 
+def test_probabilities_of_all_texts_add_up_to_one(documents):
+    rng = random.Random(2)
+    held = (i for i in itertools.count(1000) if zlib.crc32(str(i).encode()) % 10 == 0)
+    rows = [(i, rng.choice(["", "", "a", "b", "a b", "b a a"])) for i in range(400)]
+    # Texts of up to six words, none of them learned from; all words that were never seen count as one.
+    probes = {next(held): " ".join(words) for n in range(7) for words in itertools.product(["a", "b", "unseen"], repeat=n)}
+    scores = {r.doc_id: r.score for r in ngrams.score_documents(documents(rows + list(probes.items()))).collect()}
+    by_length = Counter()
+    for doc_id, text in probes.items():
+        by_length[len(text.split())] += 10 ** scores[doc_id]
+    total = sum(by_length.values())
+    assert total < 1 + 1e-9 and 1 - total < 2 * by_length[6]  # what is left belongs to longer texts
+
+
 def test_languages_of_unseen_texts(documents):
     sounds = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "ei"], "cc": ["ção", "ê", "nh"]}
     rng = random.Random(1)
