@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
+from starmart.operators.dedup import row_hashes, with_repeated_hash
 
 def rows_per_file(rows: DataFrame, listed_paths: DataFrame | None = None, path: str = "file_path") -> DataFrame:
     """Rows per file plus a total row with NULL path; listed files without rows count 0.
@@ -41,4 +41,4 @@ def duplicate_summary(named: dict[str, DataFrame]) -> DataFrame:
 
 def repeated_rows(df: DataFrame) -> DataFrame:
     """Groups of rows equal in every column that occur at least twice, with ``copies``."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    return with_repeated_hash(*row_hashes(df)).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
