@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.time import utc_date
+from starmart.operators.dedup import distinct_rows
 from starmart.operators.filters import has_user, is_play, plays
 from starmart.operators.topk import top_n
 
@@ -25,7 +26,7 @@ def approx_distinct_listeners_daily(log_events: DataFrame, rsd: float = 0.01) ->
 
 def session_seconds(log_events: DataFrame) -> DataFrame:
     """Per session (repeated lines removed): listening seconds of its plays and the level of its first row."""
-    d = log_events.distinct()
+    d = distinct_rows(log_events)
     return d.groupBy("sessionId").agg(
         F.coalesce(F.sum(F.when(is_play(), F.col("length"))), F.lit(0.0)).alias("listening_seconds"),
         F.min_by("level", F.struct("ts", "itemInSession", "level")).alias("level"))
