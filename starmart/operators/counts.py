@@ -26,16 +26,16 @@ def rows_per_file(rows: DataFrame, listed_paths: DataFrame | None = None, path:
 def duplicate_summary(named: dict[str, DataFrame]) -> DataFrame:
     """Per table: total rows, distinct rows (all columns, NULL equal to NULL) and the difference.
 
-    One aggregation per table: group by every column (copies collapse map-side), then sum the group sizes.
+    Rows are counted by their hashes; only rows that share one are grouped by every column.
     """
     parts = []
     for name, df in named.items():
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
-        parts.append(groups.agg(
-            F.coalesce(F.sum("__copies"), F.lit(0)).cast("long").alias("total_rows"),
-            F.count(F.lit(1)).alias("distinct_rows"),
-        ).select(F.lit(name).alias("table_name"), "total_rows", "distinct_rows",
-                 (F.col("total_rows") - F.col("distinct_rows")).alias("duplicate_rows")))
+        hashed, counts = row_hashes(df)
+        single = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total_rows"), F.count_if(F.col("n") == 1).alias("distinct_rows"))
+        shared = with_repeated_hash(hashed, counts).distinct().agg(F.lit(0).cast("long").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"))
+        both = single.unionByName(shared).agg(F.sum("total_rows").alias("total_rows"), F.sum("distinct_rows").alias("distinct_rows"))
+        parts.append(both.select(F.lit(name).alias("table_name"), "total_rows", "distinct_rows",
+                                 (F.col("total_rows") - F.col("distinct_rows")).alias("duplicate_rows")))
     return reduce(DataFrame.unionByName, parts)
 
 
