@@ -48,13 +48,14 @@ def test_more_loads(spark, odd_dir, small_dir):
 
 def test_colocated_join_has_no_shuffle(spark, small_dir):
     # Small tables would be broadcast; with broadcasts off the bucketed layout must avoid any shuffle.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         df = queries.colocated_plays_artists(spark, small_dir)
         plan = df._jdf.queryExecution().executedPlan().toString()
         df.collect()
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "SortMergeJoin" in plan and "ShuffleExchange" not in plan and "hashpartitioning" not in plan
 
 
