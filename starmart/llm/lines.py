@@ -16,6 +16,7 @@ Texts become sets in numpy, a few megabytes at a time; the joins are DataFrame o
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ CLASSES, SLICE = 1 << 20, 1 << 14
 UNIQUE, MOST_RANK = 1, 127
 BLOCK_BYTES = 1 << 22
 KEYS = 4
+MARKS, _IDS = 1 << 27, (1 << 31) - 1
+SKETCH = ["bits0", "bits1", "bits2", "bits3"]
 _ORDERS = np.arange(1, 2 * KEYS + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93) | np.uint64(1)
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
@@ -188,6 +191,8 @@ def removed_lines(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         return materialize(_verified(materialize(pairs.distinct(), "line-pairs"), texts, similarity), "matched-lines")
 
     keyed = firsts.select("doc_id", "line", "size", "sketch", F.explode("keys").alias("key"))
+    # Without NULLs both uses have the same filters, so that Spark shuffles the keys once.
+    keyed = keyed.where(" AND ".join(f"{c} IS NOT NULL" for c in keyed.columns)).repartition("key")
     heads = keyed.groupBy("key").agg(F.min(F.struct("doc_id", "line", "size", "sketch")).alias("old"), F.count(F.lit(1)).alias("n"))
     settled = matches(keyed.join(heads.where("n > 1"), "key").where(_fits(F.col, lambda c: F.col("old")[c], similarity)).select(
         "doc_id", "line", F.struct("old.doc_id", "old.line").alias("old")))
@@ -209,27 +214,71 @@ def removed_lines(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     return settled.union(rest).union(copies).distinct()
 
 
-def _chosen_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for doc_id, text, chosen in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
-            lines = text.as_py().split(b"\n")
-            chosen = [i for i in chosen if i < len(lines)]  # rows that share a doc_id may have fewer lines
+def _mark(doc_id: Any, line: Any) -> Any:
+    """Place of a line among the ``MARKS`` marks; the same for Spark columns and numpy arrays of 64-bit numbers."""
+    return (doc_id * 1640531527 + line * 1140071481) % (MARKS << 16)
+
+
+def marked_lines(lines: DataFrame) -> np.ndarray:
+    """One bit for each of ``MARKS`` groups of lines: whether it holds any of these lines (doc_id, line)."""
+    mark = F.shiftright(_mark(F.pmod("doc_id", F.lit(_IDS)), F.col("line").cast("long")), 16)
+    rows = lines.select(mark.alias("mark")).groupBy(F.shiftright("mark", 15).alias("slice")).agg(
+        F.bitmap_construct_agg(F.col("mark").bitwiseAND(F.lit((1 << 15) - 1))).alias("bits"))
+    table = np.zeros(MARKS >> 3, np.uint8)
+    for row in rows.collect():
+        table[row["slice"] << 12:][:1 << 12] = np.frombuffer(row["bits"], np.uint8)
+    return table
+
+
+def _sets_of(marked: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Word sets of the lines in marked groups, with a sketch of 256 bits."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, numbers, text in _blocks(batches):
+            ids, numbers = np.array(ids, np.int64), np.array(numbers, np.int64)
+            mark = _mark(ids % _IDS, numbers) >> 16
+            chosen = np.flatnonzero(marked[mark >> 3] >> (mark & 7).astype(np.uint8) & 1)
+            lines = text.split(b"\n")
             for at in range(0, len(chosen), 1000):
                 part = chosen[at:at + 1000]
+                sets = [np.unique(word_codes(lines[i])[1]) for i in part]
+                size = np.array([len(codes) for codes in sets])
+                own, codes = np.repeat(np.arange(len(part)), size), np.concatenate(sets)
+                sketch = np.zeros((len(part), len(SKETCH)), np.uint64)
+                np.bitwise_xor.at(sketch, (own, (codes >> np.uint64(56)).astype(np.int64) & 3), np.uint64(1) << (codes >> np.uint64(58)))
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": pa.array([doc_id] * len(part), pa.int64()), "line": pa.array(part, pa.int32()),
-                    "words": pa.array([np.unique(word_codes(lines[i])[1]).view(np.int64) for i in part], pa.list_(pa.int64()))})
+                    "doc_id": pa.array(ids[part]), "line": pa.array(numbers[part].astype(np.int32)), "size": pa.array(size.astype(np.int32)),
+                    **{name: pa.array(sketch[:, i].copy().view(np.int64)) for i, name in enumerate(SKETCH)},
+                    "words": _lists(codes.view(np.int64), own, len(part))})
+
+    return run
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The later lines (doc_id, line) of the pairs that are similar enough on their whole sets."""
-    needed = materialize(pairs.select("doc_id", "line").union(pairs.select("old.*")).groupBy("doc_id").agg(
-        F.collect_set("line").alias("lines")), "compared-documents")
-    sets = materialize(_map(texts.join(needed, "doc_id"), _chosen_sets, "doc_id long, line int, words array<long>"), "compared-lines")
-    old = sets.select(F.struct("doc_id", "line").alias("old"), F.col("words").alias("old_words"))
-    common = F.size(F.array_intersect("words", "old_words"))
-    return pairs.join(sets, ["doc_id", "line"]).join(old, "old").where(
-        common >= _at_least(similarity, F.size("words") + F.size("old_words") - common)).select("doc_id", "line").distinct()
+    """The later lines (doc_id, line) of the pairs that are similar enough on their whole sets.
+
+    Texts stay where they are: each task picks the lines it needs by their marks, and only their sets are shuffled.
+    Most pairs that differ are told apart by their longer sketches, before any set is joined.
+    """
+    marked = marked_lines(pairs.select("doc_id", "line").union(pairs.select("old.*")))
+    sets = materialize(_map(texts, _sets_of(marked), "doc_id long, line int, size int, " + "".join(
+        f"{name} long, " for name in SKETCH) + "words array<long>"), "compared-lines")
+
+    def joined(pairs: DataFrame, columns: list[str]) -> DataFrame:
+        # Both joins read the same columns in the same order, so that Spark shuffles them once.
+        side = sets.select("doc_id", "line", *columns)
+        row = pairs.select(F.struct("doc_id", "line").alias("later"), "old")
+        for name, line in (("a", "later"), ("b", "old")):
+            row = row.join(side.alias(name), (F.col(f"{line}.doc_id") == F.col(f"{name}.doc_id")) & (F.col(f"{line}.line") == F.col(f"{name}.line")))
+        return row
+
+    both = F.col("a.size") + F.col("b.size")
+    differing = sum((F.bit_count(F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}"))) for name in SKETCH), F.lit(0))
+    near = joined(pairs, ["size", *SKETCH]).where(differing <= both - 2 * _at_least(similarity / (1 + similarity), both)).select(
+        "later.*", "old").distinct()
+    common = F.size(F.array_intersect("a.words", "b.words"))
+    return joined(near, ["words"]).where(
+        common >= _at_least(similarity, F.size("a.words") + F.size("b.words") - common)).select("later.*").distinct()
 
 
 def line_numbers(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

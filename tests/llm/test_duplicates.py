@@ -153,3 +153,12 @@ def test_word_codes_tell_words_apart():
     assert [text.encode()[s:].split()[0].decode().lower() for s in starts] == [w.lower() for w in words * 2]
     assert len(set(codes.tolist())) == len(words) and codes[:len(words)].tolist() == codes[len(words):].tolist()
     assert len(lines.word_codes(b"")[0]) == len(lines.word_codes(b" \n ")[0]) == 0
+
+
+def test_only_sets_of_marked_lines_leave_their_texts(spark):
+    ids = [-7, 0, 5, 1 << 40]
+    wanted = [(-7, 1), (5, 0), (1 << 40, 2)]
+    texts = spark.createDataFrame([(i, b"one two\nthree four five\n\nsix") for i in ids], "doc_id long, text binary")
+    marked = lines.marked_lines(spark.createDataFrame([*wanted, wanted[0]], "doc_id long, line int"))
+    sets = next(lines._sets_of(marked)(texts.toArrow().to_batches())).to_pylist()
+    assert [(r["doc_id"], r["line"], r["size"], len(r["words"])) for r in sets] == [(-7, 1, 3, 3), (5, 0, 2, 2), (1 << 40, 2, 0, 0)]
