@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from starmart.functions.numbering import number_rows
 from starmart.operators.parts import read_parts, replace_parts
 from starmart.session import local_path, materialize
 
@@ -15,5 +16,6 @@ def _codecs(df):
 def test_steps_and_parts_are_stored_compactly(spark, tmp_path):
     rows = spark.range(100).select("id", F.md5(F.col("id").cast("string")).alias("code"), (F.col("id") % 3).alias("part"))
     assert _codecs(materialize(rows, "compact")) == {"ZSTD"}
+    assert _codecs(number_rows(rows, ["code", "id"], "number")) == {"ZSTD"}
     replace_parts(rows, str(tmp_path / "parts"), ["part"])
     assert _codecs(read_parts(spark, str(tmp_path / "parts"))) == {"ZSTD"}
