@@ -20,10 +20,16 @@ def run(spark: SparkSession, events: DataFrame, catalog: DataFrame, database: st
     ensure_namespace(spark, database, location)
     staged_events = stage_table(spark, events, f"{database}.staging_events", "by_position")
     staged_songs = stage_table(spark, catalog, f"{database}.staging_songs", "songs")
-    # Written once: the fact table and the time rows are both made from it.
-    fact = materialize(star.fact_gated(staged_events, staged_songs), "gated-fact")
-    load_table(spark, fact, f"{database}.songplays", fact.schema, replace=replace)
-    stored_fact = spark.table(f"{database}.songplays")
+    fact_table = f"{database}.songplays"
+    fact = star.fact_gated(staged_events, staged_songs)
+    # The time rows are made from this load's plays, not from earlier ones: a table that has these must not be read for them.
+    alone = replace or not spark.catalog.tableExists(fact_table) or spark.table(fact_table).isEmpty()
+    if not alone:
+        fact = materialize(fact, "gated-fact")
+    load_table(spark, fact, fact_table, fact.schema, replace=replace)
+    stored_fact = spark.table(fact_table)
+    if alone:
+        fact = stored_fact
     tables = checks.gated_dimensions(staged_events, staged_songs, fact)
     for name in ("users", "songs", "artists", "time"):
         load_table(spark, tables[name], f"{database}.{name}", tables[name].schema, replace=replace)

@@ -1,11 +1,15 @@
 """Stored rows take little room, and a load doesn't write its fact more often than it must."""
 
+import glob
+
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from starmart.functions.numbering import number_rows
+from starmart.jobs import gated
 from starmart.operators.parts import read_parts, replace_parts
-from starmart.session import local_path, materialize
+from starmart.schemas import LOG_EVENTS_TABLE, SONG_CATALOG_TABLE
+from starmart.session import checkpoint_dir, local_path, materialize
 
 
 def _codecs(df):
@@ -19,3 +23,19 @@ def test_steps_and_parts_are_stored_compactly(spark, tmp_path):
     assert _codecs(number_rows(rows, ["code", "id"], "number")) == {"ZSTD"}
     replace_parts(rows, str(tmp_path / "parts"), ["part"])
     assert _codecs(read_parts(spark, str(tmp_path / "parts"))) == {"ZSTD"}
+
+
+def test_gated_fact_is_written_once_unless_the_table_has_earlier_plays(spark, tmp_path):
+    blank = dict.fromkeys(LOG_EVENTS_TABLE.fieldNames())
+    # Plays made up for this test.
+    events = [blank | {"file_path": "a", "page": "NextSong", "userId": "1", "level": "free", "sessionId": 7, "itemInSession": i, "ts": 1_000 * i,
+                       "song": "s", "artist": "a", "length": 10.0} for i in range(5)]
+    song = dict.fromkeys(SONG_CATALOG_TABLE.fieldNames()) | {"song_id": "S", "title": "s", "artist_id": "A", "artist_name": "a", "duration": 10.0}
+    log, catalog = spark.createDataFrame(events, LOG_EVENTS_TABLE), spark.createDataFrame([song], SONG_CATALOG_TABLE)
+    copies = lambda: len(glob.glob(f"{local_path(checkpoint_dir(spark))}/starmart-work/gated-fact-*"))
+    before = copies()
+    assert gated.run(spark, log, catalog, "gated_once", str(tmp_path / "db")).count() == 5
+    assert copies() == before and spark.table("gated_once.time").count() == 5
+    assert gated.run(spark, log.where("itemInSession < 2"), catalog, "gated_once", str(tmp_path / "db")).count() > 5
+    # Every row of the fact has its row in the time table, those of the first load not twice.
+    assert spark.table("gated_once.time").count() == spark.table("gated_once.songplays").count()
