@@ -200,9 +200,9 @@ def removed_lines(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     # Lines still open meet all earlier ones.  Both sides of the join have the same columns and filters, so that
     # Spark shuffles the index once: ``reach`` is the last document a line is compared with, none for settled lines.
     reach = F.when(F.col("settled").isNull(), F.col("doc_id")).otherwise(F.lit(-(1 << 63)))
-    index = materialize(firsts.join(settled.withColumn("settled", F.lit(True)), ["doc_id", "line"], "left").select(
+    index = firsts.join(settled.withColumn("settled", F.lit(True)), ["doc_id", "line"], "left").select(
         "doc_id", "line", "size", "sketch", reach.alias("reach"), F.inline(F.arrays_zip(
-            F.col("words").alias("word"), F.col("places").alias("place"))).alias("word", "place")), "line-index")
+            F.col("words").alias("word"), F.col("places").alias("place"))).alias("word", "place"))
     index = index.where(" AND ".join(f"{c} IS NOT NULL" for c in index.columns))
     new, old = index.alias("new"), index.alias("old")
     side = lambda name: lambda c: F.col(f"{name}.{c}")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbering import number_rows
 from starmart.jobs import gated
+from starmart.llm.lines import remove_repeated_lines
 from starmart.operators.parts import read_parts, replace_parts
 from starmart.schemas import LOG_EVENTS_TABLE, SONG_CATALOG_TABLE
 from starmart.session import checkpoint_dir, local_path, materialize
@@ -39,3 +40,10 @@ def test_gated_fact_is_written_once_unless_the_table_has_earlier_plays(spark, tm
     assert gated.run(spark, log.where("itemInSession < 2"), catalog, "gated_once", str(tmp_path / "db")).count() > 5
     # Every row of the fact has its row in the time table, those of the first load not twice.
     assert spark.table("gated_once.time").count() == spark.table("gated_once.songplays").count()
+
+
+def test_line_index_is_not_written_before_it_is_shuffled(spark):
+    docs = spark.createDataFrame([(1, "a b c d\ne f"), (2, "a b c d\ng h")], "doc_id long, text string")
+    left = {row["doc_id"]: row["text"] for row in remove_repeated_lines(docs).collect()}
+    assert left == {1: "a b c d\ne f", 2: "g h"}
+    assert not glob.glob(f"{local_path(checkpoint_dir(spark))}/starmart-work/line-index-*")
