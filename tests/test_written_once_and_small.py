@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.numbering import number_rows
 from starmart.jobs import gated
 from starmart.llm.lines import remove_repeated_lines
+from starmart.operators.joins import catalog_keys, first_match, match_records
 from starmart.operators.parts import read_parts, replace_parts
 from starmart.schemas import LOG_EVENTS_TABLE, SONG_CATALOG_TABLE
 from starmart.session import checkpoint_dir, local_path, materialize
@@ -47,3 +48,21 @@ def test_line_index_is_not_written_before_it_is_shuffled(spark):
     left = {row["doc_id"]: row["text"] for row in remove_repeated_lines(docs).collect()}
     assert left == {1: "a b c d\ne f", 2: "g h"}
     assert not glob.glob(f"{local_path(checkpoint_dir(spark))}/starmart-work/line-index-*")
+
+
+def _shuffles(df):
+    return [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_plays_reach_their_songs_without_titles_and_names(spark):
+    plays = spark.createDataFrame([(1, "a", "b", 0.0), (2, "a", None, 1.0), (3, None, "a", 1.0), (4, "b", "a", 0.0), (5, "a", "b", float("nan"))],
+                                  "play int, song string, artist string, length double")
+    catalog = spark.createDataFrame([("a", "b", -0.0, "S2", "A2"), ("a", "b", -0.0, "S1", "A1"), (None, "a", 1.0, "S3", "A3"), ("a", "b", float("nan"), "S4", "A4")],
+                                    "title string, artist_name string, duration double, song_id string, artist_id string")
+    records = catalog_keys(catalog, False, {c: F.col(c) for c in ("song_id", "artist_id")})
+    every, first = match_records(plays, records, False, "left"), first_match(plays, records)
+    assert sorted((r.play, r.song_id) for r in every.where("song_id IS NOT NULL").collect()) == [(1, "S1"), (1, "S2"), (5, "S4")]
+    assert {r.play: r.artist_id for r in first.collect()} == {1: "A1", 2: None, 3: None, 4: None, 5: "A4"}
+    for joined in (every, first):
+        shuffles = _shuffles(joined.select("play", "song_id"))
+        assert shuffles and not any("title" in line or "artist#" in line for line in shuffles)
