@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.filters import by_key
-from starmart.session import local_path, ship_library
+from starmart.session import COMPRESSION, local_path, ship_library
 
 
 @contextmanager
@@ -192,7 +192,7 @@ def write_colocated(df: DataFrame, table: str, key: str, buckets: int | None = N
                     mode: str = "overwrite", path: str | None = None) -> str:
     """Bucket a table on ``key`` so that joins with another table bucketed alike need no shuffle."""
     buckets = buckets or bucket_count(df.sparkSession, table)
-    writer = _clustered_for_buckets(df, key, buckets).write.mode(mode).format("parquet").bucketBy(buckets, key)
+    writer = _clustered_for_buckets(df, key, buckets).write.mode(mode).format("parquet").option("compression", COMPRESSION).bucketBy(buckets, key)
     if sort_by:
         writer = writer.sortBy(*sort_by)
     if path:

@@ -10,6 +10,8 @@ from starmart.jobs import gated
 from starmart.llm.lines import remove_repeated_lines
 from starmart.operators.joins import catalog_keys, first_match, match_records
 from starmart.operators.parts import read_parts, replace_parts
+from starmart.operators.sinks import write_colocated
+from starmart.operators.tables import ensure_namespace
 from starmart.schemas import LOG_EVENTS_TABLE, SONG_CATALOG_TABLE
 from starmart.session import checkpoint_dir, local_path, materialize
 
@@ -66,3 +68,9 @@ def test_plays_reach_their_songs_without_titles_and_names(spark):
     for joined in (every, first):
         shuffles = _shuffles(joined.select("play", "song_id"))
         assert shuffles and not any("title" in line or "artist#" in line for line in shuffles)
+
+
+def test_colocated_tables_are_stored_compactly(spark, tmp_path):
+    ensure_namespace(spark, "compact_test", str(tmp_path / "db"))
+    write_colocated(spark.range(20), "compact_test.numbers", "id", buckets=2)
+    assert _codecs(spark.table("compact_test.numbers")) == {"ZSTD"}
