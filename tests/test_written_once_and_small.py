@@ -14,6 +14,7 @@ from starmart.operators.sinks import write_colocated
 from starmart.operators.tables import ensure_namespace
 from starmart.schemas import LOG_EVENTS_TABLE, SONG_CATALOG_TABLE
 from starmart.session import checkpoint_dir, local_path, materialize
+from starmart.streaming.incremental import listener_ends
 
 
 def _codecs(df):
@@ -70,6 +71,16 @@ def test_plays_reach_their_songs_without_titles_and_names(spark):
         assert shuffles and not any("title" in line or "artist#" in line for line in shuffles)
 
 
+def test_ends_of_listeners_are_found_before_the_shuffle(spark):
+    rows = [(1, 5, 1, 0, None, "Z", "F", "free"), (1, 5, 1, 0, "Ann", None, "F", "paid"), (1, 9, 1, None, "Late", "L", "F", "free"),
+            (1, 9, 1, 2, "Last", None, None, "paid"), (1, 7, 8, 9, "Mid", "M", "M", "free"), (None, 1, 1, 1, "No", "One", "M", "free")]
+    ends = listener_ends(spark.createDataFrame(
+        rows, "userid int, ts long, sessionid int, iteminsession int, firstname string, lastname string, gender string, level string"))
+    assert len(_shuffles(ends)) == 1
+    row, = ends.collect()
+    assert tuple(row["first"]) == ((5, 1, 0), "Ann", "Z", "F", "free") and tuple(row["last"]) == ((9, 1, 2), "Last", None, None, "paid")
+
+
 def test_colocated_tables_are_stored_compactly(spark, tmp_path):
     ensure_namespace(spark, "compact_test", str(tmp_path / "db"))
     write_colocated(spark.range(20), "compact_test.numbers", "id", buckets=2)
