@@ -40,3 +40,23 @@ def test_reset_empties_only_named_tables(spark, small_dir):
     assert_same_rows(queries.reset_star_tables(spark, small_dir), small_dir, queries.RESET_STAR_TABLES_SQL)
     rows = queries.reset_star_tables(spark, small_dir, ["users"]).collect()
     assert all((r.rows_after == 0) == (r.table_name == "users") and r.rows_before > 0 for r in rows)
+
+
+def test_small_files_of_undeclared_records_are_opened_once(spark, tmp_path, monkeypatch):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.json").write_text('{"id": 1,\n "share": 0.5, "tags": ["x", 2]}')
+    (tmp_path / "in" / "b.json").write_text('{"id": null, "share": 2}')
+    stored, materialize = [], undeclared.materialize
+
+    def emptied(df, name):  # a second look at the files would fail
+        rows = materialize(df, name)
+        stored.extend(df.inputFiles())
+        for path in (tmp_path / "in").iterdir():
+            path.write_text("{")
+        return rows
+
+    monkeypatch.setattr(undeclared, "materialize", emptied)
+    found = undeclared.load_undeclared(spark, str(tmp_path / "in"), str(tmp_path / "out"), whole_files=True)
+    assert len(stored) == 2
+    assert {tuple(r) for r in found.collect()} == {("id", "bigint", 1, 1), ("share", "double", 2, 2), ("tags", "string", 1, 1)}
+    assert {tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).select("id", "share", "tags").collect()} == {(1, 0.5, '["x",2]'), (None, 2.0, None)}
