@@ -10,7 +10,7 @@ Equal sets are merged first.  Then each line is compared with the first line tha
 a pair of words that similar sets mostly agree on (min-hashing).  That settles nearly all lines of a large group of
 near copies with four comparisons; only lines still unmatched meet all earlier ones.
 
-Texts become sets in numpy, a few megabytes at a time; the joins are DataFrame operations.
+Texts become sets in numpy, a megabyte at a time; the joins are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from starmart.session import materialize, ship_library
 SIMILARITY = 0.8
 CLASSES, SLICE = 1 << 20, 1 << 14
 UNIQUE, MOST_RANK = 1, 127
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20  # a task's arrays take about 30 times as much
 KEYS = 4
 MARKS, _IDS = 1 << 27, (1 << 31) - 1
 SKETCH = ["bits0", "bits1", "bits2", "bits3"]
@@ -59,7 +59,7 @@ def word_codes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list, bytes]]:
-    """Lines as (doc_ids, line numbers, text with one line feed after each), in blocks of a few megabytes."""
+    """Lines as (doc_ids, line numbers, text with one line feed after each), in blocks of a megabyte."""
     ids, numbers, held, size = [], [], [], 0
     for batch in batches:
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
